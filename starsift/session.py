@@ -5,10 +5,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Two features for shared, interactive sessions that slow down the planning and compiling of every query:
+# recording the Python line of each expression, and giving each session a class loader of its own.
+_JOB_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the application's session; whatever is not given here comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName("starsift").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("starsift").config(map={**_JOB_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -56,7 +56,15 @@ def start_upserting(
     aggregates: DataFrame, table: KeyedTable, output_dir: str, interval: str | None
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregation by writing the groups that each batch changes."""
-    return start_batches(aggregates, table.upsert, output_dir, interval)
+
+    def upsert(batch: DataFrame, label: str) -> None:
+        if table.has(label):
+            # Spark's state moves on only if the batch is computed, even when its rows are already stored.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.upsert(batch, label)
+
+    return start_batches(aggregates, upsert, output_dir, interval)
 
 
 def start_batches(rows: DataFrame, handle: BatchHandler, output_dir: str, interval: str | None) -> StreamingQuery:

@@ -29,7 +29,7 @@ def start_sessions(reviews: DataFrame, output_dir: str, interval: str | None = N
             F.min("reviewed_at").alias("session_start"),
             F.max("reviewed_at").alias("session_end"),
             F.count("*").alias("review_count"),
-            F.count_if(F.col("star_rating") == "5").alias("five_star_count"),
+            F.sum(F.col("star_rating").eqNullSafe("5").cast("int")).alias("five_star_count"),
         )
         .drop("session_window")
     )
@@ -41,7 +41,8 @@ def read_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
     """The closed sessions and, from the checkpoint, those still open. Call it while the job is stopped."""
     closed = spark.read.parquet(literal_pattern(f"{output_dir}/{_CLOSED}"))
     state = spark.read.format("statestore").load(checkpoint_folder(output_dir, _CLOSED))
-    return closed.union(state.select("value.*").drop("session_window"))
+    # In the state, each aggregate goes by the name of its function.
+    return closed.union(state.select("value.*").select("customer_id", "min", "max", "count", "sum"))
 
 
 def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
