@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.scalars import field, or_zero
 
-WORD_PATTERN = r"\p{L}+"
+_NEITHER_LETTER_NOR_SPACE = r"[^\p{L} ]+"
 
 
 def text_length(text: Column | str) -> Column:
@@ -15,7 +15,7 @@ def text_length(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The runs of Unicode letters in a text, in order and in lower case. Null has no words."""
-    runs = F.regexp_extract_all(F.coalesce(field(text), F.lit("")), F.lit(WORD_PATTERN), 0)
+    spaced = F.regexp_replace(F.coalesce(field(text), F.lit("")), _NEITHER_LETTER_NOR_SPACE, " ")
     # The UNICODE collation changes case by the same rules on every machine, whatever its locale.
-    lowered = F.collate(F.lower(F.collate(F.array_join(runs, " "), "UNICODE")), "UTF8_BINARY")
+    lowered = F.collate(F.lower(F.collate(spaced, "UNICODE")), "UTF8_BINARY")
     return F.array_remove(F.split(lowered, " "), "")

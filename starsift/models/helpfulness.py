@@ -12,7 +12,7 @@ from starsift.functions.text import text_length
 from starsift.models.holdout import HOLDOUT_FROM, written_before
 from starsift.models.least_squares import fit_least_squares
 from starsift.operators.reviews import rated_reviews, usable_reviews
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 
 # Body lengths at which the effect of more text may change; beyond some point it stops helping.
 LENGTH_KNOTS = (50, 150, 400)

@@ -1,6 +1,5 @@
 """Ratings as the overall mean plus how lenient the customer is plus how good the product is."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.reviews import MIDDLE_RATING, STARS
-from starsift.functions.scalars import clamp, or_zero, ratio
+from starsift.functions.scalars import clamp, or_zero
 from starsift.models.holdout import HOLDOUT_FROM, written_before
 from starsift.operators.fixed_point import solve_fixed_point
 from starsift.operators.reviews import rated_reviews
-from starsift.operators.skew import SkewedRows, balanced_join
-from starsift.sources.parquet import read_table
+from starsift.operators.skew import balanced_join, repeated_join
+from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize, materialize_measured
 
 # Each offset is shrunk as if its owner had this many more reviews that called for none.
 PENALTY = 5.0
 
+# Predictions err by about a star, so the offsets behind them need not be fitted to many digits.
+PREDICTION_TOLERANCE = 0.1
+
 
 @dataclass(frozen=True)
 class RatingOffsets:
@@ -36,53 +38,34 @@ class RatingOffsets:
         return with_both.select(*rows.columns, clamp(predicted, STARS[0], STARS[-1]).alias("predicted_rating"))
 
 
-def fit_offsets(ratings: DataFrame, penalty: float = PENALTY, tolerance: float = 1e-6) -> RatingOffsets:
+def fit_offsets(ratings: DataFrame, penalty: float = PENALTY, tolerance: float = 5e-6) -> RatingOffsets:
     """Minimise the squared error of the ratings plus ``penalty`` times the squares of all offsets.
 
     Given the products' offsets, each customer's best is a damped mean of what remains of their ratings,
     and the other way about. The minimum is the fixed point of taking these two means in turn.
     """
-    counted = ratings.groupBy("customer_id", "product_id").agg(
-        F.count("*").alias("reviews"), F.sum("star_rating").alias("rating_sum")
-    )
-    pairs, measured = materialize_measured(counted, mean=ratio(F.sum("rating_sum"), F.sum("reviews")))
+    needed = ratings.select("customer_id", "product_id", "star_rating")
+    stored, measured = materialize_measured(needed, mean=F.avg("star_rating"))
     mean = measured["mean"] or float(MIDDLE_RATING)
-    pairs = pairs.withColumn("excess", ratio("rating_sum", "reviews") - mean)
-    pairs = materialize(_with_weight(_with_weight(pairs, pairs, "customer", penalty), pairs, "product", penalty))
-    by_product = SkewedRows(pairs.select("product_id", "customer_id", "customer_weight"), ["product_id"])
-    by_customer = SkewedRows(pairs.select("product_id", "customer_id", "product_weight"), ["customer_id"])
-
-    def customer_means(products: DataFrame, columns: Sequence[str]) -> DataFrame:
-        weighted = (F.expr(f"sum({name} * customer_weight) AS {name}") for name in columns)
-        return by_product.join(products.withColumnRenamed("id", "product_id")).groupBy("customer_id").agg(*weighted)
-
-    def product_terms(customers: DataFrame, columns: Sequence[str]) -> DataFrame:
-        weighted = (f"{name} * product_weight AS {name}" for name in columns)
-        return by_customer.join(customers).selectExpr("product_id AS id", *weighted)
-
-    def both_means(products: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return product_terms(customer_means(products, columns), columns)
-
-    leniency = pairs.groupBy("customer_id").agg(F.expr("sum(excess * customer_weight) AS leniency"))
-    first_guess = (
-        balanced_join(pairs, leniency, ["customer_id"])
-        .groupBy(F.col("product_id").alias("id"))
-        .agg(F.expr("sum((excess - leniency) * product_weight) AS value"))
-    )
-    products = solve_fixed_point(first_guess, both_means, tolerance)
-    customers = leniency.join(customer_means(products, ["value"]), "customer_id")
-    return RatingOffsets(
-        mean,
-        customers.selectExpr("customer_id", "leniency - value AS customer_offset"),
-        products.toDF("product_id", "product_offset"),
-    )
+    best_offset = (F.sum(F.col("star_rating") - mean - F.col("value")) / (F.count("*") + penalty)).alias("value")
 
+    with repeated_join(stored, ["product_id"]) as by_product, repeated_join(stored, ["customer_id"]) as by_customer:
 
-def _with_weight(rows: DataFrame, pairs: DataFrame, side: str, penalty: float) -> DataFrame:
-    """Add each pair's weight in the damped mean of its customer or of its product."""
-    damped = pairs.groupBy(f"{side}_id").agg((F.sum("reviews") + penalty).alias("damped_reviews"))
-    joined = balanced_join(rows, damped, [f"{side}_id"])
-    return joined.withColumn(f"{side}_weight", ratio("reviews", "damped_reviews")).drop("damped_reviews")
+        def fit_customers(products: DataFrame) -> DataFrame:
+            return by_product(products.toDF("product_id", "value")).groupBy("customer_id").agg(best_offset)
+
+        def fit_products(with_customers: DataFrame) -> DataFrame:
+            return with_customers.groupBy(F.col("product_id").alias("id")).agg(best_offset)
+
+        products = solve_fixed_point(
+            fit_products(stored.withColumn("value", F.lit(0.0))),
+            lambda offsets: fit_products(by_customer(fit_customers(offsets))),
+            tolerance,
+        )
+        customers = materialize(fit_customers(products))
+    return RatingOffsets(
+        mean, customers.toDF("customer_id", "customer_offset"), products.toDF("product_id", "product_offset")
+    )
 
 
 def adjust_ratings(reviews: DataFrame) -> DataFrame:
@@ -99,7 +82,7 @@ def adjust_ratings(reviews: DataFrame) -> DataFrame:
 def predict_ratings(reviews: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """Predict the rating of each review from ``holdout_from`` on, from everyone's ratings before."""
     ratings = rated_reviews(reviews, "customer_id", "product_id", "reviewed_at")
-    model = fit_offsets(ratings.where(written_before(holdout_from)), tolerance=1e-3)
+    model = fit_offsets(ratings.where(written_before(holdout_from)), tolerance=PREDICTION_TOLERANCE)
     recent = ratings.where(~written_before(holdout_from))
     return model.predict(recent.selectExpr("review_id", "customer_id", "product_id", "star_rating AS rating"))
 

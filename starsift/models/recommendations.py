@@ -15,7 +15,7 @@ from starsift.operators.running import running_sum, with_preceding
 from starsift.operators.skew import balanced_join
 from starsift.reports.related import customer_product_links
 from starsift.session import shuffle_partitions
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize
 
 NEIGHBOURS = 10

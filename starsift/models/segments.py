@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.reviews import having, usable_reviews
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize_measured
 
 # A trait that varies less than this is taken for constant; means of equal ratios differ in their last digits.

@@ -21,7 +21,7 @@ from starsift.operators.skew import balanced_join
 from starsift.operators.votes import endorsements
 from starsift.reports.trends import find_bursts
 from starsift.reports.voting import vote_partners
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize
 
 # How suspect a review is for each signal alone, at that signal's full strength.

@@ -1,33 +1,34 @@
 """Recovering a review's star rating from its text."""
 
 from datetime import date
-from itertools import accumulate
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.reviews import MIDDLE_RATING, is_rated, review_text, to_rating
+from starsift.functions.reviews import STARS, is_rated, review_text, to_rating
 from starsift.functions.text import words
 from starsift.models.holdout import HOLDOUT_FROM, written_before
+from starsift.models.scoring import sum_per_list
 from starsift.operators.sizing import use_all_cores
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 
-MAX_TERMS = 2**18
-MIN_TERM_REVIEWS = 5
+# Terms are hashed to this many features, which bounds the model whatever the vocabulary.
+FEATURES = 2**18
 
-# A term that every text has, so that the vocabulary is never empty.
-_START = "^"
+# A feature is judged as if it had this many more uses that said nothing about the rating.
+SMOOTHING = 20
+
+# One more feature, which every text has once, carries how common each rating is.
+_PRIOR = FEATURES
 
 
 def predict_from_text(reviews: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """Learn from the rated reviews before ``holdout_from``, and give all others a ``predicted_rating``.
 
-    The model is naive Bayes, which takes two passes and no iterations. It sees pairs of words as well
-    as words, to catch negations. The prediction is the median of its beliefs, which errs by the fewest stars.
+    The model is naive Bayes, so learning is a single count. It sees pairs of words as well as words, to
+    catch negations. The prediction is the median of its beliefs, which errs by the fewest stars.
     """
     labelled = reviews.select(
         "review_id",
@@ -35,29 +36,44 @@ def predict_from_text(reviews: DataFrame, holdout_from: date = HOLDOUT_FROM) ->
         review_text().alias("text"),
         (is_rated() & written_before(holdout_from)).alias("is_training"),
     )
-    training, others = labelled.where("is_training"), labelled.where("NOT is_training")
-    stars, row_count = training.agg(F.sort_array(F.collect_set("rating")), F.count("*")).first()
-    if row_count == 0:
-        return others.select("review_id", "rating", F.lit(MIDDLE_RATING).alias("predicted_rating"))
+    evidence = _learn(_with_features(labelled.where("is_training")))
 
-    vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, minDF=min(MIN_TERM_REVIEWS, row_count)
-    )
-    label = F.array_position(F.lit(stars), F.col("rating")) - 1
-    model = Pipeline(stages=[vocabulary, NaiveBayes()]).fit(_with_terms(training.withColumn("label", label)))
+    @F.arrow_udf("int")
+    def median_rating(features: pa.Array) -> pa.Array:
+        log_beliefs = sum_per_list(features, features.flatten(), evidence)
+        reached = np.exp(log_beliefs - log_beliefs.max(axis=1, keepdims=True)).cumsum(axis=1)
+        return pa.array(np.take(STARS, (reached < reached[:, -1:] / 2).sum(axis=1)), pa.int32())
+
+    others = _with_features(labelled.where("NOT is_training"))
+    return others.select("review_id", "rating", median_rating("features").alias("predicted_rating"))
+
+
+def _learn(training: DataFrame) -> np.ndarray:
+    """For each feature and rating, the logarithm of the factor by which the feature favours the rating."""
+    counted = training.select(F.explode("features").alias("feature"), "rating").groupBy("feature", "rating").count()
+    feature, rating, count = (column.to_numpy() for column in counted.toArrow().columns)
+    uses = np.zeros((FEATURES + 1, len(STARS)))
+    uses[feature, rating - STARS[0]] = count
+    usual = (uses.sum(axis=0) + 1) / (uses.sum() + len(STARS))
+    evidence = np.log1p(uses / (SMOOTHING * usual))
+    evidence[_PRIOR] = np.log1p(uses[_PRIOR])
+    return evidence.astype(np.float32)
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Add the distinct ``features`` of the words and pairs of neighbouring words in each whole text."""
 
-    belief = accumulate(F.col("beliefs")[index] for index in range(len(stars)))
-    median = F.coalesce(*(F.when(reached >= 0.5, star) for star, reached in zip(stars, belief)))
-    judged = model.transform(_with_terms(others)).withColumn("beliefs", vector_to_array("probability"))
-    return judged.select("review_id", "rating", median.alias("predicted_rating"))
+    def feature(*parts: Column) -> Column:
+        return F.pmod(F.hash(*parts), FEATURES)
 
+    def features(found: Column) -> Column:
+        singles = F.transform(found, lambda word: feature(word))
+        pairs = F.zip_with(found, F.slice(found, 2, F.size(found)), lambda one, two: feature(one, two))
+        return F.array_append(F.array_union(singles, pairs), _PRIOR)
 
-def _with_terms(rows: DataFrame) -> DataFrame:
-    """Add the distinct words and pairs of neighbouring words of each whole text."""
-    tokens = F.col("tokens")
-    pairs = F.zip_with(tokens, F.slice(tokens, 2, F.size(tokens)), lambda one, two: F.concat_ws(" ", one, two))
-    split = use_all_cores(rows).withColumn("tokens", F.array_prepend(words("text"), _START))
-    return split.withColumn("terms", F.array_union(tokens, pairs))
+    # As a lambda's argument the words are split once. Ahead of a Python function, Spark would inline a
+    # column and split them again for every use.
+    return use_all_cores(rows).withColumn("features", F.transform(F.array(words("text")), features)[0])
 
 
 def rating_from_text(spark: SparkSession, data_dir: str) -> DataFrame:

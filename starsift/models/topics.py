@@ -1,19 +1,21 @@
 """What reviews talk about, and how each product fares on each topic."""
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.reviews import has_consistent_votes, helpfulness, review_text
 from starsift.functions.scalars import ratio
 from starsift.functions.text import words
+from starsift.models.scoring import sum_per_list
 from starsift.operators.reviews import rated_reviews
 from starsift.operators.sizing import use_all_cores
 from starsift.operators.skew import balanced_join
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize, materialize_measured
 
 MAX_VOCABULARY = 20_000
@@ -23,6 +25,10 @@ MAX_VOCABULARY = 20_000
 MIN_LIFT = 2.0
 MIN_RECURRENCES = 3
 
+# The fit takes this many steps. Together they go through the products once, or more often if these are few.
+FIT_STEPS = 12
+MIN_STEP_PRODUCTS = 5000
+
 LABEL_WORDS = 6
 
 
@@ -44,7 +50,7 @@ def summarise_topics(reviews: DataFrame, topics: int = 12, seed: int = 1) -> Dat
     if measured["products"] == 0:
         assigned = worded.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS topic_words")
     else:
-        assigned = _assign_topics(worded, _fit(pooled, topics, seed))
+        assigned = _assign_topics(worded, *_fit(pooled, measured["products"], topics, seed))
     return assigned.groupBy("product_id", "topic", "topic_words").agg(
         F.count("*").alias("review_count"),
         F.avg("star_rating").alias("mean_rating"),
@@ -76,24 +82,26 @@ def _topical_words(uses: DataFrame, review_count: int) -> DataFrame:
     return topical.orderBy(F.desc("uses"), "word").limit(MAX_VOCABULARY).select("word")
 
 
-def _fit(pooled: DataFrame, topics: int, seed: int) -> PipelineModel:
-    allocation = LDA(k=topics, seed=seed, maxIter=12, subsamplingRate=1.0, learningOffset=0.1)
-    counting = CountVectorizer(inputCol="words", outputCol="features")
-    return Pipeline(stages=[counting, allocation]).fit(use_all_cores(pooled))
+def _fit(pooled: DataFrame, products: int, topics: int, seed: int) -> tuple[list[str], np.ndarray]:
+    """The vocabulary, and for each of its words how often each topic is expected to use it."""
+    bags = use_all_cores(pooled)
+    counting = CountVectorizer(inputCol="words", outputCol="features").fit(bags)
+    step_share = min(1.0, max(1 / FIT_STEPS, MIN_STEP_PRODUCTS / products))
+    allocation = LDA(k=topics, seed=seed, maxIter=FIT_STEPS, subsamplingRate=step_share, learningOffset=0.1)
+    return counting.vocabulary, allocation.fit(counting.transform(bags)).topicsMatrix().toArray()
 
 
-def _assign_topics(worded: DataFrame, model: PipelineModel) -> DataFrame:
-    counting, allocation = model.stages
-    vocabulary, weights = counting.vocabulary, allocation.topicsMatrix().toArray()
-    labels = [" ".join(vocabulary[word] for word in (-topic).argsort()[:LABEL_WORDS]) for topic in weights.T]
-    shares = F.col("shares")
-    main_topic = F.when(F.array_max(shares) > 0, F.array_position(shares, F.array_max(shares)) - 1)
-    return (
-        model.transform(worded)
-        .withColumn("shares", vector_to_array("topicDistribution"))
-        .withColumn("topic", main_topic.cast("int"))
-        .withColumn("topic_words", F.get(F.lit(labels), "topic"))
-    )
+def _assign_topics(worded: DataFrame, vocabulary: list[str], uses: np.ndarray) -> DataFrame:
+    """Each topical word of a review splits one vote among the topics that use it; the most votes win."""
+    known, votes = pa.array(vocabulary), uses / uses.sum(axis=1, keepdims=True)
+
+    @F.arrow_udf("int")
+    def main_topic(word_lists: pa.Array) -> pa.Array:
+        tally = sum_per_list(word_lists, pc.index_in(word_lists.flatten(), known), votes)
+        return pa.array(tally.argmax(axis=1), pa.int32(), mask=~tally.any(axis=1))
+
+    labels = [" ".join(vocabulary[word] for word in (-topic).argsort()[:LABEL_WORDS]) for topic in uses.T]
+    return worded.withColumn("topic", main_topic("words")).withColumn("topic_words", F.get(F.lit(labels), "topic"))
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:

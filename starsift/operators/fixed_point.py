@@ -1,80 +1,64 @@
-"""Solving ``x = b + A x``, where ``x`` and ``b`` are tables and ``A`` is a join.
+"""Repeating a linear update of a table until its values settle.
 
-Repeating ``x <- b + A x`` converges, but slowly, and every step is a shuffle. This solver takes a few such
-steps in one job and then jumps to the best combination of them (restarted GMRES; Saad and Schultz, 1986).
-Only their inner products, a matrix of fixed size, leave the executors.
+Plain repetition converges slowly, and every update is a shuffle. So after a few jobs the solver jumps to
+the mix of their results that would change least (reduced rank extrapolation; Sidi, 1991). Only the inner
+products of the changes, a matrix of fixed size, leave the executors.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.sources.workspace import materialize, materialize_measured
 
-# Applies A to several vectors at once: takes ``id`` and the named columns, and returns the same columns
-# in rows that remain to be summed per ``id``.
-LinearStep = Callable[[DataFrame, Sequence[str]], DataFrame]
+JOBS_PER_JUMP = 4
+MAX_JUMPS = 200
 
-STEPS_PER_JOB = 8
-MAX_JOBS = 200
 
+def solve_fixed_point(
+    start: DataFrame, update: Callable[[DataFrame], DataFrame], tolerance: float, updates_per_job: int = 1
+) -> DataFrame:
+    """Return the table of ``id`` and ``value`` that ``update``, which keeps the ids, leaves unchanged.
 
-def solve_fixed_point(base: DataFrame, step: LinearStep, tolerance: float) -> DataFrame:
-    """Return ``id`` and ``value`` of the solution, given ``b`` in the same form.
-
-    Stops once the Euclidean length of ``b + A x - x`` is at most ``tolerance``.
-    """
-    state = materialize(base).selectExpr("id", "0D AS value", "value AS residual")
-    powers = [f"power_{exponent}" for exponent in range(STEPS_PER_JOB + 1)]
-    for _ in range(MAX_JOBS):
-        stepped, measured = materialize_measured(_take_steps(state, step, powers), gram=_inner_products(powers))
-        weights, leftover, length = _best_combination(measured["gram"], len(powers))
-        value = F.col("value") + _combine(powers[:-1], weights)
-        state = stepped.select("id", value.alias("value"), _combine(powers, leftover).alias("residual"))
-        if length <= tolerance:
-            return state.select("id", "value")
-    raise RuntimeError(f"no convergence: the residual is still {length:g} after {MAX_JOBS} jobs")
-
-
-def _take_steps(state: DataFrame, step: LinearStep, powers: Sequence[str]) -> DataFrame:
-    """Return ``value`` and the columns r, A r, A A r, ... of the residual r.
-
-    Each step moves all columns up by one power and puts r in front. Carrying them along keeps the plan
-    a single chain, in which no intermediate result is used twice.
+    Stops once a job's changes, relative for values above 1, have a Euclidean length within ``tolerance``.
     """
-    start = state.withColumnRenamed("residual", powers[0])
-    vectors = start
-    for taken in range(1, len(powers)):
-        shifted = [f"{lower} AS {higher}" for lower, higher in zip(powers[:taken], powers[1:])]
-        moved = step(vectors.selectExpr("id", *shifted), powers[1 : taken + 1])
-        sums = [F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in ("value", *powers[: taken + 1])]
-        vectors = start.unionByName(moved, allowMissingColumns=True).groupBy("id").agg(*sums)
-    return vectors
-
-
-def _inner_products(columns: Sequence[str]) -> Column:
-    pairs = zip(*np.triu_indices(len(columns)))
-    return F.array(*(F.expr(f"coalesce(sum({columns[i]} * {columns[j]}), 0D)") for i, j in pairs))
-
-
-def _best_combination(products: Sequence[float], size: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """The weights of the powers in the best correction to ``x`` and in the residual it leaves, and its length."""
-    gram = np.zeros((size, size))
-    gram[np.triu_indices(size)] = products
-    gram += np.triu(gram, 1).T
-    # Adding power k to x takes power k off the residual and puts power k + 1 on.
-    effect = np.eye(size, size - 1) - np.eye(size, size - 1, -1)
-    normal = effect.T @ gram @ effect
-    scale = np.sqrt(np.where(np.diag(normal) > 0, np.diag(normal), 1.0))
-    scaled = np.linalg.lstsq(normal / np.outer(scale, scale), effect.T @ gram[0] / scale, rcond=1e-13)[0]
-    weights = scaled / scale
-    leftover = np.eye(size)[0] - effect @ weights
-    # The inner products are rounded, so a residual that seems to cancel out is not taken at its word.
-    rounding = 1e-14 * np.abs(leftover) @ np.abs(gram) @ np.abs(leftover)
-    return weights, leftover, float(np.sqrt(abs(leftover @ gram @ leftover) + rounding))
-
-
-def _combine(columns: Sequence[str], weights: np.ndarray) -> Column:
-    return F.expr(" + ".join(f"{float(weight)!r}D * {name}" for name, weight in zip(columns, weights)))
+    values = materialize(start)
+    for _ in range(MAX_JUMPS):
+        results = [values]
+        for _ in range(JOBS_PER_JUMP):
+            for _ in range(updates_per_job):
+                values = update(values)
+            values = materialize(values)
+            results.append(values)
+        values, change = _extrapolate(results)
+        if change <= tolerance:
+            return values
+    raise RuntimeError(f"no convergence: values still change by {change:g} after {MAX_JUMPS} jumps")
+
+
+def _extrapolate(results: Sequence[DataFrame]) -> tuple[DataFrame, float]:
+    """The best mix of successive results, and the length of the change that it leaves."""
+    names = [f"value_{number}" for number in range(len(results))]
+    stacked = reduce(DataFrame.union, (rows.selectExpr("id", "value", f"'{name}' AS name") for rows, name in zip(results, names)))
+    side_by_side = stacked.groupBy("id").agg(*(F.expr(f"max(if(name = '{name}', value, NULL)) AS {name}") for name in names))
+
+    changes = [f"({new} - {old}) / greatest(1, abs({names[-1]}))" for old, new in zip(names, names[1:])]
+    products = ", ".join(f"coalesce(sum({one} * {other}), 0)" for one in changes for other in changes)
+    stored, measured = materialize_measured(side_by_side, products=F.expr(f"array({products})"))
+    weights, change = _least_change(np.reshape(measured["products"], (len(changes), len(changes))))
+    mix = sum(weight * F.col(name) for weight, name in zip(weights.tolist(), names[1:]))
+    return stored.select("id", mix.alias("value")), change
+
+
+def _least_change(products: np.ndarray) -> tuple[np.ndarray, float]:
+    """The weights, summing to 1, of the shortest mix of vectors with these inner products, and its length."""
+    lengths = np.sqrt(np.diag(products))
+    if lengths.min() == 0:
+        return np.eye(len(lengths))[lengths.argmin()], 0.0
+    # The small ridge stands for rounding, so that changes which merely seem to cancel out are not trusted.
+    cosines = products / np.outer(lengths, lengths) + 1e-12 * np.eye(len(lengths))
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return weights / weights.sum(), float(abs(weights.sum()) ** -0.5)

@@ -1,16 +1,14 @@
 """PageRank over a table of links."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.fixed_point import solve_fixed_point
-from starsift.operators.skew import SkewedRows, balanced_join
+from starsift.operators.skew import balanced_join, repeated_join
 from starsift.sources.workspace import materialize
 
 
-def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-6) -> DataFrame:
     """For stored, distinct links from ``source`` to ``target``, return each node's ``id`` and ``rank``.
 
     Ranks average 1. A node without outgoing links shares its rank among all nodes; that only scales
@@ -18,11 +16,14 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -
     """
     shares = links.groupBy("source").agg((damping / F.count("*")).alias("share"))
     weighted = materialize(balanced_join(links, shares, ["source"]).withColumnRenamed("source", "id"))
-    outgoing = SkewedRows(weighted, ["id"])
+    nodes = links.select(F.explode(F.array("source", "target")).alias("id")).distinct()
+    ones = materialize(nodes.withColumn("value", F.lit(1.0)))
 
-    def pass_on(ranks: DataFrame, columns: Sequence[str]) -> DataFrame:
-        return outgoing.join(ranks).selectExpr("target AS id", *(f"{name} * share AS {name}" for name in columns))
+    with repeated_join(weighted, ["id"]) as follow_links:
 
-    nodes = links.select(F.explode(F.array("source", "target")).alias("id")).distinct()
-    unscaled = solve_fixed_point(nodes.withColumn("value", F.lit(1.0)), pass_on, tolerance)
+        def pass_on(ranks: DataFrame) -> DataFrame:
+            received = follow_links(ranks).selectExpr("target", "value * share")
+            return ones.union(received).groupBy("id").agg(F.sum("value").alias("value"))
+
+        unscaled = solve_fixed_point(ones, pass_on, tolerance, updates_per_job=4)
     return unscaled.select("id", (F.col("value") / unscaled.agg(F.avg("value")).scalar()).alias("rank"))

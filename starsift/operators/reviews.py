@@ -10,6 +10,8 @@ from starsift.functions.reviews import REVIEW_FIELDS, has_consistent_votes, help
 from starsift.functions.scalars import is_positive, to_text
 from starsift.operators.fields import convert_fields, filter_fields, select_fields
 
+MEASURE_COLUMNS = "grand_total_votes bigint, total_helpful_votes bigint, mean_rating double, mean_helpfulness double"
+
 
 def having(rows: DataFrame, *names: str) -> DataFrame:
     """Keep the rows in which none of the named fields is null."""

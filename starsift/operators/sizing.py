@@ -5,17 +5,18 @@ from pyspark.sql import DataFrame
 
 def is_small(rows: DataFrame) -> bool:
     """Tell whether the table is within the session's limit for broadcasting."""
-    return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Before costly work per row, spread a table that is too small to give every core a scan task."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    fills_cores = _estimated_bytes(rows) >= cores * _sql_settings(rows).filesMaxPartitionBytes() / 2
+    fills_cores = estimated_bytes(rows) >= cores * _sql_settings(rows).filesMaxPartitionBytes() / 2
     return rows if fills_cores else rows.repartition(cores)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the table's size: near the truth for stored tables, far above it for joins."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

@@ -5,7 +5,8 @@ for the common case of rows joined to an aggregate. These helpers find the hot k
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -59,44 +60,57 @@ def join_on(
     return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-class SkewedRows:
-    """A table with uneven keys, examined once and then joined to any number of lookups.
+def balanced_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, match_null: bool = False
+) -> DataFrame:
+    """Join ``rows`` to a lookup with few rows per key: ``inner``, ``left``, ``semi`` or ``anti``.
 
-    Rows of a hot key are dealt out to several tasks, and the lookup's rows for that key are copied to
-    each of them. All other keys are joined as usual.
+    Spark broadcasts a lookup that is small. Beyond that, the rows of a hot key are dealt out to several
+    tasks and the lookup's rows for it are copied to each; all other keys are joined as usual.
     """
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"a {how} join would repeat unmatched lookup rows")
+    hot = {} if is_small(lookup) else find_hot_keys(rows, keys)
+    dealt, join_keys = _deal_out(rows, keys, hot)
+    return join_on(dealt, _copy_out(lookup, rows, keys, hot), join_keys, how, match_null=match_null).drop("_salt")
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._rows = rows
-        self._keys = list(keys)
-        self._hot: dict[int, int] | None = None
-
-    def join(self, lookup: DataFrame, how: str = "inner", *, match_null: bool = False) -> DataFrame:
-        """Join with a table that has few rows per key: ``inner``, ``left``, ``semi`` or ``anti``."""
-        if how not in ("inner", "left", "semi", "anti"):
-            raise ValueError(f"a {how} join would repeat unmatched lookup rows")
-        if self._hot is None and not is_small(lookup):
-            self._hot = find_hot_keys(self._rows, self._keys)
-        if not self._hot:
-            return join_on(self._rows, lookup, self._keys, how, match_null=match_null)
-        pieces = F.coalesce(F.col("_pieces"), F.lit(1))
-        dealt = self._salted(self._rows, salt(self._rows, pieces))
-        copied = self._salted(lookup, F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return join_on(dealt, copied, [*self._keys, "_salt"], how, match_null=match_null).drop("_salt")
-
-    def _salted(self, side: DataFrame, salt_value: Column) -> DataFrame:
-        table = pa.table({"_hot_key": list(self._hot), "_pieces": list(self._hot.values())})
-        hot = F.broadcast(side.sparkSession.createDataFrame(table))
-        marked = side.join(hot, F.xxhash64(*self._key_values()) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt_value).drop("_hot_key", "_pieces")
-
-    def _key_values(self) -> list[Column]:
-        """The keys in the types of the examined rows, since equal numbers of two types hash apart."""
-        return [F.col(key).try_cast(self._rows.schema[key].dataType) for key in self._keys]
 
+@contextmanager
+def repeated_join(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a balanced inner join of stored ``rows`` to a lookup, for loops that make it many times.
 
-def balanced_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, match_null: bool = False
+    Large rows are salted, shuffled and sorted once and then cached, so each join moves only its lookup.
+    A lost part of the cache is rebuilt from the stored rows.
+    """
+    hot = find_hot_keys(rows, keys)
+    dealt, join_keys = _deal_out(rows, keys, hot)
+    with ExitStack() as cleanup:
+        if not is_small(rows):
+            partitions = shuffle_partitions(rows.sparkSession)
+            dealt = dealt.repartition(partitions, *join_keys).sortWithinPartitions(*join_keys).persist()
+            cleanup.callback(dealt.unpersist)
+        yield lambda lookup: dealt.join(_copy_out(lookup, rows, keys, hot), join_keys).drop("_salt")
+
+
+def _deal_out(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> tuple[DataFrame, list[str]]:
+    """The rows, salted if any key is hot, and the columns to join them on."""
+    if not hot:
+        return rows, list(keys)
+    return _salted(rows, F.xxhash64(*keys), hot, lambda pieces: salt(rows, pieces)), [*keys, "_salt"]
+
+
+def _copy_out(lookup: DataFrame, rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> DataFrame:
+    """The lookup with a copy of each hot key's rows for every salt that ``rows`` may have."""
+    if not hot:
+        return lookup
+    # Equal numbers of two types hash apart.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    return _salted(lookup, key_hash, hot, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
+
+
+def _salted(
+    side: DataFrame, key_hash: Column, hot: Mapping[int, int], salt_for: Callable[[Column], Column]
 ) -> DataFrame:
-    """Join ``rows`` to a lookup: by broadcast if Spark finds it small, else with hot keys salted."""
-    return SkewedRows(rows, keys).join(lookup, how, match_null=match_null)
+    hot_keys = side.sparkSession.createDataFrame(pa.table({"_hot_key": list(hot), "_pieces": list(hot.values())}))
+    marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
+    return marked.withColumn("_salt", salt_for(F.coalesce("_pieces", F.lit(1)))).drop("_hot_key", "_pieces")

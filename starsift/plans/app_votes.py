@@ -8,7 +8,8 @@ from starsift.functions.scalars import or_zero
 from starsift.operators.skew import balanced_join
 from starsift.operators.votes import STANDING_VOTES_SQL, standing_votes
 from starsift.plans.summary import summarise_products
-from starsift.sources.parquet import read_table, write_parquet
+from starsift.sources.parquet import write_parquet
+from starsift.sources.tables import read_table
 from starsift.sources.workspace import new_folder
 from starsift.sql_terms import MEASURES, VALID
 

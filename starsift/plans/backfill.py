@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.times import day_of, month_of
 from starsift.operators.reviews import having, summary_aggregates, valid_reviews
-from starsift.sources.parquet import read_folders, read_table, write_parquet
+from starsift.sources.parquet import read_folders, write_parquet
+from starsift.sources.tables import read_table
 from starsift.sources.workspace import new_folder
 from starsift.sql_terms import MEASURES, REVIEW_MONTH, VALID
 

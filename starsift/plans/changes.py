@@ -11,9 +11,9 @@ from starsift.functions.reviews import REVIEW_FIELDS
 from starsift.operators.ranking import greatest_per_group
 from starsift.operators.skew import balanced_join
 from starsift.plans.incremental import StoredSummary
-from starsift.sources.arrivals import split_by_arrival
+from starsift.sources.arrivals import arrival_spans
 from starsift.sources.keyed_table import KeyedTable
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize, new_folder
 from starsift.sql_terms import MEASURES, REVIEW_COLUMNS, VALID
 
@@ -70,8 +70,9 @@ def reviews_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reviews after the change feed has been merged in batches, in order of arrival."""
     stored = StoredReviews(spark, new_folder(spark, "reviews"))
     stored.load(read_table(spark, data_dir, "reviews"))
-    for number, (batch,) in enumerate(split_by_arrival(read_table(spark, data_dir, "review_changes"))):
-        stored.merge(batch, f"changes-{number}")
+    changes = read_table(spark, data_dir, "review_changes")
+    for number, span in enumerate(arrival_spans(changes)):
+        stored.merge(changes.where(span), f"changes-{number}")
     return stored.read()
 
 

@@ -7,7 +7,8 @@ from starsift.functions.reviews import REVIEW_FIELDS, is_rated, is_valid
 from starsift.operators.fields import select_fields
 from starsift.operators.ranking import greatest_per_group
 from starsift.operators.reviews import clean_reviews, having
-from starsift.sources.parquet import read_table, write_parquet
+from starsift.sources.parquet import write_parquet
+from starsift.sources.tables import read_table
 from starsift.sources.workspace import new_folder
 from starsift.sql_terms import HELPFULNESS, RATED, RATING, REVIEW_COLUMNS, VALID
 

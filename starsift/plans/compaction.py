@@ -10,7 +10,8 @@ from starsift.plans.scans import EXPORT_PATTERN
 from starsift.session import shuffle_partitions
 from starsift.sources.archive import unpack_files
 from starsift.sources.filesystem import literal_pattern
-from starsift.sources.parquet import matched_files, read_parquet, read_table, source_path, write_parquet
+from starsift.sources.parquet import matched_files, read_parquet, source_path, write_parquet
+from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize, new_folder
 
 TARGET_FILE_BYTES = 64 * 1024 * 1024

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.operators.running import running_min, with_preceding
-from starsift.sources.parquet import read_table, write_parquet
+from starsift.sources.parquet import write_parquet
+from starsift.sources.tables import read_table
 from starsift.sources.workspace import new_folder
 
 _VERSION_FIELDS = ("change_id", "review_id", "product_id", "star_rating", "helpful_votes", "total_votes")

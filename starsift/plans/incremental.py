@@ -7,7 +7,7 @@ from starsift.operators.reviews import valid_reviews
 from starsift.operators.skew import join_on
 from starsift.operators.totals import EXACT_RATIO, added_totals, measures_from_totals, review_totals, withdrawn
 from starsift.sources.keyed_table import KeyedTable
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sources.workspace import new_folder
 
 _SCHEMA = (

@@ -7,7 +7,7 @@ from starsift.operators.chains import follow_pointers
 from starsift.operators.reviews import having, valid_reviews
 from starsift.operators.skew import balanced_join
 from starsift.operators.totals import added_totals, measures_from_totals, review_totals
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sql_terms import MEASURES, VALID
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starsift.sources.archive import unpack_review_files
 from starsift.sources.filesystem import literal_pattern
-from starsift.sources.parquet import read_parquet, read_table, source_path, table_pattern, write_parquet
+from starsift.sources.parquet import read_parquet, source_path, write_parquet
+from starsift.sources.tables import read_table_as_stored
 from starsift.sources.workspace import new_folder
 
 # Where shards lie in a landing folder: those of the shop's own exporter and those of outside senders.
@@ -20,7 +21,7 @@ def exported_shards(spark: SparkSession, data_dir: str) -> str:
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw review export, under the schema stored in its file."""
-    return read_parquet(spark, table_pattern(data_dir, "reviews"))
+    return read_table_as_stored(spark, data_dir, "reviews")
 
 
 def parquet_glob_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,7 @@ def parquet_merged_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the catalog, nested columns included, and return a flat view of the copy for checking it."""
     folder = new_folder(spark, "catalog")
-    write_parquet(read_table(spark, data_dir, "products"), folder)
+    write_parquet(read_table_as_stored(spark, data_dir, "products"), folder)
     return read_parquet(spark, literal_pattern(folder)).select(
         "product_id",
         "product_title",

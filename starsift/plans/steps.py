@@ -16,7 +16,7 @@ from starsift.operators import fields
 from starsift.operators.key_value import flatten_key_value, group_by_fields, has_key_and_value
 from starsift.operators.reviews import rated_reviews
 from starsift.operators.sql_steps import apply_sql
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table, read_table_as_stored
 from starsift.sql_terms import HELPFULNESS, RATED, RATING, REVIEW_COLUMNS, VALID
 
 VOTE_FEED_SCHEMA = (
@@ -92,7 +92,7 @@ def converted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conformed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews under a declared schema whose order and types differ from the export's."""
-    return fields.conform(read_table(spark, data_dir, "reviews"), VOTE_FEED_SCHEMA)
+    return fields.conform(read_table_as_stored(spark, data_dir, "reviews"), VOTE_FEED_SCHEMA)
 
 
 def marketplace_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def votes_by_marketplace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flat_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the key/value log as a flat row, with nulls for a missing key or value."""
-    flat = flatten_key_value(read_table(spark, data_dir, "keyed_reviews"), allow_null=True)
+    flat = flatten_key_value(read_table_as_stored(spark, data_dir, "keyed_reviews"), allow_null=True)
     origin = {f"origin_{name}": F.col("origin")[name] for name in ("marketplace", "verified_purchase")}
     return flat.withColumns(origin).drop("origin")
 

@@ -9,7 +9,8 @@ from starsift.operators.fields import conform
 from starsift.operators.key_value import flatten_key_value, group_by_fields, has_key_and_value
 from starsift.operators.reviews import clean_reviews, summary_measures
 from starsift.plans.scans import exported_shards
-from starsift.sources.parquet import read_parquet, read_table, table_pattern, write_parquet
+from starsift.sources.parquet import read_parquet, write_parquet
+from starsift.sources.tables import read_table, table_pattern
 from starsift.sources.workspace import new_folder
 from starsift.sql_terms import MEASURES, VALID
 

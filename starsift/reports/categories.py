@@ -12,7 +12,7 @@ from starsift.functions.statistics import damped_mean, ranking_score
 from starsift.operators.ranking import top_per_group
 from starsift.operators.reviews import rated_reviews, valid_reviews
 from starsift.operators.totals import added_totals, measures_from_totals, review_totals
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sql_terms import MEASURES, RATED, RATING, VALID
 
 # A product is ranked as if it had this many more reviews, all of the overall mean rating.

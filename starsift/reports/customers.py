@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.times import month_number, month_of
 from starsift.operators.reviews import having, rated_reviews, summary_aggregates, valid_reviews
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sql_terms import MEASURES, RATED, RATING, REVIEW_MONTH, VALID
 
 

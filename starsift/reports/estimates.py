@@ -7,7 +7,7 @@ from starsift.operators.reviews import having, valid_reviews
 from starsift.operators.sketches import distinct_estimate, frequent_values
 from starsift.operators.skew import balanced_join
 from starsift.reports.categories import categories
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14

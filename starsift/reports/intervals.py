@@ -9,7 +9,7 @@ from starsift.functions.scalars import clamp, ratio
 from starsift.operators.reviews import having, usable_reviews
 from starsift.operators.skew import balanced_join
 from starsift.session import shuffle_partitions
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize
 
 RESAMPLES = 500

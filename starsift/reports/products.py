@@ -9,7 +9,7 @@ from starsift.functions.reviews import STARS
 from starsift.functions.statistics import ranking_score, wilson_lower_bound
 from starsift.operators.ranking import greatest_per_group, top_per_group
 from starsift.operators.reviews import rated_reviews
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sql_terms import RATED, RATING
 
 

@@ -8,7 +8,7 @@ from starsift.functions.scalars import is_positive, or_zero, ratio
 from starsift.functions.times import day_of, hours
 from starsift.operators.profile import profile_fields
 from starsift.operators.reviews import having, rated_reviews
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sql_terms import HELPFULNESS, RATED, RATING, VALID
 
 MAX_BAD_RATING_PERCENT = 5

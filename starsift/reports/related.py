@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.operators.neighbours import nearest_items
 from starsift.operators.reviews import rated_reviews
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize
 from starsift.sql_terms import RATED
 

@@ -7,7 +7,7 @@ from starsift.functions.text import text_length, words
 from starsift.operators.quantiles import exact_quantiles
 from starsift.operators.reviews import valid_reviews
 from starsift.operators.sizing import use_all_cores
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sql_terms import HELPFULNESS, RATING, VALID
 
 # A body is short below the first length, in code points, and long from the second.

@@ -11,7 +11,7 @@ from starsift.functions.scalars import or_zero, ratio
 from starsift.functions.times import day_of, epoch_micros, month_number, month_of
 from starsift.operators.reviews import rated_reviews
 from starsift.operators.running import running_sum, with_preceding
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sql_terms import RATED, RATING, REVIEW_MONTH
 
 TRAILING_MONTHS = 3

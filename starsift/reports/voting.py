@@ -8,7 +8,7 @@ from starsift.operators.components import both_directions, connected_components
 from starsift.operators.pagerank import pagerank
 from starsift.operators.skew import balanced_join
 from starsift.operators.votes import ENDORSEMENTS_SQL, endorsements
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize
 
 # Two customers are partners if each has found this many of the other's reviews helpful.

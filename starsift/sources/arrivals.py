@@ -2,19 +2,17 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BATCHES = 3
 
 
-def split_by_arrival(
-    *tables: DataFrame, by: str = "received_at", batches: int = BATCHES
-) -> list[list[DataFrame]]:
-    """Cut time into spans of about equally many rows, and return for each span its part of every table.
+def arrival_spans(*tables: DataFrame, by: str = "received_at", batches: int = BATCHES) -> list[Column]:
+    """Cut time into spans with about equally many of the tables' rows, and return a condition for each.
 
-    Rows without a time go into the first span. The borders are plain comparisons, so a table that is
-    stored in order of arrival is not read outside the span.
+    Rows without a time belong to the first span. The conditions are plain comparisons, so a table that
+    is stored in order of arrival is not read outside the span.
     """
     time = F.col(by)
     times = reduce(DataFrame.union, (table.select(by) for table in tables))
@@ -23,4 +21,4 @@ def split_by_arrival(
     (starts,) = times.agg(quantiles.cast("array<string>")).first()
     borders = [F.lit(start).cast(times.schema[by].dataType) for start in (starts or [])[1:]]
     reached = [F.lit(True), *(time.isNotNull() & (time >= border) for border in borders), F.lit(False)]
-    return [[table.where(start & ~end) for table in tables] for start, end in zip(reached, reached[1:])]
+    return [start & ~end for start, end in zip(reached, reached[1:])]

@@ -28,6 +28,16 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
+def move_if_present(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a file or folder another name, and tell whether there was one."""
+    filesystem, location = _hadoop_location(spark, source)
+    if not filesystem.exists(location):
+        return False
+    if not filesystem.rename(location, _hadoop_location(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+    return True
+
+
 def open_filesystem(qualified_path: str) -> tuple[fs.FileSystem, str]:
     """Return the Arrow file system and path with which a Python task reaches a qualified path."""
     scheme, authority, path = _URI.fullmatch(qualified_path).groups(default="")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsift.operators.sizing import estimated_bytes
 from starsift.session import default_settings
 from starsift.sources.filesystem import literal_pattern, qualified
 
@@ -19,16 +20,6 @@ class DamagedFileError(OSError):
     """A file that should hold Parquet data cannot."""
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the table ``name`` of a data folder, where it is the file or folder ``<name>.parquet``."""
-    return _strict_reader(spark).parquet(table_pattern(data_dir, name))
-
-
-def table_pattern(data_dir: str, name: str) -> str:
-    """The pattern that matches just the table ``name`` of a data folder."""
-    return literal_pattern(f"{data_dir}/{name}.parquet")
-
-
 def read_parquet(
     spark: SparkSession, pattern: str, *, schema: StructType | str | None = None, merge_schema: bool = False
 ) -> DataFrame:
@@ -94,13 +85,17 @@ def _first_file(spark: SparkSession, pattern: str) -> str:
     Scans fail on every other kind of damage, but pass over files of no bytes without a word.
     """
     scanned = spark.read.format("binaryFile").load(pattern)
-    listed = scanned.inputFiles()
-    if not listed:
+    # Counted in the JVM, because fetching a long list of names into Python is slow.
+    listed = len(scanned._jdf.inputFiles())
+    if listed == 0:
         raise FileNotFoundError(f"no file matches {pattern}")
-    empty_count = len(listed) - scanned.count()
-    if empty_count:
-        raise DamagedFileError(f"{empty_count} of the {len(listed)} files that match {pattern} are empty")
-    return min(map(unquote, listed))
+    if listed == 1 and estimated_bytes(scanned) > 0:
+        return unquote(scanned.inputFiles()[0])
+    cores = spark.sparkContext.defaultParallelism
+    filled, first = scanned.select("path").coalesce(cores).selectExpr("count(*)", "min(path)").first()
+    if filled < listed:
+        raise DamagedFileError(f"{listed - filled} of the {listed} files that match {pattern} are empty")
+    return first
 
 
 def _listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.plans.changes import INITIAL_LOAD, StoredReviews, refresh_summary
 from starsift.plans.incremental import StoredSummary
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.streaming.replay import replay
 from starsift.streaming.runtime import start_batches
 

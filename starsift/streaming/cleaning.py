@@ -12,7 +12,7 @@ from starsift.operators.reviews import clean_reviews
 from starsift.operators.sizing import is_small
 from starsift.plans.cleaning import CLEAN_REVIEWS_SQL, rejected_reviews
 from starsift.sources.filesystem import literal_pattern
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.streaming.replay import replay
 from starsift.streaming.runtime import start_appending
 

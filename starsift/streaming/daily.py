@@ -6,13 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.reviews import REVIEW_FIELDS, is_on_time
 from starsift.functions.times import day_of
-from starsift.operators.reviews import summary_aggregates, valid_reviews
+from starsift.operators.reviews import MEASURE_COLUMNS, summary_aggregates, valid_reviews
 from starsift.sources.keyed_table import KeyedTable
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sql_terms import MEASURES, REVIEW_ON_TIME, VALID
 from starsift.streaming.replay import replay
 from starsift.streaming.runtime import on_time_reviews, start_appending, start_upserting
 
+_SCHEMA = f"review_date date, product_id string, review_count bigint, {MEASURE_COLUMNS}"
+
 
 def start_daily_summary(reviews: DataFrame, output_dir: str, interval: str | None = None) -> list[StreamingQuery]:
     """Upsert each day's rows as they change, and append reviews that are not on time to ``set_aside``.
@@ -37,7 +39,7 @@ def read_daily_summary(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _daily_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/days", ["review_date", "product_id"])
+    return KeyedTable(spark, f"{output_dir}/days", ["review_date", "product_id"], _SCHEMA)
 
 
 def stream_daily_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ from starsift.operators.reviews import having
 from starsift.operators.running import running_min, running_sum, with_preceding
 from starsift.operators.skew import balanced_join
 from starsift.sources.keyed_table import KeyedTable
-from starsift.sources.parquet import read_table, write_parquet
+from starsift.sources.parquet import write_parquet
+from starsift.sources.tables import read_table
 from starsift.sql_terms import REVIEW_ON_TIME
 from starsift.streaming.replay import replay
 from starsift.streaming.runtime import start_batches

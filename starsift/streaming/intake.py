@@ -9,10 +9,12 @@ from starsift.sources.archive import unpack_files
 from starsift.sources.footers import READABLE, inspect_footers
 from starsift.sources.keyed_table import KeyedTable
 from starsift.sources.listing import spread_by_path
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.streaming.replay import replay
 from starsift.streaming.runtime import start_upserting
 
+_SCHEMA = "delivery string, file_count long, damaged_count long, row_count long, last_modified_at timestamp_ntz"
+
 
 def start_intake(
     landings: DataFrame, root: str, output_dir: str, interval: str | None = None
@@ -43,7 +45,7 @@ def read_intake_account(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _account_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/deliveries", ["delivery"])
+    return KeyedTable(spark, f"{output_dir}/deliveries", ["delivery"], _SCHEMA)
 
 
 def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:

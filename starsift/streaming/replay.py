@@ -3,12 +3,18 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.sources.arrivals import BATCHES, split_by_arrival
+from starsift.session import default_settings
+from starsift.sources.arrivals import BATCHES, arrival_spans
+from starsift.sources.filesystem import literal_pattern, move_if_present
 from starsift.sources.workspace import new_folder
 from starsift.streaming.runtime import await_all, read_parquet_stream
 
+# The next span follows at once, so no batch needs to run just to advance the watermark.
+_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def replay(
     start_job: Callable[..., list[StreamingQuery]],
@@ -22,11 +28,19 @@ def replay(
     them off, as a scheduled job would be. The job never sees part of a span, so order is kept.
     """
     spark = tables[0].sparkSession
-    workspace = new_folder(spark, "replay")
-    inboxes = [f"{workspace}/inbox-{number}" for number in range(len(tables))]
-    for parts in split_by_arrival(*tables, by=by, batches=batches):
-        for part, inbox in zip(parts, inboxes):
-            part.write.parquet(inbox, mode="append")
-        streams = [read_parquet_stream(spark, inbox, table.schema) for table, inbox in zip(tables, inboxes)]
-        await_all(start_job(*streams, f"{workspace}/output"))
-    return f"{workspace}/output"
+    output_dir = new_folder(spark, "replayed")
+    spans = arrival_spans(*tables, by=by, batches=batches)
+    span_number = F.coalesce(*(F.when(span, number) for number, span in enumerate(spans)))
+    feeds = {new_folder(spark, "feed"): table for table in tables}
+    for feed, table in feeds.items():
+        table.withColumn("span", span_number).write.parquet(f"{feed}/waiting", partitionBy="span")
+    streams = [
+        read_parquet_stream(spark, f"{literal_pattern(feed)}/landed-*", table.schema) for feed, table in feeds.items()
+    ]
+    for number in range(len(spans)):
+        for feed, table in feeds.items():
+            if not move_if_present(spark, f"{feed}/waiting/span={number}", f"{feed}/landed-{number}"):
+                table.limit(0).write.parquet(f"{feed}/landed-{number}")
+        with default_settings(spark, _SETTINGS):
+            await_all(start_job(*streams, output_dir))
+    return output_dir

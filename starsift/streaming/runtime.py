@@ -9,27 +9,20 @@ from pyspark.sql.types import StructType
 from starsift.functions.reviews import ALLOWED_DELAY_HOURS, is_on_time
 from starsift.functions.times import to_instant
 from starsift.session import default_settings, is_local
-from starsift.sources.filesystem import literal_pattern
+from starsift.sources.filesystem import qualified
 from starsift.sources.keyed_table import KeyedTable
 from starsift.sources.parquet import read_parquet
 
 # Takes a micro-batch and a label that stays the same if the batch is offered again after a stop.
 BatchHandler = Callable[[DataFrame, str], None]
 
-# State lives on disk, where it may outgrow memory, and each batch uploads only its changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 
 
 def read_parquet_stream(
-    spark: SparkSession, folder: str, schema: StructType | None = None, max_files: int | None = None
+    spark: SparkSession, pattern: str, schema: StructType | None = None, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that land in a folder, by default under the first one's schema."""
-    pattern = literal_pattern(folder)
+    """Stream the Parquet files that land in a folder or pattern, by default under the first one's schema."""
     reader = spark.readStream.schema(schema or read_parquet(spark, pattern).schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -92,10 +85,24 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    settings = dict(_STATE_SETTINGS)
+    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+    with default_settings(spark, _stream_settings(spark, checkpoint, interval)):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def _stream_settings(spark: SparkSession, checkpoint: str, interval: str | None) -> dict[str, str]:
+    """What a query runs with unless the user has chosen otherwise. State may outgrow memory, hence RocksDB."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider"
+    }
+    if interval is not None:
+        # Change logs make commits quick, but only a job that keeps running gets to fold them into snapshots.
+        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
     if is_local(spark):
         # Every state partition costs a commit per batch, and Spark cannot merge them as it does others.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    with default_settings(spark, settings):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    if qualified(spark, checkpoint).startswith("file:"):
+        # On a mounted disk, the default manager starts a process for each file that it renames.
+        manager = f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
+    return settings

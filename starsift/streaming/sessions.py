@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.operators.reviews import having
 from starsift.session import default_settings
 from starsift.sources.filesystem import literal_pattern
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sql_terms import REVIEW_ON_TIME
 from starsift.streaming.replay import replay
 from starsift.streaming.runtime import checkpoint_folder, on_time_reviews, start_appending

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.reviews import REVIEW_FIELDS
+from starsift.operators.reviews import MEASURE_COLUMNS
 from starsift.plans.summary import summarise_products
 from starsift.sources.keyed_table import KeyedTable
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.streaming.replay import replay
 from starsift.streaming.runtime import start_upserting
 
@@ -23,7 +24,7 @@ def read_summary(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _summary_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/summary", ["product_id"])
+    return KeyedTable(spark, f"{output_dir}/summary", ["product_id"], f"product_id string, {MEASURE_COLUMNS}")
 
 
 def stream_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:

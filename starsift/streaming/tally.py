@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.functions.reviews import helpfulness
 from starsift.operators.votes import BALLOT, STANDING_VOTES_SQL, VOTE_ORDER, standing_votes
 from starsift.sources.keyed_table import KeyedTable
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.streaming.replay import replay
 from starsift.streaming.runtime import start_batches
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from starsift.models import helpfulness, offsets, recommendations, segments, suspicion, text_rating, topics
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from starsift.sql_terms import HELPFULNESS, RATED, RATING, USABLE
 from tests.compare import assert_same_rows, sql_rows
 from tests.tables import at, frame, review, vote

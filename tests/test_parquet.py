@@ -10,7 +10,8 @@ from pyspark.errors import AnalysisException, PySparkException
 from starsift.plans import scans
 from starsift.plans.summary import run_summary
 from starsift.sources.archive import unpack_files
-from starsift.sources.parquet import DamagedFileError, read_parquet, read_table, source_path, write_parquet
+from starsift.sources.parquet import DamagedFileError, read_parquet, source_path, write_parquet
+from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize, shared_folder
 from tests.compare import assert_same_rows
 from tests.tables import LONG, TEXT, archived_shards, damaged_shards, frame, review, shard, write_files

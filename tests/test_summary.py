@@ -6,7 +6,7 @@ import pytest
 from starsift.functions.reviews import REVIEW_FIELDS
 from starsift.plans import summary
 from starsift.plans.cleaning import deduplicate_reviews, quarantine_reviews
-from starsift.sources.parquet import read_table
+from starsift.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.plans import physical_plan
 from tests.tables import archived_shards, frame, read_rows, review, shard, write_files, write_tables

@@ -9,7 +9,7 @@ from starsift.plans.backfill import backfill_months, write_monthly_summary
 from starsift.plans.changes import StoredReviews, deciding_changes, refresh_summary
 from starsift.plans.history import review_versions, versions_as_of
 from starsift.plans.incremental import StoredSummary
-from starsift.sources.arrivals import split_by_arrival
+from starsift.sources.arrivals import arrival_spans
 from tests.compare import assert_same_rows
 from tests.stops import Stop, stopping_in
 from tests.tables import at, change, frame, review
@@ -110,7 +110,7 @@ def test_history_tells_which_version_was_in_force(spark, minute, in_force):
 
 def test_batches_follow_arrival_order_and_hold_every_row_once(spark):
     reviews = [review(customer_id=hour, received_at=at(hours=hour)) for hour in range(9)]
-    batches = split_by_arrival(frame(spark, [*reversed(reviews), review(customer_id=-1, received_at=None)]))
-    customers = [sorted(row.customer_id for row in batch.collect()) for (batch,) in batches]
+    table = frame(spark, [*reversed(reviews), review(customer_id=-1, received_at=None)])
+    customers = [sorted(row.customer_id for row in table.where(span).collect()) for span in arrival_spans(table)]
     assert len(customers) == 3 and all(customers)
     assert [customer for batch in customers for customer in batch] == list(range(-1, 9))
