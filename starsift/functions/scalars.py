@@ -9,7 +9,7 @@ INTEGER_PATTERN = "[+-]?[0-9]+"
 def field(value: Column | str) -> Column:
     """Return a column as it is, or the top-level column of that name, even if the name holds dots."""
     if isinstance(value, str):
-        return F.col("`" + value.replace("`", "``") + "`")
+        return F.expr("`" + value.replace("`", "``") + "`")
     return value
 
 

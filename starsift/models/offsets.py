@@ -33,7 +33,7 @@ class RatingOffsets:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_rating`` for each row's customer and product; unknown ones have no offset."""
         with_customer = balanced_join(rows, self.customers, ["customer_id"], "left")
-        with_both = balanced_join(with_customer, self.products, ["product_id"], "left")
+        with_both = balanced_join(with_customer, self.products, ["product_id"], "left", keys_like=rows)
         predicted = self.mean + or_zero("customer_offset") + or_zero("product_offset")
         return with_both.select(*rows.columns, clamp(predicted, STARS[0], STARS[-1]).alias("predicted_rating"))
 

@@ -16,7 +16,7 @@ from starsift.operators.skew import balanced_join
 from starsift.reports.related import customer_product_links
 from starsift.session import shuffle_partitions
 from starsift.sources.tables import read_table
-from starsift.sources.workspace import materialize
+from starsift.sources.workspace import materialize, materialize_if_large
 
 NEIGHBOURS = 10
 
@@ -35,7 +35,8 @@ def recommend_products(reviews: DataFrame, count: int = 10) -> DataFrame:
     A product's score is its share of all reviews, plus the mean vote that it gets from the customer's own.
     """
     links = customer_product_links(reviews)
-    activity = links.groupBy("user").agg(F.count("*").alias("activity"))
+    activity = materialize_if_large(links.groupBy("user").agg(F.count("*").alias("activity")))
+    # Sinking the customer's own products in the sum saves the shuffle of an anti join.
     reviewed = links.withColumn("score", F.lit(float("-inf")))
     scores = (
         _neighbour_votes(links, activity)
@@ -54,7 +55,8 @@ def _neighbour_votes(links: DataFrame, activity: DataFrame) -> DataFrame:
     nearest = nearest_items(links, NEIGHBOURS, min_shared=2)
     votes = materialize(nearest.select("item", "other", (F.col("shared") / evidence).alias("vote")))
     voters = balanced_join(links, activity, ["user"])
-    return balanced_join(voters, votes, ["item"]).selectExpr("user", "other AS item", "vote / activity AS score")
+    voted = balanced_join(voters, votes, ["item"], keys_like=links)
+    return voted.selectExpr("user", "other AS item", "vote / activity AS score")
 
 
 def _popular_items(links: DataFrame, activity: DataFrame, count: int) -> DataFrame:
@@ -70,7 +72,7 @@ def _popular_items(links: DataFrame, activity: DataFrame, count: int) -> DataFra
 
 def _popularity(links: DataFrame) -> DataFrame:
     """Each item's share of all links as ``score``, and its ``rank`` by that, from 0."""
-    sizes = links.groupBy("item").count().withColumn("list", F.lit(0))
+    sizes = materialize_if_large(links.groupBy("item").count()).withColumn("list", F.lit(0))
     order = F.pmod(F.xxhash64("item"), _TIE_BREAKS) - F.col("count") * _TIE_BREAKS
     ranked = with_preceding(sizes, ["list"], order, {"ahead": running_sum(F.lit(1))})
     share = F.col("count") / links.agg(F.count("*")).scalar()

@@ -52,7 +52,7 @@ def score_reviews(reviews: DataFrame, votes: DataFrame) -> DataFrame:
     ]
     joined = latest
     for lookup, keys in lookups:
-        joined = balanced_join(joined, lookup, keys, "left")
+        joined = balanced_join(joined, lookup, keys, "left", keys_like=latest)
 
     rating = F.col("star_rating")
     signals = {

@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         groups = _join_neighbours(edges, seed=len(groupings))
         groupings.append(groups)
-        edges, measured = materialize_measured(_contract(edges, groups), edges=F.count("*"))
+        edges, measured = materialize_measured(_edges_between(edges, groups), edges=F.count("*"))
         if measured["edges"] == 0:
             break
     labels = groupings.pop()
@@ -42,9 +42,10 @@ def _join_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return both_directions(edges).groupBy("node").agg(F.min_by(better, priority(better)).alias("component"))
 
 
-def _contract(edges: DataFrame, groups: DataFrame) -> DataFrame:
+def _edges_between(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    grouped = edges
     for end in ("a", "b"):
-        edges = balanced_join(edges, groups.toDF(end, f"group_{end}"), [end])
+        grouped = balanced_join(grouped, groups.toDF(end, f"group_{end}"), [end], keys_like=edges)
     ends = ("group_a", "group_b")
-    between = edges.where("group_a <> group_b")
+    between = grouped.where("group_a <> group_b")
     return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()

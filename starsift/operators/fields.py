@@ -44,14 +44,12 @@ def convert_fields(rows: DataFrame, conversions: Mapping[str, Conversion]) -> Da
     A conversion is a type to cast to or a function of the column. Names that match no field are
     ignored, so that one map can serve several tables.
     """
+    converted = {name: _convert(field(name), conversions[name]) for name in rows.columns if name in conversions}
+    return rows.withColumns(converted)
 
-    def converted(name: str) -> Column:
-        column, conversion = field(name), conversions.get(name)
-        if conversion is None:
-            return column
-        return (conversion(column) if callable(conversion) else column.cast(conversion)).alias(name)
 
-    return rows.select(*map(converted, rows.columns))
+def _convert(column: Column, conversion: Conversion) -> Column:
+    return conversion(column) if callable(conversion) else column.cast(conversion)
 
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:

@@ -42,17 +42,21 @@ def solve_fixed_point(
 def _extrapolate(results: Sequence[DataFrame]) -> tuple[DataFrame, float]:
     """The best mix of successive results, and the length of the change that it leaves."""
     names = [f"value_{number}" for number in range(len(results))]
-    stacked = reduce(DataFrame.union, (rows.selectExpr("id", "value", f"'{name}' AS name") for rows, name in zip(results, names)))
-    side_by_side = stacked.groupBy("id").agg(*(F.expr(f"max(if(name = '{name}', value, NULL)) AS {name}") for name in names))
-
     changes = [f"({new} - {old}) / greatest(1, abs({names[-1]}))" for old, new in zip(names, names[1:])]
     products = ", ".join(f"coalesce(sum({one} * {other}), 0)" for one in changes for other in changes)
-    stored, measured = materialize_measured(side_by_side, products=F.expr(f"array({products})"))
+    stored, measured = materialize_measured(_side_by_side(results, names), products=F.expr(f"array({products})"))
     weights, change = _least_change(np.reshape(measured["products"], (len(changes), len(changes))))
     mix = sum(weight * F.col(name) for weight, name in zip(weights.tolist(), names[1:]))
     return stored.select("id", mix.alias("value")), change
 
 
+def _side_by_side(results: Sequence[DataFrame], names: Sequence[str]) -> DataFrame:
+    """One row per ``id`` with each result's value under its name, in one shuffle rather than several joins."""
+    named = (rows.withColumn("name", F.lit(name)) for rows, name in zip(results, names))
+    values = (F.max(F.when(F.col("name") == name, F.col("value"))).alias(name) for name in names)
+    return reduce(DataFrame.union, named).groupBy("id").agg(*values)
+
+
 def _least_change(products: np.ndarray) -> tuple[np.ndarray, float]:
     """The weights, summing to 1, of the shortest mix of vectors with these inner products, and its length."""
     lengths = np.sqrt(np.diag(products))

@@ -34,7 +34,8 @@ def nearest_items(
     if measured["users"] == 0:
         pairs = _light_pairs(links)
     else:
-        heavy = materialize(balanced_join(balanced_join(links, heavy_users, ["user"]), sizes, ["item"]))
+        heavy = balanced_join(links, heavy_users, ["user"])
+        heavy = materialize(balanced_join(heavy, sizes, ["item"], keys_like=links))
         light = _light_pairs(balanced_join(links, heavy_users, ["user"], "anti"))
         candidates = materialize(_add_up(light, _nominated_pairs(heavy, count, min_shared)))
         pairs = _add_up(candidates, _shared_heavy_users(candidates, heavy))
@@ -71,11 +72,9 @@ def _nominated_pairs(heavy: DataFrame, count: int, min_shared: int) -> DataFrame
 
 def _shared_heavy_users(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
     """One row per pair and heavy user in common, found from the item that has fewer of them."""
-    heavy_counts = heavy.groupBy("item").count()
-    for end in ("a", "b"):
-        pairs = balanced_join(pairs, heavy_counts.toDF(end, f"heavy_{end}"), [end])
-    oriented = pairs.selectExpr("if(heavy_a <= heavy_b, a, b) AS item", "if(heavy_a <= heavy_b, b, a) AS other")
-    users = balanced_join(oriented, heavy.select("item", "user"), ["item"])
+    sized = _with_sizes(pairs, heavy.groupBy("item").count())
+    oriented = sized.selectExpr("if(size_a <= size_b, a, b) AS item", "if(size_a <= size_b, b, a) AS other")
+    users = balanced_join(materialize(oriented), heavy.select("item", "user"), ["item"])
     common = users.join(heavy.selectExpr("user", "item AS other"), ["user", "other"], "semi")
     return common.selectExpr("least(item, other) a", "greatest(item, other) b", "1L shared")
 
@@ -84,11 +83,16 @@ def _add_up(pairs: DataFrame, more: DataFrame) -> DataFrame:
     return pairs.union(more).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
-def _best_pairs(pairs: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    sized = materialize(pairs)
+def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add ``size_a`` and ``size_b`` to stored pairs, from a table of items and their sizes."""
+    sized = pairs
     for end in ("a", "b"):
-        sized = balanced_join(sized, sizes.toDF(end, f"size_{end}"), [end])
-    scored = sized.selectExpr(
+        sized = balanced_join(sized, sizes.toDF(end, f"size_{end}"), [end], keys_like=pairs)
+    return sized
+
+
+def _best_pairs(pairs: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
+    scored = _with_sizes(materialize(pairs), sizes).selectExpr(
         "stack(2, a, b, b, a) AS (item, other)", "shared", "shared / (size_a + size_b - shared) AS similarity"
     )
     best = top_per_group(scored, ["item"], [F.desc("similarity"), F.desc("shared"), F.asc("other")], count)

@@ -34,7 +34,7 @@ def exact_quantiles(
         return lower + (upper - lower) * (position - F.floor(position))
 
     return (
-        balanced_join(placed, sizes, keys, match_null=True)
+        balanced_join(placed, sizes, keys, match_null=True, keys_like=histogram)
         .groupBy(*keys, "value_count")
         .agg(
             (F.sum(F.col(value) * F.col("_count")) / F.col("value_count")).alias("mean"),

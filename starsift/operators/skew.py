@@ -61,16 +61,23 @@ def join_on(
 
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, match_null: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    match_null: bool = False,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a lookup with few rows per key: ``inner``, ``left``, ``semi`` or ``anti``.
 
     Spark broadcasts a lookup that is small. Beyond that, the rows of a hot key are dealt out to several
-    tasks and the lookup's rows for it are copied to each; all other keys are joined as usual.
+    tasks and the lookup's rows for it are copied to each; all other keys are joined as usual. Finding
+    the hot keys takes a pass over ``rows``, or over ``keys_like``, a cheaper table with the same keys.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
-    hot = {} if is_small(lookup) else find_hot_keys(rows, keys)
+    hot = {} if is_small(lookup) else find_hot_keys(rows if keys_like is None else keys_like, keys)
     dealt, join_keys = _deal_out(rows, keys, hot)
     return join_on(dealt, _copy_out(lookup, rows, keys, hot), join_keys, how, match_null=match_null).drop("_salt")
 

@@ -24,8 +24,8 @@ def review_authors(reviews: DataFrame) -> DataFrame:
 
 def endorsements(reviews: DataFrame, votes: DataFrame) -> DataFrame:
     """One row of ``review_id``, ``voter_id`` and ``author_id`` per review that a voter ever found helpful."""
-    praised = having(votes, "voter_id").where("is_helpful").select(*BALLOT).distinct()
-    return balanced_join(praised, review_authors(reviews), ["review_id"])
+    praised = having(votes, "voter_id").where("is_helpful").select(*BALLOT)
+    return balanced_join(praised, review_authors(reviews), ["review_id"]).distinct()
 
 
 STANDING_VOTES_SQL = """

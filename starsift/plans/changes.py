@@ -44,16 +44,24 @@ class StoredReviews:
         untouched = {"change_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
         self.table.replace(reviews.select("review_id", *_VALUES).withColumns(untouched), INITIAL_LOAD)
 
-    def merge(self, changes: DataFrame, label: str) -> DataFrame:
-        """Apply a batch of changes, and return those that were newer than the stored state."""
+    def merge(self, changes: DataFrame, label: str) -> None:
+        """Apply those changes of a batch that are newer than the stored state."""
         if not self.table.has(label):
             offered = self.table.attach(deciding_changes(changes), where=F.isnotnull("change_id"))
             self.table.upsert(offered.where("stored IS NULL OR change_id > stored.change_id"), label)
-        return self.table.upserted(label)
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The reviews now, or just before a batch, each with the ``change_id`` that last set it, if any."""
-        return self.table.read(before).where("NOT is_deleted").drop("is_deleted")
+    def read(self) -> DataFrame:
+        """The current reviews, each with the ``change_id`` that last set it, if any."""
+        return _live(self.table.read())
+
+    def difference(self, label: str) -> tuple[DataFrame, DataFrame]:
+        """The reviews that a merged batch took away, and those that it put in."""
+        applied = self.table.upserted(label)
+        return _live(self.table.rows_for(applied, before=label)), _live(applied)
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT is_deleted").drop("is_deleted")
 
 
 def refresh_summary(summary: StoredSummary, reviews: DataFrame, decided: DataFrame, label: str) -> None:
@@ -63,7 +71,7 @@ def refresh_summary(summary: StoredSummary, reviews: DataFrame, decided: DataFra
     reviews of the same products are not aggregated again, however many there are.
     """
     replaced = balanced_join(reviews.select(*REVIEW_FIELDS), decided.select("review_id"), ["review_id"], "semi")
-    summary.exchange(replaced, decided.where("NOT is_deleted"), label)
+    summary.exchange(replaced, _live(decided), label)
 
 
 def reviews_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from starsift.operators.running import running_min, with_preceding
 from starsift.sources.parquet import write_parquet
 from starsift.sources.tables import read_table
-from starsift.sources.workspace import new_folder
+from starsift.sources.workspace import materialize_if_large, new_folder
 
 _VERSION_FIELDS = ("change_id", "review_id", "product_id", "star_rating", "helpful_votes", "total_votes")
 
 
 def review_versions(changes: DataFrame) -> DataFrame:
     """One version per insert or update, valid until the review's next change. A delete only ends one."""
-    distinct = changes.select(*_VERSION_FIELDS, "change_type", "changed_at").distinct()
+    distinct = materialize_if_large(changes.select(*_VERSION_FIELDS, "change_type", "changed_at").distinct())
     newest_first = F.bitwise_not("change_id")
     following = {"next": running_min(F.struct("change_id", "changed_at"))}
     linked = with_preceding(distinct, ["review_id"], newest_first, following, ties=False)

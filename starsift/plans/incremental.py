@@ -42,10 +42,11 @@ class StoredSummary:
 
     def affected_products(self, label: str) -> DataFrame:
         """The products that an update ``added``, ``updated`` or ``removed``, with their measures after it."""
-        earlier = self.table.read(before=label).select("product_id", F.lit(True).alias("existed"))
-        touched = join_on(self.table.upserted(label), earlier, ["product_id"], "left", match_null=True)
-        action = F.when(F.isnull("existed"), "added").when(F.col("review_count") == 0, "removed")
-        return touched.select("product_id", action.otherwise("updated").alias("action"), *measures_from_totals())
+        written = self.table.upserted(label)
+        earlier = self.table.rows_for(written, before=label).select("product_id", F.lit(True).alias("existed"))
+        action = F.when(F.isnull("existed"), "added").when(F.col("review_count") == 0, "removed").otherwise("updated")
+        compared = join_on(written, earlier, ["product_id"], "left", match_null=True)
+        return compared.select("product_id", action.alias("action"), *measures_from_totals())
 
 
 def _product_totals(reviews: DataFrame) -> DataFrame:

@@ -100,7 +100,17 @@ def _read_row_groups(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
                     yield pa.record_batch(values, schema.names).cast(schema)
 
 
+def _inbox_ingest(spark: SparkSession, data_dir: str) -> ReviewIngest:
+    return ReviewIngest(spark, unpack_review_files(spark, data_dir), INBOX_PATTERN, new_folder(spark, "ingested"))
+
+
 def review_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews loaded from the outside senders' shards in the landing folder."""
-    root = unpack_review_files(spark, data_dir)
-    return ReviewIngest(spark, root, INBOX_PATTERN, new_folder(spark, "ingested")).run()
+    return _inbox_ingest(spark, data_dir).run()
+
+
+def review_files_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside senders' shards that a load refuses, with the reasons to report back to them."""
+    ingest = _inbox_ingest(spark, data_dir)
+    ingest.run()
+    return ingest.quarantine()

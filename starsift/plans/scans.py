@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.sources.archive import unpack_review_files
 from starsift.sources.filesystem import literal_pattern
-from starsift.sources.parquet import read_parquet, source_path, write_parquet
+from starsift.sources.parquet import read_folders, read_parquet, source_path, write_parquet
 from starsift.sources.tables import read_table_as_stored
 from starsift.sources.workspace import new_folder
 
@@ -13,6 +13,11 @@ from starsift.sources.workspace import new_folder
 EXPORT_PATTERN = "export/*/*.parquet"
 INBOX_PATTERN = "inbox/*/*.parquet"
 
+EXPORT_COLUMNS = """
+    customer_id bigint, product_id string, review_id string, star_rating string, helpful_votes int,
+    total_votes int, marketplace string, verified_purchase string, review_date date
+"""
+
 
 def exported_shards(spark: SparkSession, data_dir: str) -> str:
     """Restore the landing folder and return the pattern of the exporter's shards in it."""
@@ -33,7 +38,9 @@ def parquet_merged_schema_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all the exporter's shards, with every column that any has and the ``path`` of each."""
     root = unpack_review_files(spark, data_dir)
     shards = read_parquet(spark, f"{literal_pattern(root)}/{EXPORT_PATTERN}", merge_schema=True)
-    return shards.select(source_path(spark, root).alias("path"), "*")
+    located = shards.select(source_path(spark, root).alias("path"), "*")
+    # The known columns lead in a fixed order, and are there even before any shard has them.
+    return read_folders(spark, f"path string, {EXPORT_COLUMNS}").unionByName(located, allowMissingColumns=True)
 
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:

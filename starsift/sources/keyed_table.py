@@ -59,30 +59,45 @@ class KeyedTable:
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was just before the write labelled ``before``."""
         base, batches = self._needed_commits(before)
-        base_rows = read_folders(self._spark, self.schema, *(commit.folder for commit in base))
         if not batches:
-            return base_rows
-        changed = self._latest_changes(batches).where("NOT _deleted").drop(*_BOOKKEEPING.names)
+            return self._read(base)
+        changes = self._read_changes(batches)
+        if not base:
+            return self._surviving(changes, batches)
+        untouched = balanced_join(self._read(base), changes.select(self._keys), self._keys, "anti", match_null=True)
+        return untouched.union(self._surviving(changes, batches))
+
+    def rows_for(self, batch: DataFrame, before: str | None = None) -> DataFrame:
+        """The rows of ``read`` under the keys of a stored batch, in which each key occurs once.
+
+        Files are narrowed to these keys first, so for a small batch the table is scanned but not shuffled.
+        """
+        base, batches = self._needed_commits(before)
+        keys = batch.select(self._keys)
+        changes = join_on(self._read_changes(batches), keys, self._keys, "semi", match_null=True)
         if not base:
-            return changed
-        changed_keys = self._read_changes(batches).select(*self._keys)
-        return balanced_join(base_rows, changed_keys, self._keys, "anti", match_null=True).union(changed)
+            return self._surviving(changes, batches)
+        unchanged_keys = join_on(keys, changes.select(self._keys), self._keys, "anti", match_null=True)
+        untouched = balanced_join(self._read(base), unchanged_keys, self._keys, "semi", match_null=True)
+        return untouched.union(self._surviving(changes, batches))
 
     def upserted(self, label: str) -> DataFrame:
         """The rows that were given to the upsert with this label, those it deleted included."""
-        return read_folders(self._spark, self.schema, self._commit(label).folder)
+        return self._read([self._commit(label)])
 
     def attach(self, batch: DataFrame, where: Column | None = None) -> DataFrame:
         """Add to each row of a batch the struct ``stored``: the table's row of the same key, or null.
 
         Keys must be unique in the batch, and among the stored rows that pass ``where``.
         """
-        stored = self.read() if where is None else self.read().where(where)
-        if not is_small(stored):
-            # Knowing the batch's true size lets Spark broadcast its keys and leave the table unshuffled.
+        where = F.lit(True) if where is None else where
+        base, batches = self._needed_commits()
+        if is_small(self._read(base + batches)):
+            stored = self.read()
+        else:
             batch = materialize(batch)
-            stored = join_on(stored, batch.select(*self._keys), self._keys, "semi", match_null=True)
-        nested = stored.select(*self._keys, F.struct(*self.schema.names).alias("stored"))
+            stored = self.rows_for(batch)
+        nested = stored.where(where).select(*self._keys, F.struct(*self.schema.names).alias("stored"))
         return join_on(batch, nested, self._keys, "left", match_null=True)
 
     def replace(self, rows: DataFrame, label: str) -> None:
@@ -99,7 +114,7 @@ class KeyedTable:
         self._log.append(self._conformed(rows).withColumns(bookkeeping), _UPSERT, label)
         _, batches = self._needed_commits()
         if len(batches) > self._fold_after:
-            self._log.append(self._latest_changes(batches), _FOLDED, f"fold-{self._log.next_number}")
+            self._log.append(self._latest(self._read_changes(batches)), _FOLDED, f"fold-{self._log.next_number}")
 
     def accumulate(self, amounts: DataFrame, label: str, delete_where: Column | None = None) -> None:
         """Add one row of amounts per key to the stored ones. ``delete_where`` is asked of the sums."""
@@ -142,16 +157,20 @@ class KeyedTable:
                 batches.append(commit)
         return base, batches
 
+    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+        return read_folders(self._spark, self.schema, *(commit.folder for commit in commits))
+
     def _read_changes(self, batches: Sequence[Commit]) -> DataFrame:
         schema = StructType([*self.schema, *_BOOKKEEPING])
         return read_folders(self._spark, schema, *(commit.folder for commit in batches))
 
-    def _latest_changes(self, batches: Sequence[Commit]) -> DataFrame:
-        changes = self._read_changes(batches)
-        if len(batches) == 1:
-            return changes
+    def _latest(self, changes: DataFrame) -> DataFrame:
         return top_per_group(changes, self._keys, [F.desc("_commit")], 1).drop("place")
 
+    def _surviving(self, changes: DataFrame, batches: Sequence[Commit]) -> DataFrame:
+        latest = self._latest(changes) if len(batches) > 1 else changes
+        return latest.where("NOT _deleted").drop(*_BOOKKEEPING.names)
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if self._schema is None and not self._log.commits:
             self._schema = rows.schema

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from starsift.operators.sizing import is_small
 from starsift.session import is_local
 from starsift.sources.parquet import write_parquet
 
@@ -39,6 +40,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, new_folder(rows.sparkSession, "step"))
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Materialize rows that are needed several times, unless computing them again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize the rows, and take the named aggregates over all of them in the same pass."""
     observation = Observation()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starsift.plans.changes import INITIAL_LOAD, StoredReviews, refresh_summary
+from starsift.plans.changes import INITIAL_LOAD, StoredReviews
 from starsift.plans.incremental import StoredSummary
 from starsift.sources.tables import read_table
 from starsift.streaming.replay import replay
@@ -24,8 +24,8 @@ def start_applying_changes(
     summary.merge(initial_reviews, INITIAL_LOAD)
 
     def apply(batch: DataFrame, label: str) -> None:
-        decided = reviews.merge(batch, label)
-        refresh_summary(summary, reviews.read(before=label), decided, label)
+        reviews.merge(batch, label)
+        summary.exchange(*reviews.difference(label), label)
 
     return [start_batches(changes, apply, output_dir, interval)]
 

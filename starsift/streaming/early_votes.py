@@ -18,6 +18,7 @@ from starsift.operators.skew import balanced_join
 from starsift.sources.keyed_table import KeyedTable
 from starsift.sources.parquet import write_parquet
 from starsift.sources.tables import read_table
+from starsift.sources.workspace import materialize_if_large
 from starsift.sql_terms import REVIEW_ON_TIME
 from starsift.streaming.replay import replay
 from starsift.streaming.runtime import start_batches
@@ -98,7 +99,8 @@ def _affected_events(log: DataFrame, batch: DataFrame, first: int, last: int) ->
     start, end = F.lit(first - WEEK_MICROS), F.lit(last + WEEK_MICROS)
     nearby = log.where(F.col("period").between(_period(start), _period(end)) & F.col("micros").between(start, end))
     complete = nearby.where(F.isnotnull("vote_id") | (F.col("micros") <= last))
-    return balanced_join(complete, batch.select("review_id").distinct(), ["review_id"], "semi").distinct()
+    touched = balanced_join(complete, batch.select("review_id").distinct(), ["review_id"], "semi")
+    return materialize_if_large(touched.distinct())
 
 
 def _period(micros: Column) -> Column:

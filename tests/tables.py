@@ -194,6 +194,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return at(days=skewed([0, 1, 7, 28, 29, -70, 60, 120, 270]), minutes=skewed([150, 0, 30, 60, 91, 180]))
 
     product_ids = [f"P{number}" for number in range(30)] + ["p1", "P1 ", "", "é", "😀", "～"]
+    phrases = ["Café isn't cafe\u0301. ", "<br/>GOOD good 2go ", "表紙 😀", ""]
     review_ids = [f"R{number}" for number in range(150)]
     customer_ids = [2**40 + number for number in range(25)] + [-1, None]
 
@@ -209,7 +210,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             "marketplace": skewed(["US", "us", "UK", "UK "]),
             "verified_purchase": rng.choice(["Y", "N", "y", "n", ""]),
             "review_headline": rng.choice(["Good", "BAD!", ""]),
-            "review_body": rng.choice(["Café isn't café. ", "<br/>GOOD good 2go ", "表紙 😀", ""]) * rng.choice([1, 8, 90]),
+            "review_body": rng.choice(phrases) * rng.choice([1, 8, 90]),
             "reviewed_at": written,
             "received_at": arrival(written),
         }

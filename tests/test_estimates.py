@@ -49,7 +49,8 @@ def test_percentiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     expected = [(*group, pct, len(values[group])) for group in values for pct in (10, 50, 90, 99)]
     assert_same_rows([row[:4] for row in estimated], expected)
     for rating, measure, pct, count, estimate in estimated:
-        first, last = bisect_left(values[rating, measure], estimate) + 1, bisect_right(values[rating, measure], estimate)
+        ascending = values[rating, measure]
+        first, last = bisect_left(ascending, estimate) + 1, bisect_right(ascending, estimate)
         slack = count / estimates.PERCENTILE_ACCURACY + 1
         assert first <= last and first - slack <= count * pct / 100 <= last + slack
 

@@ -9,7 +9,7 @@ import pytest
 
 from starsift.functions.reviews import REVIEW_FIELDS
 from starsift.plans.compaction import compact_files, review_files_compaction
-from starsift.plans.ingest import ReviewIngest, review_files_ingest
+from starsift.plans.ingest import ReviewIngest, review_files_ingest, review_files_quarantine
 from tests.compare import assert_same_rows
 from tests.stops import Stop, stopping_in
 from tests.tables import (
@@ -70,14 +70,16 @@ def test_a_stopped_run_is_finished_by_the_next(spark, tmp_path, dataset):
     assert ingest(spark, tmp_path, {}).run().count() == 1
 
 
-def test_sample_inbox_is_loaded_whole(spark, sample_dir):
-    expected = [
-        (path, *(None if row[name] is None else str(row[name]) for name in REVIEW_FIELDS[:4]), *list(row.values())[4:])
-        for path, table in archived_shards(sample_dir, "inbox/").items()
-        if table is not None and set(REVIEW_FIELDS) <= set(table.column_names)
-        for row in table.select(REVIEW_FIELDS).to_pylist()
-    ]
-    assert_same_rows(review_files_ingest(spark, sample_dir), expected)
+def test_each_file_of_the_sample_inbox_is_loaded_or_quarantined_whole(spark, sample_dir):
+    loaded, refused = [], []
+    for path, table in archived_shards(sample_dir, "inbox/").items():
+        if table is None or not set(REVIEW_FIELDS) <= set(table.column_names):
+            refused.append((path,))
+            continue
+        for *labels, helpful, total in zip(*table.select(REVIEW_FIELDS).to_pydict().values()):
+            loaded.append((path, *(None if label is None else str(label) for label in labels), helpful, total))
+    assert_same_rows(review_files_ingest(spark, sample_dir), loaded)
+    assert_same_rows(review_files_quarantine(spark, sample_dir).select("path"), refused)
 
 
 def test_sample_export_is_compacted_to_one_file_a_month(spark, sample_dir):

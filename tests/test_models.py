@@ -82,7 +82,8 @@ def test_helpfulness_effects_equal_least_squares(spark, request, tables):
     weights, (error,), _, _ = np.linalg.lstsq(rows[:, :-1], rows[:, -1])
     r_squared = float(1 - error / len(rows) / rows[:, -1].var())
     terms = zip(["intercept", "rating", "log_length", "verified"], weights.tolist())
-    assert_same_rows(helpfulness.helpfulness_effects(spark, data_dir), [(*term, len(rows), r_squared) for term in terms])
+    expected = [(*term, len(rows), r_squared) for term in terms]
+    assert_same_rows(helpfulness.helpfulness_effects(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("flags", ["", "YYYYYY", "YNYNYN"], ids=["no rows", "constant term", "dependent terms"])
@@ -97,7 +98,9 @@ def test_effects_that_cannot_be_told_apart_are_null(spark, flags):
 
 def test_predicted_helpfulness_beats_the_mean_without_seeing_recent_votes(spark, sample_dir):
     predicted = helpfulness.helpfulness_prediction(spark, sample_dir).collect()
-    held_out = f"SELECT review_id, product_id, if({USABLE}, {HELPFULNESS}, NULL) FROM reviews WHERE {RATED} AND {RECENT}"
+    held_out = f"""
+        SELECT review_id, product_id, if({USABLE}, {HELPFULNESS}, NULL) FROM reviews WHERE {RATED} AND {RECENT}
+    """
     assert_same_rows([row[:3] for row in predicted], sql_rows(held_out, sample_dir))
     ((mean,),) = sql_rows(f"SELECT avg({HELPFULNESS}) FROM reviews WHERE {USABLE} AND {EARLY}", sample_dir)
     voted = [row[2:] for row in predicted if row.helpfulness is not None]
@@ -121,7 +124,8 @@ def test_ratings_read_from_text_beat_any_constant(spark, sample_dir):
 def test_ratings_are_read_from_negations_and_from_the_end_of_a_long_text(spark):
     taught = {"good": "5", "not bad": "5", "bad": "2", "not good": "2"}
     training = [review(review_body=body, star_rating=stars) for body, stars in taught.items()] * 10
-    asked = [review(review_id=body, review_body="filler " * 20_000 + body, star_rating=None) for body in ("not bad", "not good")]
+    filler = "filler " * 20_000
+    asked = [review(review_id=body, review_body=filler + body, star_rating=None) for body in ("not bad", "not good")]
     predicted = text_rating.predict_from_text(frame(spark, training + asked))
     assert_same_rows(predicted, [("not bad", None, 5), ("not good", None, 2)])
 
@@ -150,7 +154,7 @@ def test_recommendations_beat_the_most_popular_products(spark, sample_dir):
     lists = checked_recommendations(spark, sample_dir)
     early, recent = (products_by_customer(sample_dir, period) for period in (EARLY, RECENT))
     popular = [product for product, _ in Counter(sum(early.values(), [])).most_common()]
-    baseline = {customer: [product for product in popular if product not in own][:10] for customer, own in early.items()}
+    baseline = {customer: [item for item in popular if item not in own][:10] for customer, own in early.items()}
 
     def hits(offers):
         return sum(not set(offers[customer]).isdisjoint(recent.get(customer, ())) for customer in early)
@@ -211,7 +215,7 @@ def test_planted_fakes_score_above_honest_reviews_and_count_for_less(spark):
     # All of these reviews are made up: an honest trickle, a paid campaign and a pair who trade votes.
     def honest(name, number, **fields):
         written = {"reviewed_at": at(days=3 * number), "star_rating": "23"[number % 2], "verified_purchase": "Y"}
-        return review(**{"review_id": name, "customer_id": number, "review_body": f"{'x' * number} " * 20} | written | fields)
+        return review(review_id=name, customer_id=number, review_body=f"{'x' * number} " * 20, **written) | fields
 
     reviews = [honest(f"honest-{number}", number) for number in range(1, 21)] * 2
     reviews += [

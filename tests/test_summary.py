@@ -72,8 +72,10 @@ def test_summary_from_files_equals_that_of_their_rows(spark, sample_dir, tmp_pat
 
 
 def test_summary_of_all_sources_equals_that_of_their_rows(spark, sample_dir, tmp_path):
-    logged = [row["key"] | row["value"] for row in read_rows(sample_dir, "keyed_reviews") if row["key"] and row["value"]]
-    as_table = write_tables(tmp_path, {"reviews": read_rows(sample_dir, "reviews") + logged + exported_rows(sample_dir)})
+    records = read_rows(sample_dir, "keyed_reviews")
+    logged = [record["key"] | record["value"] for record in records if record["key"] and record["value"]]
+    reviews = read_rows(sample_dir, "reviews") + logged + exported_rows(sample_dir)
+    as_table = write_tables(tmp_path, {"reviews": reviews})
     assert_matches_sql(summary.all_sources_summary(spark, sample_dir), summary.PRODUCT_SUMMARY_SQL, as_table)
 
 
