@@ -1,4 +1,4 @@
-"""Run a review job from the command line. Spark itself is configured through spark-submit."""
+"""Run a review job from the command line."""
 
 import argparse
 import inspect
@@ -113,6 +113,9 @@ COMMANDS: dict[str, Callable[..., None]] = {
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job: its required parameters are positional, and the others are options."""
     parser = argparse.ArgumentParser(prog="starsift", description=__doc__)
+    parser.add_argument(
+        "--conf", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="a Spark setting"
+    )
     subcommands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, job in COMMANDS.items():
         subcommand = subcommands.add_parser(name, help=job.__doc__, description=job.__doc__)
@@ -129,4 +132,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and return when its output is written."""
     arguments = vars(build_parser().parse_args(argv))
     job = COMMANDS[arguments.pop("command")]
-    job(build_session(), **arguments)
+    spark = build_session(settings=dict(arguments.pop("conf")))
+    job(spark, **arguments)

@@ -1,12 +1,14 @@
 """Arithmetic on zone-less UTC timestamps that gives the same result in every session time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starsift.functions.scalars import field
 
 MICROS_PER_SECOND = 1_000_000
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+EPOCH = date(1970, 1, 1)
 
 
 def day_of(time: Column | str) -> Column:
@@ -19,9 +21,14 @@ def month_of(time: Column | str) -> Column:
     return F.trunc(day_of(time), "month")
 
 
-def month_number(date: Column | str) -> Column:
+def month_number(day: Column | str) -> Column:
     """A number that rises by one with each calendar month."""
-    return F.year(date) * 12 + F.month(date)
+    return F.year(day) * 12 + F.month(day)
+
+
+def start_of(day: date) -> Column:
+    """The first moment of a day."""
+    return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
 
 
 def hours(count: int) -> Column:
@@ -31,10 +38,16 @@ def hours(count: int) -> Column:
 
 def epoch_micros(time: Column | str) -> Column:
     """Microseconds since 1970, counted without passing through the session time zone."""
-    seconds = (field(time) - F.expr(_EPOCH)).cast("decimal(18,6)")
+    seconds = (field(time) - start_of(EPOCH)).cast("decimal(18,6)")
     return (seconds * MICROS_PER_SECOND).cast("long")
 
 
 def to_instant(time: Column | str) -> Column:
     """The instant that a zone-less UTC timestamp names. Watermarks accept instants only."""
     return F.timestamp_micros(epoch_micros(time))
+
+
+def to_utc_clock(instant: Column | str) -> Column:
+    """The zone-less UTC timestamp of an instant."""
+    seconds = F.unix_micros(field(instant)).cast("decimal(18,0)") / MICROS_PER_SECOND
+    return start_of(EPOCH) + F.make_dt_interval(secs=seconds)

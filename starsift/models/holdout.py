@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starsift.functions.times import start_of
+
 HOLDOUT_FROM = date(2024, 7, 1)
 
 
 def written_before(day: date) -> Column:
     """True for reviews written before the day; false otherwise, also for undated ones."""
-    return F.isnotnull("reviewed_at") & (F.col("reviewed_at") < F.lit(day).cast("timestamp_ntz"))
+    return F.isnotnull("reviewed_at") & (F.col("reviewed_at") < start_of(day))

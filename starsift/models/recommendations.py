@@ -12,9 +12,9 @@ from starsift.models.holdout import HOLDOUT_FROM, written_before
 from starsift.operators.neighbours import nearest_items
 from starsift.operators.ranking import top_per_group
 from starsift.operators.running import running_sum, with_preceding
+from starsift.operators.sizing import spread_by
 from starsift.operators.skew import balanced_join
 from starsift.reports.related import customer_product_links
-from starsift.session import shuffle_partitions
 from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize, materialize_if_large
 
@@ -64,7 +64,7 @@ def _popular_items(links: DataFrame, activity: DataFrame, count: int) -> DataFra
     depth, start = F.col("activity") + count, F.col("start")
     wanted = (
         activity.withColumn("start", F.explode(F.sequence(F.lit(0), depth - 1, F.lit(_RANKS_PER_PIECE))))
-        .repartition(shuffle_partitions(links.sparkSession), "user", "start")
+        .transform(spread_by, "user", "start")
         .select("user", F.explode(F.sequence(start, F.least(depth, start + _RANKS_PER_PIECE) - 1)).alias("rank"))
     )
     return balanced_join(wanted, _popularity(links), ["rank"]).drop("rank")

@@ -4,6 +4,7 @@ There are no labels to learn from, so the score is a rule that an analyst can fo
 to 1, each taken as an independent reason for doubt. It ranks reviews; it is not a calibrated probability.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import mul
 
@@ -26,17 +27,21 @@ from starsift.sources.workspace import materialize
 
 # How suspect a review is for each signal alone, at that signal's full strength.
 SIGNAL_WEIGHTS = {
-    "burst_signal": 0.7,
-    "spree_signal": 0.4,
-    "copy_signal": 0.6,
-    "outlier_signal": 0.3,
-    "unverified_signal": 0.1,
-    "rigging_signal": 0.7,
+    "burst_signal": 0.7,  # it sides with a one-sided burst of reviews of its product
+    "spree_signal": 0.4,  # its author wrote many reviews that day
+    "copy_signal": 0.6,  # other reviews have the same words
+    "outlier_signal": 0.3,  # its rating is extreme and far from the product's
+    "unverified_signal": 0.1,  # no purchase is known
+    "rigging_signal": 0.7,  # its helpful votes come from its author or their vote partners
 }
 
 # Shorter bodies are often the same by chance.
 MIN_COPY_WORDS = 12
 
+# Honest customers often write a few reviews in one sitting.
+ORDINARY_DAILY_REVIEWS = 3
+
+_AUTHOR_DAY = ("customer_id", "review_date")
 _STAR_RANGE = STARS[-1] - STARS[0]
 
 
@@ -45,8 +50,8 @@ def score_reviews(reviews: DataFrame, votes: DataFrame) -> DataFrame:
     latest = materialize(_latest_traits(reviews))
     lookups = [
         (_one_sided_bursts(latest), ["product_id", "review_date"]),
-        (_repeats(latest, "spree_signal", "customer_id", "review_date"), ["customer_id", "review_date"]),
-        (_repeats(latest, "copy_signal", "body_hash"), ["body_hash"]),
+        (_repeats(latest, _AUTHOR_DAY, ORDINARY_DAILY_REVIEWS, "spree_signal"), _AUTHOR_DAY),
+        (_repeats(latest, ["body_hash"], 1, "copy_signal"), ["body_hash"]),
         (latest.groupBy("product_id").agg(F.avg("star_rating").alias("product_rating")), ["product_id"]),
         (_rigged_shares(materialize(endorsements(reviews, votes))), ["review_id"]),
     ]
@@ -111,10 +116,10 @@ def _one_sided_bursts(latest: DataFrame) -> DataFrame:
     )
 
 
-def _repeats(latest: DataFrame, signal: str, *keys: str) -> DataFrame:
-    """For the keys that several reviews share, a signal that nears 1 as their number grows."""
-    shared = having(latest, *keys).groupBy(*keys).count().where("count > 1")
-    return shared.select(*keys, (1 - 1 / F.col("count")).alias(signal))
+def _repeats(latest: DataFrame, keys: Sequence[str], ordinary: int, signal: str) -> DataFrame:
+    """For keys with more than the ordinary number of reviews, a signal that nears 1 as their number grows."""
+    shared = having(latest, *keys).groupBy(*keys).count().where(F.col("count") > ordinary)
+    return shared.select(*keys, (1 - ordinary / F.col("count")).alias(signal))
 
 
 def _rigged_shares(praise: DataFrame) -> DataFrame:

@@ -50,7 +50,8 @@ def predict_from_text(reviews: DataFrame, holdout_from: date = HOLDOUT_FROM) ->
 
 def _learn(training: DataFrame) -> np.ndarray:
     """For each feature and rating, the logarithm of the factor by which the feature favours the rating."""
-    counted = training.select(F.explode("features").alias("feature"), "rating").groupBy("feature", "rating").count()
+    # For an inner explode, Spark would compute the features a second time, to drop empty lists early.
+    counted = training.withColumn("feature", F.explode_outer("features")).groupBy("feature", "rating").count()
     feature, rating, count = (column.to_numpy() for column in counted.toArrow().columns)
     uses = np.zeros((FEATURES + 1, len(STARS)))
     uses[feature, rating - STARS[0]] = count

@@ -3,15 +3,16 @@
 Counting shared users by pairing up each user's items is quadratic in a user's activity. So only *light*
 users, with a bounded number of items, are paired up, which is linear in the input. *Heavy* users count in
 full too, but by another way: they nominate just the pairs that can reach a top list, and their part in each
-pair is then looked up.
+pair is then looked up. That is linear for a few heavy users of any size, and costs more only as far as many
+of them overlap in many different ways.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.operators.ranking import top_per_group
+from starsift.operators.sizing import spread_by
 from starsift.operators.skew import balanced_join
-from starsift.session import shuffle_partitions
 from starsift.sources.workspace import materialize, materialize_measured
 
 MAX_LIGHT_ITEMS = 500
@@ -44,9 +45,7 @@ def nearest_items(
 
 def _light_pairs(links: DataFrame) -> DataFrame:
     """The pairs ``a`` < ``b`` with their ``shared`` users, for users whose items are known to be few."""
-    # The rows multiply after this shuffle, so it keeps all its partitions however small it looks.
-    by_user = links.repartition(shuffle_partitions(links.sparkSession), "user").groupBy("user")
-    baskets = by_user.agg(F.sort_array(F.collect_list("item")).alias("items"))
+    baskets = spread_by(links, "user").groupBy("user").agg(F.sort_array(F.collect_list("item")).alias("items"))
     firsts = baskets.select("items", F.posexplode("items").alias("position", "a"))
     pairs = firsts.select("a", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("b"))
     return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))

@@ -10,9 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsift.operators.skew import find_hot_keys, join_on, salt
+from starsift.operators.skew import HotKeys, find_hot_keys, join_on, salt
 from starsift.sources.workspace import materialize
 
+PROBES_PER_PIECE = 20
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -60,29 +62,31 @@ def _fold_within(rows: DataFrame, group: Sequence[str], folds: Mapping[str, Fold
     return rows.withColumns({name: fold.aggregate(fold.value).over(before) for name, fold in folds.items()})
 
 
-def _cut_points(rows: DataFrame, hot: Mapping[int, int]) -> DataFrame:
-    """Per hot key, ascending values of ``_order`` that cut it into about its number of pieces."""
-    most = max(hot.values())
-    quantiles = F.percentile_approx("_order", [piece / most for piece in range(1, most)], 10 * most)
-    pieces = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[F.col("_key")]
-    stride = F.floor(most / pieces)
-    cuts = F.array_distinct(F.filter("_quantiles", lambda _, index: (index + 1) % stride == 0))
-    per_key = rows.where(F.col("_key").isin(list(hot))).groupBy("_key").agg(quantiles.alias("_quantiles"))
-    return per_key.select("_key", cuts.alias("_cuts"))
+def _cut_points(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Per hot key, ascending values of ``_order`` that cut it into about its number of pieces.
+
+    As in Spark's own range partitioning, they are read off a fixed number of probes per piece.
+    """
+    probes = min(PROBES_PER_PIECE, hot.piece_rows)
+    probed = rows.select("_key", "_order").sample(probes / hot.piece_rows, seed=1)
+    ascending = F.sort_array(F.collect_list("_order"))
+    cuts = F.array_distinct(F.filter(ascending, lambda _, index: (index + 1) % probes == 0))
+    return probed.where(F.col("_key").isin(list(hot.pieces))).groupBy("_key").agg(cuts.alias("_cuts"))
 
 
-def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> DataFrame:
+def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Number each row's range: even between two cuts, odd on a cut, and 0 for keys that are not hot.
 
     An order value that very many rows share is bound to be a cut. None of these rows precedes another,
     so they are salted apart. There are a few cuts per shuffle partition in all, whatever the data.
     """
     keyed = rows.withColumn("_key", F.xxhash64(*keys))
-    # Quantile estimates vary between runs; storing them gives every later step the same cuts.
+    # The probes depend on row order; storing the cuts gives every later step the same ones.
     cuts = materialize(_cut_points(keyed, hot))
     searched = keyed.join(F.broadcast(cuts), "_key", "left").withColumn("_below", F.lit(0))
-    below, order = F.col("_below"), F.col("_order")
-    for bit in reversed(range(max(hot.values()).bit_length())):
+    below, order, most_pieces = F.col("_below"), F.col("_order"), max(hot.pieces.values())
+    # A binary search for the number of cuts below the row, one bit at a time.
+    for bit in range(most_pieces.bit_length(), -1, -1):
         further = below + 2**bit
         passed = F.get("_cuts", further - 1) < order
         searched = searched.withColumn("_below", F.when(passed, further).otherwise(below))
@@ -91,7 +95,7 @@ def _cut_into_ranges(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int
         *rows.columns,
         F.col("_cuts").isNotNull().alias("_hot"),
         (2 * below + on_cut.cast("int")).alias("_range"),
-        F.when(on_cut, salt(rows, F.lit(max(hot.values())))).otherwise(0).alias("_salt"),
+        F.when(on_cut, salt(rows, F.lit(most_pieces))).otherwise(0).alias("_salt"),
     )
 
 

@@ -1,6 +1,8 @@
-"""Choosing between plans by Spark's estimate of a table's size. No choice made here affects a result."""
+"""Fitting plans and numbers of tasks to the size of the work. No choice made here affects a result."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+
+from starsift.session import parallel_tasks
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -15,6 +17,11 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows if fills_cores else rows.repartition(cores)
 
 
+def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle short rows that stand for much work. Going by their size, Spark would use too few tasks."""
+    return rows.repartition(parallel_tasks(rows.sparkSession), *keys)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the table's size: near the truth for stored tables, far above it for joins."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -7,6 +7,7 @@ for the common case of rows joined to an aggregate. These helpers find the hot k
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from starsift.operators.sizing import is_small
 from starsift.operators.sketches import frequent_values
 from starsift.session import shuffle_partitions
 
-MAX_HOT_KEYS = 4096
+MIN_HOT_SHARE = 1 / 4096
 
 # A hot key is cut finer than one task's fair share, because several pieces may hash to the same task.
 PIECES_PER_TASK = 4
@@ -25,18 +26,32 @@ PIECES_PER_TASK = 4
 _EXACT_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each key that exceeds one task's fair share to the pieces it should be cut into.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of a table's hot keys, each with the number of ``pieces`` of ``piece_rows`` rows it makes."""
 
-    The result is bounded by ``MAX_HOT_KEYS`` and the shuffle partitions, not by the data. Estimates and
-    hash collisions only affect balance, never results.
+    pieces: Mapping[int, int]
+    piece_rows: int = 1
+
+    def __bool__(self) -> bool:
+        return bool(self.pieces)
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Find the keys that exceed one task's fair share of a table; a small table has none.
+
+    Their number is bounded by ``MIN_HOT_SHARE``, not by the data. Estimates and hash collisions only
+    affect balance, never results.
     """
     if is_small(rows):
-        return {}
+        return HotKeys({})
     partitions = shuffle_partitions(rows.sparkSession)
-    share = 1 / min(partitions, MAX_HOT_KEYS)
+    share = max(1 / partitions, MIN_HOT_SHARE)
     found = frequent_values(rows, F.xxhash64(*keys), share, error=share / 4).collect()
-    return {key: math.ceil(PIECES_PER_TASK * partitions * count / total) for key, count, total in found}
+    if not found:
+        return HotKeys({})
+    piece_rows = math.ceil(found[0].total_rows / (PIECES_PER_TASK * partitions))
+    return HotKeys({key.value: math.ceil(key.approx_count / piece_rows) for key in found}, piece_rows)
 
 
 def salt(rows: DataFrame, pieces: Column) -> Column:
@@ -77,7 +92,7 @@ def balanced_join(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
-    hot = {} if is_small(lookup) else find_hot_keys(rows if keys_like is None else keys_like, keys)
+    hot = HotKeys({}) if is_small(lookup) else find_hot_keys(rows if keys_like is None else keys_like, keys)
     dealt, join_keys = _deal_out(rows, keys, hot)
     return join_on(dealt, _copy_out(lookup, rows, keys, hot), join_keys, how, match_null=match_null).drop("_salt")
 
@@ -99,14 +114,14 @@ def repeated_join(rows: DataFrame, keys: Sequence[str]) -> Iterator[Callable[[Da
         yield lambda lookup: dealt.join(_copy_out(lookup, rows, keys, hot), join_keys).drop("_salt")
 
 
-def _deal_out(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> tuple[DataFrame, list[str]]:
+def _deal_out(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> tuple[DataFrame, list[str]]:
     """The rows, salted if any key is hot, and the columns to join them on."""
     if not hot:
         return rows, list(keys)
     return _salted(rows, F.xxhash64(*keys), hot, lambda pieces: salt(rows, pieces)), [*keys, "_salt"]
 
 
-def _copy_out(lookup: DataFrame, rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int]) -> DataFrame:
+def _copy_out(lookup: DataFrame, rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """The lookup with a copy of each hot key's rows for every salt that ``rows`` may have."""
     if not hot:
         return lookup
@@ -115,9 +130,8 @@ def _copy_out(lookup: DataFrame, rows: DataFrame, keys: Sequence[str], hot: Mapp
     return _salted(lookup, key_hash, hot, lambda pieces: F.explode(F.sequence(F.lit(0), pieces - 1)))
 
 
-def _salted(
-    side: DataFrame, key_hash: Column, hot: Mapping[int, int], salt_for: Callable[[Column], Column]
-) -> DataFrame:
-    hot_keys = side.sparkSession.createDataFrame(pa.table({"_hot_key": list(hot), "_pieces": list(hot.values())}))
+def _salted(side: DataFrame, key_hash: Column, hot: HotKeys, salt_for: Callable[[Column], Column]) -> DataFrame:
+    listed = pa.table({"_hot_key": list(hot.pieces), "_pieces": list(hot.pieces.values())})
+    hot_keys = side.sparkSession.createDataFrame(listed)
     marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
     return marked.withColumn("_salt", salt_for(F.coalesce("_pieces", F.lit(1)))).drop("_hot_key", "_pieces")

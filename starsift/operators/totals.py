@@ -19,16 +19,17 @@ TOTALS = (
 EXACT_RATIO = "decimal(36,18)"
 
 
-def review_totals(valid: DataFrame, *keys: str, ratio_type: str = "double") -> DataFrame:
-    """Reduce valid reviews to their ``TOTALS`` per key."""
-    return valid.groupBy(*keys).agg(
-        F.count("*").alias("review_count"),
-        F.sum("star_rating").alias("rating_sum"),
-        F.sum("total_votes").alias("total_votes_sum"),
-        F.sum(or_zero("helpful_votes")).alias("helpful_votes_sum"),
-        F.count("helpfulness").alias("helpfulness_count"),
-        F.sum(or_zero("helpfulness").cast(ratio_type)).cast(ratio_type).alias("helpfulness_sum"),
-    )
+def review_totals(valid: DataFrame, *keys: str, sign: Column | int = 1, ratio_type: str = "double") -> DataFrame:
+    """Reduce valid reviews to their ``TOTALS`` per key. A review whose ``sign`` is -1 is taken back."""
+    amounts = {
+        "review_count": F.lit(sign),
+        "rating_sum": F.col("star_rating") * sign,
+        "total_votes_sum": F.col("total_votes") * sign,
+        "helpful_votes_sum": or_zero("helpful_votes").cast("long") * sign,
+        "helpfulness_count": F.isnotnull("helpfulness").cast("int") * sign,
+        "helpfulness_sum": (or_zero("helpfulness") * sign).cast(ratio_type),
+    }
+    return valid.groupBy(*keys).agg(*(F.sum(amounts[name]).alias(name) for name in TOTALS))
 
 
 def added_totals() -> list[Column]:
@@ -36,11 +37,6 @@ def added_totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in TOTALS]
 
 
-def withdrawn(totals: DataFrame) -> DataFrame:
-    """The totals that cancel the given ones."""
-    return totals.withColumns({name: F.negative(name) for name in TOTALS})
-
-
 def measures_from_totals() -> list[Column]:
     """The four summary measures of a row of totals; all are null for totals of no reviews."""
     return [

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsift.functions.times import day_of, month_of
+from starsift.functions.times import month_of, start_of
 from starsift.operators.reviews import having, summary_aggregates, valid_reviews
 from starsift.sources.parquet import read_folders, write_parquet
 from starsift.sources.tables import read_table
@@ -49,7 +49,7 @@ def monthly_summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary, written without the latest arrivals and then backfilled with them."""
     reviews = read_table(spark, data_dir, "reviews")
     folder = new_folder(spark, "monthly-summary")
-    is_new = F.isnotnull("received_at") & (day_of("received_at") >= FIRST_RUN_ON)
+    is_new = F.isnotnull("received_at") & (F.col("received_at") >= start_of(FIRST_RUN_ON))
     write_monthly_summary(reviews.where(~is_new), folder)
     return backfill_months(reviews, reviews.where(is_new), folder)
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.scalars import or_zero
 from starsift.functions.times import month_of
+from starsift.operators.sizing import spread_by
 from starsift.operators.skew import balanced_join
 from starsift.plans.scans import EXPORT_PATTERN
-from starsift.session import shuffle_partitions
 from starsift.sources.archive import unpack_files
 from starsift.sources.filesystem import literal_pattern
 from starsift.sources.parquet import matched_files, read_parquet, source_path, write_parquet
@@ -46,7 +46,7 @@ def compact_files(
     slot = F.pmod(F.xxhash64("_path", "_block"), F.col("_slots"))
     gathered = (
         balanced_join(located, targets, ["_path"], "left")
-        .repartition(shuffle_partitions(spark), "landing_month", slot)
+        .transform(spread_by, "landing_month", slot)
         .drop("_path", "_block", "_slots")
     )
     return _account(months, write_parquet(gathered, output_dir, partition_by=["landing_month"]))

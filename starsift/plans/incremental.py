@@ -1,11 +1,12 @@
 """A stored product summary that is kept current without reading old reviews again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.reviews import REVIEW_FIELDS
 from starsift.operators.reviews import valid_reviews
 from starsift.operators.skew import join_on
-from starsift.operators.totals import EXACT_RATIO, added_totals, measures_from_totals, review_totals, withdrawn
+from starsift.operators.totals import EXACT_RATIO, measures_from_totals, review_totals
 from starsift.sources.keyed_table import KeyedTable
 from starsift.sources.tables import read_table
 from starsift.sources.workspace import new_folder
@@ -36,8 +37,9 @@ class StoredSummary:
 
     def exchange(self, old_reviews: DataFrame, new_reviews: DataFrame, label: str) -> None:
         """Withdraw reviews that were merged and add others. A product left with none is deleted."""
-        both = _product_totals(new_reviews).union(withdrawn(_product_totals(old_reviews)))
-        net = both.groupBy("product_id").agg(*added_totals())
+        taken = old_reviews.selectExpr(*REVIEW_FIELDS, "-1 AS sign")
+        added = new_reviews.selectExpr(*REVIEW_FIELDS, "1 AS sign")
+        net = _product_totals(taken.union(added), F.col("sign"))
         self.table.accumulate(net, label, delete_where=F.col("review_count") == 0)
 
     def affected_products(self, label: str) -> DataFrame:
@@ -49,15 +51,15 @@ class StoredSummary:
         return compared.select("product_id", action.alias("action"), *measures_from_totals())
 
 
-def _product_totals(reviews: DataFrame) -> DataFrame:
-    return review_totals(valid_reviews(reviews), "product_id", ratio_type=EXACT_RATIO)
+def _product_totals(reviews: DataFrame, sign: Column | int = 1) -> DataFrame:
+    return review_totals(valid_reviews(reviews), "product_id", sign=sign, ratio_type=EXACT_RATIO)
 
 
 def product_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary after merging the export as one delivery per year of receipt."""
     reviews = read_table(spark, data_dir, "reviews")
     summary = StoredSummary(spark, new_folder(spark, "summary"))
-    year = F.year("received_at")
-    for (delivery,) in reviews.select(year.alias("year")).distinct().orderBy("year").collect():
-        summary.merge(reviews.where(year.eqNullSafe(delivery)), label=f"received-{delivery or 'undated'}")
+    received_in = F.year("received_at")
+    for (year,) in reviews.select(received_in).distinct().collect():
+        summary.merge(reviews.where(received_in.eqNullSafe(year)), label=f"received-{year}")
     return summary.read()

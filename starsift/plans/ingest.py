@@ -11,12 +11,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starsift.functions.reviews import COMMON_SCHEMA, REVIEW_FIELDS
+from starsift.operators.sizing import spread_by
 from starsift.plans.scans import INBOX_PATTERN
 from starsift.sources.archive import unpack_review_files
 from starsift.sources.commits import CommitLog
 from starsift.sources.filesystem import open_filesystem, qualified
 from starsift.sources.footers import READABLE, inspect_footers, stored_type
-from starsift.sources.listing import list_files, spread_by_path
+from starsift.sources.listing import list_files
 from starsift.sources.parquet import read_folders
 from starsift.sources.workspace import new_folder
 
@@ -67,14 +68,13 @@ class ReviewIngest:
         files = list_files(self._spark, self._root, self._pattern)
         if self._decisions.commits:
             decided = read_folders(self._spark, _DECISION_SCHEMA, *self._decisions.folders())
-            files = spread_by_path(files.join(decided.where("reason IS NULL"), "path", "anti"))
+            files = spread_by(files.join(decided.where("reason IS NULL"), "path", "anti"), "path")
         return inspect_footers(files, self._root).select("path", "row_groups", _refusal().alias("reason"))
 
     def _load(self, files: DataFrame) -> DataFrame:
         """Read row group by row group with Arrow; a Spark scan needs all files to agree on their types."""
         groups = files.where("row_groups > 0").selectExpr("path", "explode(sequence(0, row_groups - 1)) AS group")
-        spread = groups.repartition(self._spark.sparkContext.defaultParallelism, "path", "group")
-        return spread.mapInArrow(partial(_read_row_groups, self._root), LOADED_SCHEMA)
+        return spread_by(groups, "path", "group").mapInArrow(partial(_read_row_groups, self._root), LOADED_SCHEMA)
 
 
 def _refusal() -> Column:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from starsift.functions.scalars import clamp, ratio
 from starsift.operators.reviews import having, usable_reviews
+from starsift.operators.sizing import spread_by
 from starsift.operators.skew import balanced_join
-from starsift.session import shuffle_partitions
 from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize
 
@@ -39,7 +39,7 @@ def bootstrap_helpfulness(reviews: DataFrame, min_reviews: int = 30, seed: int =
     bounds = (
         balanced_join(histogram, eligible.select("product_id", "blocks"), ["product_id"])
         .select("product_id", block.alias("block"), "helpfulness", "reviews")
-        .repartition(shuffle_partitions(reviews.sparkSession), "product_id", "block")
+        .transform(spread_by, "product_id", "block")
         .groupBy("product_id", "block")
         .applyInArrow(_resample_block, "product_id string, resample long, drawn long, total double")
         .groupBy("product_id", "resample")

@@ -5,17 +5,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Two features for shared, interactive sessions that slow down the planning and compiling of every query:
-# recording the Python line of each expression, and giving each session a class loader of its own.
-_JOB_SETTINGS = {
+# Jobs run unattended, so the features for interactive sessions are off. The last two slow down the planning
+# and compiling of every query: recording each expression's Python line, and a class loader per session.
+JOB_SETTINGS = {
+    "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the application's session; whatever is not given here comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName("starsift").config(map={**_JOB_SETTINGS, **(settings or {})})
+    """Return the session. ``settings`` override ``JOB_SETTINGS``, and those override ``spark-submit``."""
+    builder = SparkSession.builder.appName("starsift").config(map={**JOB_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -29,6 +30,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parallel_tasks(spark: SparkSession) -> int:
+    """Return a number of tasks that keeps every core busy, also on a cluster that has yet to grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, shuffle_partitions(spark))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the user has not chosen."""

@@ -8,6 +8,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from starsift.operators.sizing import use_all_cores
 from starsift.sources.filesystem import open_filesystem, qualified
 from starsift.sources.tables import read_table
 from starsift.sources.workspace import new_folder
@@ -16,7 +17,7 @@ from starsift.sources.workspace import new_folder
 def unpack_files(archive: DataFrame) -> str:
     """Write each row's ``content`` under its relative ``path`` in a new shared folder, and return that.
 
-    Executors write the files they scan. Each file is put in place only when whole, so a task that is
+    The executors write the files. Each file is put in place only when whole, so a task that is
     lost or run twice leaves no half-written file behind.
     """
     spark = archive.sparkSession
@@ -24,8 +25,8 @@ def unpack_files(archive: DataFrame) -> str:
     filesystem, top = open_filesystem(workspace)
     filesystem.create_dir(f"{top}/files")
     filesystem.create_dir(f"{top}/pending")
-    written = archive.select("path", "content").mapInArrow(partial(_write_files, workspace), "path string")
-    written.write.format("noop").mode("append").save()
+    files = use_all_cores(archive.select("path", "content"))
+    files.mapInArrow(partial(_write_files, workspace), "path string").write.format("noop").mode("append").save()
     return f"{workspace}/files"
 
 

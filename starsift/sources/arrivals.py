@@ -11,8 +11,7 @@ BATCHES = 3
 def arrival_spans(*tables: DataFrame, by: str = "received_at", batches: int = BATCHES) -> list[Column]:
     """Cut time into spans with about equally many of the tables' rows, and return a condition for each.
 
-    Rows without a time belong to the first span. The conditions are plain comparisons, so a table that
-    is stored in order of arrival is not read outside the span.
+    Rows without a time belong to the first span.
     """
     time = F.col(by)
     times = reduce(DataFrame.union, (table.select(by) for table in tables))

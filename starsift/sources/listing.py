@@ -13,6 +13,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.operators.sizing import spread_by
 from starsift.sources.filesystem import open_filesystem, qualified
 
 _ENTRY = pa.schema([("path", pa.string()), ("is_file", pa.bool_())])
@@ -35,15 +36,10 @@ def list_files(spark: SparkSession, root: str, pattern: str | None = None) -> Da
         levels = [partial(_descend, root, segment) for segment in pattern.split("/")]
     entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(False).alias("is_file"))
     for level in levels:
-        entries = spread_by_path(entries.mapInArrow(level, entries.schema))
+        entries = spread_by(entries.mapInArrow(level, entries.schema), "path")
     return entries.where("is_file").select("path")
 
 
-def spread_by_path(files: DataFrame) -> DataFrame:
-    """Give every core its share of files. Their rows are so short that Spark would use a single task."""
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
-
-
 def _descend(
     root: str,
     name_pattern: str,

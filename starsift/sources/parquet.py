@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsift.functions.times import to_utc_clock
 from starsift.operators.sizing import estimated_bytes
-from starsift.session import default_settings
+from starsift.session import default_settings, parallel_tasks
 from starsift.sources.filesystem import literal_pattern, qualified
 
 # Matches the file system and host of a path, which Spark and Hadoop spell differently.
@@ -17,7 +18,7 @@ _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
 
 class DamagedFileError(OSError):
-    """A file that should hold Parquet data cannot."""
+    """A matched file cannot be Parquet."""
 
 
 def read_parquet(
@@ -41,11 +42,10 @@ def matched_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """``path``, ``size_bytes`` and ``modified_at`` (UTC) of the files that a read under ``root`` scans."""
     with _listing_in_few_tasks(spark):
         files = spark.read.format("binaryFile").load(f"{literal_pattern(root)}/{pattern}")
-    since_1970 = F.make_dt_interval(secs=F.unix_millis("modificationTime").cast("decimal(18,0)") / 1000)
     return files.select(
         source_path(spark, root).alias("path"),
         F.col("length").alias("size_bytes"),
-        (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_1970).alias("modified_at"),
+        to_utc_clock("modificationTime").alias("modified_at"),
     )
 
 
@@ -57,9 +57,7 @@ def source_path(spark: SparkSession, root: str) -> Column:
     return F.substr(F.regexp_replace(decoded, _SCHEME_AND_HOST, ""), F.length(root_path) + 2)
 
 
-def write_parquet(
-    rows: DataFrame, folder: str, mode: str = "error", partition_by: Sequence[str] = ()
-) -> DataFrame:
+def write_parquet(rows: DataFrame, folder: str, mode: str = "error", partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the table as a folder of Parquet shards; once that has finished, return the folder's rows.
 
     An existing folder is refused unless ``mode`` is ``overwrite`` or ``append``. An empty table
@@ -91,14 +89,13 @@ def _first_file(spark: SparkSession, pattern: str) -> str:
         raise FileNotFoundError(f"no file matches {pattern}")
     if listed == 1 and estimated_bytes(scanned) > 0:
         return unquote(scanned.inputFiles()[0])
-    cores = spark.sparkContext.defaultParallelism
-    filled, first = scanned.select("path").coalesce(cores).selectExpr("count(*)", "min(path)").first()
+    filled, first = scanned.select("path").coalesce(parallel_tasks(spark)).selectExpr("count(*)", "min(path)").first()
     if filled < listed:
         raise DamagedFileError(f"{listed - filled} of the {listed} files that match {pattern} are empty")
     return first
 
 
 def _listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark look matched paths up in one task per core rather than in one task per path."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+    """Have each task look up many matched paths; by default Spark starts a task for every one."""
+    tasks = str(parallel_tasks(spark))
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})

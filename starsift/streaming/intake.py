@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.scalars import or_zero
+from starsift.operators.sizing import spread_by
 from starsift.sources.archive import unpack_files
 from starsift.sources.footers import READABLE, inspect_footers
 from starsift.sources.keyed_table import KeyedTable
-from starsift.sources.listing import spread_by_path
 from starsift.sources.tables import read_table
 from starsift.streaming.replay import replay
 from starsift.streaming.runtime import start_upserting
@@ -27,7 +27,7 @@ def start_intake(
     shards = landings.where(F.col("path").endswith(".parquet")).select("path", "modified_at")
     delivery = F.regexp_replace("path", r"/?[^/]*\z", "").alias("delivery")
     account = (
-        inspect_footers(spread_by_path(shards), root)
+        inspect_footers(spread_by(shards, "path"), root)
         .groupBy(delivery)
         .agg(
             F.count("*").alias("file_count"),

@@ -70,6 +70,7 @@ def test_times_ignore_the_hour_that_the_session_zone_skips(spark):
     micros = evaluate(spark, times.epoch_micros("reviewed_at"), reviewed_at=moments)
     assert micros == [1_710_037_800_000_007, (1_710_028_800 - 30_000 * 86_400) * 10**6]
     assert evaluate(spark, F.unix_micros(times.to_instant("reviewed_at")), reviewed_at=moments) == micros
+    assert evaluate(spark, times.to_utc_clock(times.to_instant("reviewed_at")), reviewed_at=moments) == moments
     assert evaluate(spark, times.month_of("reviewed_at"), reviewed_at=[at(days=-9)]) == [date(2024, 3, 1)]
 
 

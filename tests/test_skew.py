@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsift.operators.quantiles import exact_quantiles
 from starsift.operators.ranking import greatest_per_group, top_per_group
 from starsift.operators.running import running_min, running_sum, with_preceding
-from starsift.operators.skew import balanced_join, find_hot_keys, join_on
+from starsift.operators.skew import balanced_join, find_hot_keys, join_on, salt
 from tests.compare import assert_same_rows
 from tests.plans import largest_task_share, physical_plan
 
@@ -22,8 +22,15 @@ def skewed(spark, hot_key="0", position="id"):
 
 
 def test_only_keys_beyond_a_fair_share_are_hot(spark):
-    assert list(find_hot_keys(skewed(spark), ["key"]).values()) == [17]
-    assert find_hot_keys(skewed(spark), ["position"]) == {}
+    assert list(find_hot_keys(skewed(spark), ["key"]).pieces.values()) == [17]
+    assert not find_hot_keys(skewed(spark), ["position"])
+
+
+def test_a_repeated_task_salts_alike_despite_row_order_and_float_noise(spark):
+    first = skewed(spark).withColumn("mean", F.lit(0.3))
+    again = skewed(spark).sortWithinPartitions(F.desc("position")).withColumn("mean", F.lit(0.1 + 0.2))
+    salts = [rows.select("position", salt(rows, F.lit(17))).collect() for rows in (first, again)]
+    assert_same_rows(*salts)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
