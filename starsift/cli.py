@@ -1,4 +1,7 @@
-"""Run a review job from the command line."""
+"""Run a review job from the command line.
+
+A stream command works off what has landed and ends, or keeps running if given an interval such as '1 minute'.
+"""
 
 import argparse
 import inspect
@@ -11,40 +14,64 @@ from starsift.plans import audit, backfill, changes, cleaning, compaction, incre
 from starsift.plans.scans import EXPORT_PATTERN, INBOX_PATTERN
 from starsift.session import build_session
 from starsift.sources.parquet import read_parquet, write_parquet
+from starsift.streaming.changes import start_applying_changes
+from starsift.streaming.cleaning import start_cleaning
+from starsift.streaming.daily import start_daily_summary
+from starsift.streaming.early_votes import start_early_votes
+from starsift.streaming.intake import start_intake
 from starsift.streaming.runtime import await_all, read_parquet_stream
+from starsift.streaming.sessions import start_sessions
 from starsift.streaming.summary import start_summary
+from starsift.streaming.tally import start_tally
+
+Job = Callable[..., None]
+
+COMMANDS: dict[str, Job] = {}
 
 
+def command(job: Job) -> Job:
+    """Offer a function as the subcommand of the same name, with its docstring as the help text."""
+    COMMANDS[job.__name__.strip("_").replace("_", "-")] = job
+    return job
+
+
+@command
 def _summary(spark: SparkSession, input_pattern: str, output_dir: str, mode: str = "error") -> None:
     """Write the product summary of the reviews in a file pattern."""
     summary.run_summary(spark, input_pattern, output_dir, mode)
 
 
+@command
 def _clean(spark: SparkSession, input_pattern: str, output_dir: str) -> None:
     """Write the valid reviews, typed and with their helpfulness."""
     cleaning.export_clean_reviews(read_parquet(spark, input_pattern), output_dir)
 
 
+@command
 def _quarantine(spark: SparkSession, input_pattern: str, output_dir: str) -> None:
     """Split reviews into accepted ones and a quarantine with reasons."""
     cleaning.quarantine_reviews(read_parquet(spark, input_pattern), output_dir)
 
 
+@command
 def _deduplicate(spark: SparkSession, input_pattern: str, output_dir: str) -> None:
     """Write the latest version of each review."""
     cleaning.deduplicate_reviews(read_parquet(spark, input_pattern), output_dir)
 
 
+@command
 def _merge_delivery(spark: SparkSession, input_pattern: str, summary_dir: str, label: str) -> None:
     """Add a delivery of reviews to a stored summary, unless its label was merged before."""
     incremental.StoredSummary(spark, summary_dir).merge(read_parquet(spark, input_pattern), label)
 
 
+@command
 def _publish_summary(spark: SparkSession, summary_dir: str, output_dir: str, mode: str = "error") -> None:
     """Write a stored summary as a plain Parquet folder."""
     write_parquet(incremental.StoredSummary(spark, summary_dir).read(), output_dir, mode)
 
 
+@command
 def _monthly(spark: SparkSession, input_pattern: str, output_dir: str, arrivals: str | None = None) -> None:
     """Write the summary by month or, given a pattern of arrivals, rewrite the months that they touch."""
     reviews = read_parquet(spark, input_pattern)
@@ -54,16 +81,19 @@ def _monthly(spark: SparkSession, input_pattern: str, output_dir: str, arrivals:
         backfill.backfill_months(reviews, read_parquet(spark, arrivals), output_dir)
 
 
+@command
 def _load_reviews(spark: SparkSession, input_pattern: str, table_dir: str) -> None:
     """Start a stored reviews table from an export."""
     changes.StoredReviews(spark, table_dir).load(read_parquet(spark, input_pattern))
 
 
+@command
 def _merge_changes(spark: SparkSession, input_pattern: str, table_dir: str, label: str) -> None:
     """Apply a batch of inserts, updates and deletes to a stored reviews table."""
     changes.StoredReviews(spark, table_dir).merge(read_parquet(spark, input_pattern), label)
 
 
+@command
 def _audit(spark: SparkSession, root: str, output_dir: str) -> None:
     """Write the state, the columns and the schema drift of all files in a landing folder."""
     write_parquet(audit.audit_files(spark, root), f"{output_dir}/files")
@@ -71,45 +101,84 @@ def _audit(spark: SparkSession, root: str, output_dir: str) -> None:
     write_parquet(audit.find_schema_drift(spark, root), f"{output_dir}/drift")
 
 
+@command
 def _ingest(spark: SparkSession, root: str, output_dir: str, pattern: str = INBOX_PATTERN) -> None:
     """Load the new shards of a landing folder under one schema, and quarantine those that do not fit."""
     ingest.ReviewIngest(spark, root, pattern, output_dir).run()
 
 
+@command
 def _compact(spark: SparkSession, root: str, output_dir: str, pattern: str = EXPORT_PATTERN) -> None:
     """Rewrite the shards of a landing folder as few large files per month."""
     account = compaction.compact_files(spark, root, pattern, f"{output_dir}/reviews")
     write_parquet(account, f"{output_dir}/account")
 
 
+@command
 def _stream_summary(spark: SparkSession, input_dir: str, output_dir: str, interval: str | None = None) -> None:
-    """Keep the summary current as files land: once, or for ever at an interval such as '1 minute'."""
+    """Keep the product summary current as review files land."""
     await_all(start_summary(read_parquet_stream(spark, input_dir), output_dir, interval))
 
 
+@command
+def _stream_daily(spark: SparkSession, input_dir: str, output_dir: str, interval: str | None = None) -> None:
+    """Keep the summary per day of writing current as review files land."""
+    await_all(start_daily_summary(read_parquet_stream(spark, input_dir), output_dir, interval))
+
+
+@command
+def _stream_sessions(spark: SparkSession, input_dir: str, output_dir: str, interval: str | None = None) -> None:
+    """Group each customer's reviews into sittings as review files land."""
+    await_all(start_sessions(read_parquet_stream(spark, input_dir), output_dir, interval))
+
+
+@command
+def _stream_tally(spark: SparkSession, votes_dir: str, output_dir: str, interval: str | None = None) -> None:
+    """Keep each review's vote counters current as vote files land."""
+    await_all(start_tally(read_parquet_stream(spark, votes_dir), output_dir, interval))
+
+
+@command
+def _stream_clean(
+    spark: SparkSession, input_dir: str, catalog: str, output_dir: str, interval: str | None = None
+) -> None:
+    """Append each distinct valid review, with its category in the catalog, to a clean dataset."""
+    reviews = read_parquet_stream(spark, input_dir)
+    await_all(start_cleaning(reviews, read_parquet(spark, catalog), output_dir, interval))
+
+
+@command
+def _stream_changes(
+    spark: SparkSession, changes_dir: str, export: str, output_dir: str, interval: str | None = None
+) -> None:
+    """Keep an export's reviews and their summary correct as change files land."""
+    feed = read_parquet_stream(spark, changes_dir)
+    await_all(start_applying_changes(feed, read_parquet(spark, export), output_dir, interval))
+
+
+@command
+def _stream_early_votes(
+    spark: SparkSession, input_dir: str, votes_dir: str, output_dir: str, interval: str | None = None
+) -> None:
+    """Count each review's first-week votes as review and vote files land."""
+    reviews, votes = read_parquet_stream(spark, input_dir), read_parquet_stream(spark, votes_dir)
+    await_all(start_early_votes(reviews, votes, output_dir, interval))
+
+
+@command
+def _stream_intake(
+    spark: SparkSession, notices_dir: str, root: str, output_dir: str, interval: str | None = None
+) -> None:
+    """Check the shards of a landing folder as they are announced, and keep an account per delivery."""
+    await_all(start_intake(read_parquet_stream(spark, notices_dir), root, output_dir, interval))
+
+
+@command
 def _query(spark: SparkSession, name: str, data_dir: str, output_dir: str, mode: str = "error") -> None:
     """Write the result of a query on the standard tables, named like reports.trends.review_bursts."""
     write_parquet(pkgutil.resolve_name(f"starsift.{name}")(spark, data_dir), output_dir, mode)
 
 
-COMMANDS: dict[str, Callable[..., None]] = {
-    "summary": _summary,
-    "clean": _clean,
-    "quarantine": _quarantine,
-    "deduplicate": _deduplicate,
-    "merge-delivery": _merge_delivery,
-    "publish-summary": _publish_summary,
-    "monthly": _monthly,
-    "load-reviews": _load_reviews,
-    "merge-changes": _merge_changes,
-    "audit": _audit,
-    "ingest": _ingest,
-    "compact": _compact,
-    "stream-summary": _stream_summary,
-    "query": _query,
-}
-
-
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job: its required parameters are positional, and the others are options."""
     parser = argparse.ArgumentParser(prog="starsift", description=__doc__)

@@ -58,7 +58,7 @@ def fit_offsets(ratings: DataFrame, penalty: float = PENALTY, tolerance: float =
             return with_customers.groupBy(F.col("product_id").alias("id")).agg(best_offset)
 
         products = solve_fixed_point(
-            fit_products(stored.withColumn("value", F.lit(0.0))),
+            materialize(fit_products(stored.withColumn("value", F.lit(0.0)))),
             lambda offsets: fit_products(by_customer(fit_customers(offsets))),
             tolerance,
         )

@@ -20,6 +20,10 @@ from starsift.sources.workspace import materialize, materialize_measured
 
 MAX_VOCABULARY = 20_000
 
+# Words in more than this share of all reviews mark no topic.
+MAX_WORD_SHARE = 0.2
+MAX_COMMON_WORDS = 1000
+
 # A word is topical if, given that one review of a product has it, the others are this many times likelier
 # to have it too than reviews at large, and if it recurs within at least this many products.
 MIN_LIFT = 2.0
@@ -60,17 +64,25 @@ def summarise_topics(reviews: DataFrame, topics: int = 12, seed: int = 1) -> Dat
 
 def _pool_topical_words(worded: DataFrame) -> DataFrame:
     """One bag of ``words`` per product. Counts enter by their logarithm, so the vocabulary bounds a bag."""
-    uses = worded.select("product_id", F.explode("words").alias("word")).groupBy("product_id", "word").count()
+    review_count = worded.count()
+    mentions = worded.select("product_id", F.explode("words").alias("word"))
+    telling = mentions.where(~F.col("word").isin(_commonest_words(mentions, review_count)))
+    uses = materialize(telling.groupBy("product_id", "word").agg(F.count("*").alias("uses")))
     sizes = worded.groupBy("product_id").agg(F.count("*").alias("reviews"))
-    uses = materialize(uses.withColumnRenamed("count", "uses"))
-    vocabulary = _topical_words(balanced_join(uses, sizes, ["product_id"]), worded.count())
+    vocabulary = _topical_words(balanced_join(uses, sizes, ["product_id"]), review_count)
     repeated = F.array_repeat("word", F.log2(2 * F.col("uses")).cast("int"))
     topical = uses.join(F.broadcast(vocabulary), "word")
     return topical.groupBy("product_id").agg(F.flatten(F.collect_list(repeated)).alias("words"))
 
 
+def _commonest_words(mentions: DataFrame, review_count: int) -> list[str]:
+    """The few words too common to mark a topic. They fill most of the text, so it pays to drop them early."""
+    common = mentions.groupBy("word").count().where(F.col("count") > MAX_WORD_SHARE * review_count)
+    return [row.word for row in common.orderBy(F.desc("count")).take(MAX_COMMON_WORDS)]
+
+
 def _topical_words(uses: DataFrame, review_count: int) -> DataFrame:
-    """The commonest words that cling to products. This weeds out filler in any language, without a list."""
+    """The most used words that cling to products. This weeds out filler in any language, without a list."""
     other_uses = F.col("uses") * ratio(F.col("uses") - 1, F.col("reviews") - 1)
     per_word = uses.groupBy("word").agg(
         F.sum("uses").alias("uses"),

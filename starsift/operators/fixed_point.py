@@ -23,9 +23,10 @@ def solve_fixed_point(
 ) -> DataFrame:
     """Return the table of ``id`` and ``value`` that ``update``, which keeps the ids, leaves unchanged.
 
-    Stops once a job's changes, relative for values above 1, have a Euclidean length within ``tolerance``.
+    It sets out from the stored table ``start``, and stops once a job's changes, relative for values above
+    1, have a Euclidean length within ``tolerance``.
     """
-    values = materialize(start)
+    values = start
     for _ in range(MAX_JUMPS):
         results = [values]
         for _ in range(JOBS_PER_JUMP):

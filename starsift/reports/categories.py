@@ -13,6 +13,7 @@ from starsift.operators.ranking import top_per_group
 from starsift.operators.reviews import rated_reviews, valid_reviews
 from starsift.operators.totals import added_totals, measures_from_totals, review_totals
 from starsift.sources.tables import read_table
+from starsift.sources.workspace import materialize_if_large
 from starsift.sql_terms import MEASURES, RATED, RATING, VALID
 
 # A product is ranked as if it had this many more reviews, all of the overall mean rating.
@@ -41,7 +42,8 @@ def summary_cube(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 def best_products(reviews: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
     """Each category's best products, by a mean rating that is damped for those with few reviews."""
-    totals = review_totals(valid_reviews(reviews), "product_id").select("product_id", "review_count", "rating_sum")
+    per_product = review_totals(valid_reviews(reviews), "product_id")
+    totals = materialize_if_large(per_product.select("product_id", "review_count", "rating_sum"))
     overall = totals.agg(ratio(F.sum("rating_sum"), F.sum("review_count"))).scalar()
     score = damped_mean(F.col("rating_sum"), F.col("review_count"), overall, PRIOR_REVIEWS)
     scored = totals.join(categories(products), "product_id").withColumn("score", score)

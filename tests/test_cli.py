@@ -4,9 +4,8 @@ import pytest
 
 from starsift.cli import main
 from starsift.plans.changes import StoredReviews
-from starsift.streaming.summary import read_summary
 from tests.compare import assert_same_rows
-from tests.tables import change, review, shard, write_files, write_tables
+from tests.tables import at, change, review, shard, vote, write_files, write_tables
 
 SUMMARY = [("A", 4, 2, 5.0, 0.5)]
 
@@ -15,7 +14,13 @@ SUMMARY = [("A", 4, 2, 5.0, 0.5)]
 def data_dir(tmp_path):
     reviews = [review(), review(), review(review_id="unvoted", total_votes=0)]
     write_files(tmp_path / "landing", {f"{top}/d1/1.parquet": shard(reviews) for top in ("export", "inbox")})
-    return write_tables(tmp_path, {"reviews": reviews, "review_changes": [change(1, "delete", "r")]})
+    tables = {
+        "reviews": reviews,
+        "review_changes": [change(1, "delete", "r"), change(2, "insert", "new")],
+        "review_votes": [vote(1, "r", 2)],
+        "review_files": [{"path": "export/d1/1.parquet", "modified_at": at()}],
+    }
+    return write_tables(tmp_path, tables)
 
 
 def run(command_line, data_dir):
@@ -52,12 +57,26 @@ def test_a_delivery_is_merged_once_and_published(spark, data_dir):
 def test_changes_are_merged_into_a_loaded_table(spark, data_dir):
     run("load-reviews ~/reviews.parquet ~/stored", data_dir)
     run("merge-changes ~/review_changes.parquet ~/stored monday", data_dir)
-    assert_same_rows(StoredReviews(spark, f"{data_dir}/stored").read().select("review_id"), [("unvoted",)])
+    assert_same_rows(StoredReviews(spark, f"{data_dir}/stored").read().select("review_id"), [("unvoted",), ("new",)])
 
 
-def test_a_folder_is_streamed_into_the_summary(spark, data_dir):
-    run("stream-summary ~/landing/export/d1 ~/out", data_dir)
-    assert_same_rows(read_summary(spark, f"{data_dir}/out"), SUMMARY)
+@pytest.mark.parametrize(
+    ("command_line", "reader"),
+    [
+        ("stream-summary ~/reviews.*", "summary.read_summary"),
+        ("stream-daily ~/reviews.*", "daily.read_daily_summary"),
+        ("stream-sessions ~/reviews.*", "sessions.read_sessions"),
+        ("stream-tally ~/review_votes.*", "tally.read_tally"),
+        ("stream-clean ~/landing/export/d1 ~/products.parquet", "cleaning.read_clean_reviews"),
+        ("stream-changes ~/review_changes.* ~/reviews.parquet", "changes.read_changed_summary"),
+        ("stream-early-votes ~/reviews.* ~/review_votes.*", "early_votes.read_early_votes"),
+        ("stream-intake ~/review_files.* ~/landing", "intake.read_intake_account"),
+    ],
+)
+def test_stream_commands_store_a_result_that_can_be_published(spark, data_dir, command_line, reader):
+    run(f"{command_line} ~/stored", data_dir)
+    run(f"query streaming.{reader} ~/stored ~/out", data_dir)
+    assert spark.read.parquet(f"{data_dir}/out").count() == 1
 
 
 def test_missing_arguments_are_reported(capsys):

@@ -60,6 +60,14 @@ def test_summary_counts_a_stopped_batch_once(spark, tmp_path, out, finished):
     assert_same_rows(summary.read_summary(spark, out), [("A", 4, 1, 3.5, 0.5), (None, 2, 1, 5.0, 0.5)])
 
 
+def test_a_backlog_can_be_worked_off_in_batches_of_limited_size(spark, tmp_path, out):
+    folder = write_files(tmp_path / "backlog", {f"{number}.parquet": shard([review()]) for number in range(3)})
+    queries = summary.start_summary(read_parquet_stream(spark, folder, max_files=2), out)
+    await_all(queries)
+    assert [batch.numInputRows for batch in queries[0].recentProgress] == [2, 1]
+    assert_same_rows(summary.read_summary(spark, out), [("A", 6, 3, 5.0, 0.5)])
+
+
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path, out):
     inbox = Inbox(spark, tmp_path)
     (query,) = summary.start_summary(inbox.stream, out, interval="100 milliseconds")
