@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.reviews import MIDDLE_RATING, STARS
-from starsift.functions.scalars import clamp, or_zero
+from starsift.functions.scalars import clamp, or_zero, ratio
 from starsift.models.holdout import HOLDOUT_FROM, written_before
-from starsift.operators.fixed_point import solve_fixed_point
+from starsift.operators.conjugate_gradients import conjugate_gradients
 from starsift.operators.reviews import rated_reviews
 from starsift.operators.skew import balanced_join, repeated_join
 from starsift.sources.tables import read_table
@@ -19,7 +19,7 @@ from starsift.sources.workspace import materialize, materialize_measured
 PENALTY = 5.0
 
 # Predictions err by about a star, so the offsets behind them need not be fitted to many digits.
-PREDICTION_TOLERANCE = 0.1
+PREDICTION_TOLERANCE = 0.02
 
 
 @dataclass(frozen=True)
@@ -38,34 +38,44 @@ class RatingOffsets:
         return with_both.select(*rows.columns, clamp(predicted, STARS[0], STARS[-1]).alias("predicted_rating"))
 
 
-def fit_offsets(ratings: DataFrame, penalty: float = PENALTY, tolerance: float = 5e-6) -> RatingOffsets:
+def fit_offsets(ratings: DataFrame, penalty: float = PENALTY, tolerance: float = 1e-6) -> RatingOffsets:
     """Minimise the squared error of the ratings plus ``penalty`` times the squares of all offsets.
 
-    Given the products' offsets, each customer's best is a damped mean of what remains of their ratings,
-    and the other way about. The minimum is the fixed point of taking these two means in turn.
+    Given the products' offsets, each customer's best is a damped mean of what remains of their ratings.
+    Putting that in leaves one linear equation per product, and these are solved to within ``tolerance``.
+    Fitting the two sides in turn would barely move where one customer rates one product very often.
     """
-    needed = ratings.select("customer_id", "product_id", "star_rating")
-    stored, measured = materialize_measured(needed, mean=F.avg("star_rating"))
+    counted = ratings.groupBy("customer_id", F.col("product_id").alias("id")).agg(
+        F.count("*").alias("reviews"), F.sum("star_rating").alias("rating_sum")
+    )
+    pairs, measured = materialize_measured(counted, mean=ratio(F.sum("rating_sum"), F.sum("reviews")))
     mean = measured["mean"] or float(MIDDLE_RATING)
-    best_offset = (F.sum(F.col("star_rating") - mean - F.col("value")) / (F.count("*") + penalty)).alias("value")
-
-    with repeated_join(stored, ["product_id"]) as by_product, repeated_join(stored, ["customer_id"]) as by_customer:
-
-        def fit_customers(products: DataFrame) -> DataFrame:
-            return by_product(products.toDF("product_id", "value")).groupBy("customer_id").agg(best_offset)
-
-        def fit_products(with_customers: DataFrame) -> DataFrame:
-            return with_customers.groupBy(F.col("product_id").alias("id")).agg(best_offset)
-
-        products = solve_fixed_point(
-            materialize(fit_products(stored.withColumn("value", F.lit(0.0)))),
-            lambda offsets: fit_products(by_customer(fit_customers(offsets))),
-            tolerance,
+    reviews, damped_reviews = F.col("reviews"), F.sum("reviews") + penalty
+    excess, explained = F.col("rating_sum") - mean * reviews, F.col("value") * reviews
+
+    with repeated_join(pairs, ["id"]) as by_product, repeated_join(pairs, ["customer_id"]) as by_customer:
+
+        def customer_means(rows: DataFrame, amount: Column) -> DataFrame:
+            means = (F.sum(amount) / damped_reviews).alias("value")
+            return rows.groupBy("customer_id").agg(means, damped_reviews.alias("customer_weight"))
+
+        def multiply(products: DataFrame) -> DataFrame:
+            absorbed = by_customer(customer_means(by_product(products.select("id", "value")), explained))
+            own = products.selectExpr("id", "product_weight * value AS value")
+            return own.union(absorbed.select("id", -explained)).groupBy("id").sum("value")
+
+        share = reviews / F.col("customer_weight")
+        equations = by_customer(customer_means(pairs, excess)).groupBy("id").agg(
+            F.sum(excess - explained).alias("target"),
+            (penalty + F.sum(reviews * (1 - share))).alias("diagonal"),
+            (penalty * (1 + F.sum(share))).alias("row_sum"),
+            damped_reviews.alias("product_weight"),
         )
-        customers = materialize(fit_customers(products))
-    return RatingOffsets(
-        mean, customers.toDF("customer_id", "customer_offset"), products.toDF("product_id", "product_offset")
-    )
+        products = conjugate_gradients(materialize(equations), multiply, tolerance)
+
+    customers = customer_means(balanced_join(pairs, products, ["id"]), excess - explained)
+    customers = customers.selectExpr("customer_id", "value AS customer_offset")
+    return RatingOffsets(mean, customers, products.toDF("product_id", "product_offset"))
 
 
 def adjust_ratings(reviews: DataFrame) -> DataFrame:

@@ -39,19 +39,36 @@ def test_models_of_no_reviews_return_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
-@pytest.mark.usefixtures("no_broadcast")
-def test_adjusted_ratings_equal_the_ridge_solution(spark, awkward_dir):
-    ratings = sql_rows(f"SELECT customer_id, product_id, {RATING} FROM reviews WHERE {LINKED}", awkward_dir)
+def ridge_ratings(ratings):
+    """The adjusted ratings, solved directly, of rows of customer, product, rating and number of copies."""
     owners = list({owner for row in ratings for owner in row[:2]})
     design = np.array([[owner in row[:2] for owner in owners] for row in ratings], float)
-    stars = np.array([row[2] for row in ratings])
-    solution = np.linalg.solve(design.T @ design + 5 * np.eye(len(owners)), design.T @ (stars - stars.mean()))
-    expected = [
-        (owner, int(rows.sum()), float(stars[rows > 0].mean()), float(stars.mean() + offset))
-        for owner, rows, offset in zip(owners, design.T, solution)
+    stars, copies = np.array([row[2:] for row in ratings]).T
+    mean, weighted = np.average(stars, weights=copies), design.T * copies
+    solution = np.linalg.solve(weighted @ design + 5 * np.eye(len(owners)), weighted @ (stars - mean))
+    return [
+        (owner, int(weights.sum()), float(np.average(stars, weights=weights)), float(mean + offset))
+        for owner, weights, offset in zip(owners, weighted, solution)
         if isinstance(owner, str)
     ]
-    assert_same_rows(offsets.debiased_product_ratings(spark, awkward_dir), expected, 1e-6)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_adjusted_ratings_equal_the_ridge_solution(spark, awkward_dir):
+    ratings = sql_rows(f"SELECT customer_id, product_id, {RATING}, 1 FROM reviews WHERE {LINKED}", awkward_dir)
+    assert_same_rows(offsets.debiased_product_ratings(spark, awkward_dir), ridge_ratings(ratings), 1e-6)
+
+
+def test_adjusted_ratings_converge_although_one_review_is_copied_very_often(spark):
+    rng = random.Random(5)
+    ratings = [(rng.randrange(60), f"P{rng.randrange(30)}", rng.randint(1, 5), 1) for _ in range(300)]
+    ratings += [(0, "P0", 1, 500_000), (99, "alone", 5, 500_000)]
+    rows = [
+        review(customer_id=customer, product_id=product, star_rating=str(stars), total_votes=copies)
+        for customer, product, stars, copies in ratings
+    ]
+    reviews = frame(spark, rows).selectExpr("*", "explode(sequence(1, total_votes))")
+    assert_same_rows(offsets.adjust_ratings(reviews), ridge_ratings(ratings), 1e-6)
 
 
 def test_predicted_ratings_beat_the_mean_on_held_out_reviews(spark, sample_dir):
