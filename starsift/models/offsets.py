@@ -50,34 +50,43 @@ def fit_offsets(ratings: DataFrame, penalty: float = PENALTY, tolerance: float =
     )
     pairs, measured = materialize_measured(counted, mean=ratio(F.sum("rating_sum"), F.sum("reviews")))
     mean = measured["mean"] or float(MIDDLE_RATING)
-    reviews, damped_reviews = F.col("reviews"), F.sum("reviews") + penalty
-    excess, explained = F.col("rating_sum") - mean * reviews, F.col("value") * reviews
+    pairs = pairs.withColumn("excess", F.col("rating_sum") - mean * F.col("reviews")).drop("rating_sum")
+    explained = F.col("value") * F.col("reviews")
 
     with repeated_join(pairs, ["id"]) as by_product, repeated_join(pairs, ["customer_id"]) as by_customer:
 
-        def customer_means(rows: DataFrame, amount: Column) -> DataFrame:
-            means = (F.sum(amount) / damped_reviews).alias("value")
-            return rows.groupBy("customer_id").agg(means, damped_reviews.alias("customer_weight"))
-
         def multiply(products: DataFrame) -> DataFrame:
-            absorbed = by_customer(customer_means(by_product(products.select("id", "value")), explained))
+            """What the products' values explain of their ratings, less what their customers take up."""
+            customers = _customer_means(by_product(products.select("id", "value")), explained, penalty)
             own = products.selectExpr("id", "product_weight * value AS value")
-            return own.union(absorbed.select("id", -explained)).groupBy("id").sum("value")
-
-        share = reviews / F.col("customer_weight")
-        equations = by_customer(customer_means(pairs, excess)).groupBy("id").agg(
-            F.sum(excess - explained).alias("target"),
-            (penalty + F.sum(reviews * (1 - share))).alias("diagonal"),
-            (penalty * (1 + F.sum(share))).alias("row_sum"),
-            damped_reviews.alias("product_weight"),
-        )
+            return own.union(by_customer(customers).select("id", -explained)).groupBy("id").sum("value")
+
+        equations = _product_equations(by_customer(_customer_means(pairs, F.col("excess"), penalty)), penalty)
         products = conjugate_gradients(materialize(equations), multiply, tolerance)
 
-    customers = customer_means(balanced_join(pairs, products, ["id"]), excess - explained)
+    customers = _customer_means(balanced_join(pairs, products, ["id"]), F.col("excess") - explained, penalty)
     customers = customers.selectExpr("customer_id", "value AS customer_offset")
     return RatingOffsets(mean, customers, products.toDF("product_id", "product_offset"))
 
 
+def _customer_means(pairs: DataFrame, amount: Column, penalty: float) -> DataFrame:
+    """Each customer's damped mean of an amount per review as ``value``, and the divisor of that mean."""
+    weight = F.sum("reviews") + penalty
+    return pairs.groupBy("customer_id").agg((F.sum(amount) / weight).alias("value"), weight.alias("customer_weight"))
+
+
+def _product_equations(pairs: DataFrame, penalty: float) -> DataFrame:
+    """Each product's equation, from pairs joined to their customer's mean excess."""
+    reviews = F.col("reviews")
+    share_of_customer = reviews / F.col("customer_weight")
+    return pairs.groupBy("id").agg(
+        F.sum(F.col("excess") - F.col("value") * reviews).alias("target"),
+        (penalty + F.sum(reviews * (1 - share_of_customer))).alias("diagonal"),
+        (penalty * (1 + F.sum(share_of_customer))).alias("row_sum"),
+        (penalty + F.sum(reviews)).alias("product_weight"),
+    )
+
+
 def adjust_ratings(reviews: DataFrame) -> DataFrame:
     """Each product's plain mean rating, and the one it would get from customers of average leniency."""
     ratings = rated_reviews(reviews, "customer_id", "product_id")

@@ -45,7 +45,8 @@ def latest_versions(reviews: DataFrame) -> DataFrame:
 
 def deduplicate_reviews(reviews: DataFrame, output_dir: str) -> DataFrame:
     """Write and return the ``latest`` version of each review. Rows without an id go to ``unidentified``."""
-    write_parquet(reviews.where(F.isnull("review_id")), f"{output_dir}/unidentified")
+    unidentified = select_fields(reviews, *REVIEW_FIELDS, "received_at").where(F.isnull("review_id"))
+    write_parquet(unidentified, f"{output_dir}/unidentified")
     return write_parquet(latest_versions(reviews), f"{output_dir}/latest")
 
 
