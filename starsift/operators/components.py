@@ -1,26 +1,35 @@
 """Connected components of an undirected graph, by randomised contraction."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.skew import balanced_join
-from starsift.sources.workspace import materialize_measured
+from starsift.sources.workspace import materialize, materialize_measured
+
+# Contraction stops at this many edges, which one task merges faster than a further pass would start.
+LAST_EDGES = 100_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
     """For stored edges between nodes ``a`` and ``b``, return each ``node`` and a ``component`` label.
 
     In every pass each node joins whichever of itself and its neighbours has the least hash, and the
     graph shrinks to the edges between these groups (Bögeholz, Brand and Todor, 2020). A share of the
-    nodes vanishes each time, so even a long chain needs only logarithmically many passes.
+    nodes vanishes each time, so even a long chain needs only logarithmically many passes until at most
+    ``last_edges`` are left.
     """
     groupings = []
     while True:
-        groups = _join_neighbours(edges, seed=len(groupings))
+        groups = materialize(_join_neighbours(edges, seed=len(groupings)))
         groupings.append(groups)
         edges, measured = materialize_measured(_edges_between(edges, groups), edges=F.count("*"))
-        if measured["edges"] == 0:
+        if measured["edges"] <= last_edges:
             break
+    if measured["edges"]:
+        groupings.append(materialize(edges.coalesce(1).mapInArrow(_merge_all, groups.schema)))
     labels = groupings.pop()
     for groups in reversed(groupings):
         relabelled = balanced_join(groups, labels.toDF("component", "coarser"), ["component"], "left")
@@ -49,3 +58,21 @@ def _edges_between(edges: DataFrame, groups: DataFrame) -> DataFrame:
     ends = ("group_a", "group_b")
     between = grouped.where("group_a <> group_b")
     return between.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+
+
+def _merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Label each end of the edges with the least node that it is connected to, by union-find."""
+    parents = {}
+
+    def root(node):
+        while parents.setdefault(node, node) != node:
+            parents[node] = parents[parents[node]]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            least, greatest = sorted(map(root, ends))
+            parents[greatest] = least
+    labels = {"node": list(parents), "component": [root(node) for node in parents]}
+    yield pa.record_batch({name: pa.array(nodes, batch["a"].type) for name, nodes in labels.items()})
