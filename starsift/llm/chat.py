@@ -52,7 +52,7 @@ def format_chats(
         _render_reversibly(role, text).alias("rendered"),
     ).select("*", "rendered.*")
 
-    order = (F.col("turn").asc_nulls_last(), "role", "body")
+    order = (F.col("turn").asc_nulls_last(), "role", unescape(F.col("body")))
     so_far = Window.partitionBy("conv_id", "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     body_end = F.sum(F.length("head") + F.length("body") + len(TURN_END)).over(so_far) - len(TURN_END)
     placed = F.struct("body_end", "head", "body", "source_hash", (F.col("role") == loss_role).alias("has_loss"))
