@@ -87,9 +87,8 @@ def score_documents(docs: DataFrame, held_out: Column, sampler: Sampler = Sample
     """
     if sampler.samples < 1 or sampler.burn_in < 0:
         raise ValueError("at least one sample is needed, and burn_in cannot be negative")
-    texts = use_all_cores(docs).select(
-        F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(False)).alias("held_out"), or_empty("text").alias("text")
-    )
+    held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
+    texts = use_all_cores(docs).select(F.col("doc_id").cast("long"), held_out, or_empty("text").alias("text"))
     with Scratch() as scratch:
         blocks, grid = count_pairs(texts, sampler.task_tokens, scratch)
         requests = blocks.select(F.inline("requests"))
@@ -148,7 +147,8 @@ def _close_sweep(bands: DataFrame, grid: Grid, seed: tuple[int, int], parent_rat
     random = np.random.default_rng([*seed, _FOR_STRENGTHS])
     customers, tables = sum(one.customers for one in sums), sum(one.tables for one in sums)
     strength = seating.draw_strength(random, np.sum([one.evidence for one in sums], axis=0))
-    parent_strength = seating.draw_strength(random, seating.strength_evidence(np.array([customers]), np.array([tables])))
+    parent_evidence = seating.strength_evidence(np.array([customers]), np.array([tables]))
+    parent_strength = seating.draw_strength(random, parent_evidence)
     (unknown,) = seating.draw_weights(random, np.zeros(1), np.zeros(1), parent_rate / (grid.known_tokens + 1))
     next_rate = seating.draw_rates(random, parent_strength, max(tables, 1))
     return _Sweep(strength, parent_strength, customers, tables, next_rate, sum(one.weight for one in sums) + unknown)

@@ -49,11 +49,11 @@ SEED_KINDS = {
         lambda value: F.lit(True),
     ),
     "ip": Kind(
-        r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", ".", lambda value: value.rlike(rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z")
-    ),
-    "card": Kind(
-        r"[0-9](?<![0-9]{2})(?<![0-9][ -][0-9])(?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])", "", _passes_luhn
+        r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
+        ".",
+        lambda value: value.rlike(rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"),
     ),
+    "card": Kind(r"[0-9](?<![0-9]{2})(?<![0-9][ -][0-9])(?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])", "", _passes_luhn),
     "phone": Kind(r"\+[0-9][ ().0-9-]+[0-9]", "+", lambda value: F.length(_digits(value)).between(9, 15)),
 }
 
@@ -144,17 +144,18 @@ def _matches(text: Column, name: str, kind: Kind) -> Column:
 def _mentions(matches: DataFrame) -> DataFrame:
     """The seeds and the candidates outside them, with positions and patterns. A window holds one document's."""
     start, end, is_seed = F.col("start"), F.col("end"), F.col("kind") != DISCOVERED
-    document = Window.partitionBy("row")
+    document, of_kind = Window.partitionBy("row"), Window.partitionBy("row", "kind")
     placed = (
         matches.repartition("row")
-        .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(Window.partitionBy("row", "kind").orderBy("at")))
+        .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(of_kind.orderBy("at")))
         .withColumn("start", end - F.length("value"))
         .where("passes")
         .withColumn("seeds_until", F.max(F.when(is_seed, end)).over(document.orderBy(start)))
         .withColumn("seeds_from", F.min(F.when(is_seed, start)).over(document.orderBy(start.desc())))
     )
     is_clear = (F.coalesce("seeds_until", start) <= start) & (F.coalesce("seeds_from", end) >= end)
-    return placed.where(is_seed | is_clear).select("row", "kind", "start", "end", "value", _patterns().alias("patterns"))
+    patterns = _patterns().alias("patterns")
+    return placed.where(is_seed | is_clear).select("row", "kind", "start", "end", "value", patterns)
 
 
 def _patterns() -> Column:
@@ -179,13 +180,14 @@ def _discover(mentions: DataFrame, bootstrap: Bootstrap, scratch: Scratch) -> Da
     )
     open_edges = edges.where(~F.col("is_seed") & ~F.col("value").rlike(_HARMLESS))
     confidence = F.when(F.col("is_seed"), F.lit(1).cast(exact)).otherwise(F.col("confidence"))
+    score = (F.sum(confidence) / (F.count("*") + 1)).cast(exact)
 
     values, total = edges.select("value", F.lit(0).cast(exact).alias("confidence")).where(F.lit(False)), None
     for _ in range(bootstrap.passes):
         patterns = scratch.store(
             edges.join(values, "value", "left")
             .groupBy("pattern")
-            .agg((F.sum(confidence) / (F.count("*") + 1)).cast(exact).alias("score"), F.count(confidence).alias("known"))
+            .agg(score.alias("score"), F.count(confidence).alias("known"))
             .where((F.col("score") >= bootstrap.min_confidence) & (F.col("known") >= bootstrap.min_support))
         )
         vouched = open_edges.join(patterns, "pattern").groupBy("value").agg(F.max("score").alias("confidence"))

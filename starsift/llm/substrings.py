@@ -124,9 +124,9 @@ def _long_factors(window: int, passages: Iterator[Record]) -> Iterator[Record]:
 def _single_windows(window: int, passages: Iterator[Record]) -> Iterator[Record]:
     for passage in passages:
         words = passage.pop("words").split()
-        for skip in range(len(words) - window + 1):
+        for start, skip in enumerate(range(len(words) - window + 1), passage["start"]):
             digest = xxhash.xxh3_128_digest(b" ".join(words[skip : skip + window]))
-            yield passage | {"start": passage["start"] + skip, "end": passage["start"] + skip + window, "digest": digest}
+            yield passage | {"start": start, "end": start + window, "digest": digest}
 
 
 def _cut_out(document: Record) -> Record:

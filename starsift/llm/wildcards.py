@@ -16,11 +16,6 @@ _CONTINUATION = _BYTES >> 6 == 0b10
 _TOKEN = re.compile(rb"\\.|\*\*|.", re.DOTALL)
 
 
-def escape(text: str) -> str:
-    """The pattern that matches just this text."""
-    return re.sub(r"[\\*?]", r"\\\g<0>", text)
-
-
 class WildcardAutomaton:
     """Matches whole strings against patterns, all of them in one pass over each string.
 
