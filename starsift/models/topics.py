@@ -2,37 +2,32 @@
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.reviews import has_consistent_votes, helpfulness, review_text
 from starsift.functions.scalars import ratio
 from starsift.functions.text import words
+from starsift.models.allocation import fit_topics
 from starsift.models.scoring import sum_per_list
+from starsift.operators.ranking import top_per_group
 from starsift.operators.reviews import rated_reviews
-from starsift.operators.sizing import use_all_cores
+from starsift.operators.sizing import spread_by, use_all_cores
 from starsift.operators.skew import balanced_join
 from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize, materialize_measured
 
-MAX_VOCABULARY = 20_000
+# All topical words, however many, are hashed into this many features.
+FEATURES = 2**17
 
 # Words in more than this share of all reviews mark no topic.
 MAX_WORD_SHARE = 0.2
-MAX_COMMON_WORDS = 1000
 
 # A word is topical if, given that one review of a product has it, the others are this many times likelier
 # to have it too than reviews at large, and if it recurs within at least this many products.
 MIN_LIFT = 2.0
 MIN_RECURRENCES = 3
 
-# The fit takes this many steps. Together they go through the products once, or more often if these are few.
-FIT_STEPS = 12
-MIN_STEP_PRODUCTS = 5000
-
 LABEL_WORDS = 6
 
 
@@ -40,80 +35,89 @@ def summarise_topics(reviews: DataFrame, topics: int = 12, seed: int = 1) -> Dat
     """Per product and topic, its leading words and the number, rating and helpfulness of its reviews.
 
     A single review is too short to learn from, so latent Dirichlet allocation is fitted to each
-    product's reviews pooled. Every rated review then counts for its main topic, or for the null topic if
-    it has no topical word.
+    product's reviews pooled; those without a product form a group. Every rated review then counts for its
+    main topic, or for the null topic if it has no topical word.
     """
-    worded = use_all_cores(rated_reviews(reviews, "product_id")).select(
+    worded = use_all_cores(rated_reviews(reviews)).select(
+        F.monotonically_increasing_id().alias("review"),
         "product_id",
         "star_rating",
         F.when(has_consistent_votes(), helpfulness()).alias("helpfulness"),
         F.array_distinct(words(review_text())).alias("words"),
     )
-    worded = materialize(worded)
-    pooled, measured = materialize_measured(_pool_topical_words(worded), products=F.count("*"))
-    if measured["products"] == 0:
-        assigned = worded.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS topic_words")
-    else:
-        assigned = _assign_topics(worded, *_fit(pooled, measured["products"], topics, seed))
-    return assigned.groupBy("product_id", "topic", "topic_words").agg(
+    worded, measured = materialize_measured(worded, reviews=F.count("*"))
+    mentions = worded.select("review", "product_id", F.explode("words").alias("word"))
+    uses = materialize(_without_common(mentions, measured["reviews"]).groupBy("product_id", "word").count())
+    topical = materialize(_topical_words(uses, worded, measured["reviews"]))
+
+    model = fit_topics(materialize(_pooled(balanced_join(uses, topical, ["word"]))), FEATURES, topics, seed)
+    votes = model / np.maximum(model.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+    features = balanced_join(mentions, topical, ["word"]).groupBy("review").agg(F.collect_list("feature").alias("own"))
+    assigned = worded.join(features.select("review", _main_topic(F.col("own"), votes).alias("topic")), "review", "left")
+    labelled = assigned.withColumn("topic_words", F.get(F.lit(_labels(topical, votes)), "topic"))
+    return labelled.groupBy("product_id", "topic", "topic_words").agg(
         F.count("*").alias("review_count"),
         F.avg("star_rating").alias("mean_rating"),
         F.avg("helpfulness").alias("mean_helpfulness"),
     )
 
 
-def _pool_topical_words(worded: DataFrame) -> DataFrame:
-    """One bag of ``words`` per product. Counts enter by their logarithm, so the vocabulary bounds a bag."""
-    review_count = worded.count()
-    mentions = worded.select("product_id", F.explode("words").alias("word"))
-    telling = mentions.where(~F.col("word").isin(_commonest_words(mentions, review_count)))
-    uses = materialize(telling.groupBy("product_id", "word").agg(F.count("*").alias("uses")))
-    sizes = worded.groupBy("product_id").agg(F.count("*").alias("reviews"))
-    vocabulary = _topical_words(balanced_join(uses, sizes, ["product_id"]), review_count)
-    repeated = F.array_repeat("word", F.log2(2 * F.col("uses")).cast("int"))
-    topical = uses.join(F.broadcast(vocabulary), "word")
-    return topical.groupBy("product_id").agg(F.flatten(F.collect_list(repeated)).alias("words"))
-
-
-def _commonest_words(mentions: DataFrame, review_count: int) -> list[str]:
-    """The few words too common to mark a topic. They fill most of the text, so it pays to drop them early."""
+def _without_common(mentions: DataFrame, review_count: int) -> DataFrame:
+    """Drop the words too common to mark a topic. They fill most of the text, so it pays to do so early."""
     common = mentions.groupBy("word").count().where(F.col("count") > MAX_WORD_SHARE * review_count)
-    return [row.word for row in common.orderBy(F.desc("count")).take(MAX_COMMON_WORDS)]
+    return balanced_join(mentions, materialize(common.select("word")), ["word"], "anti")
 
 
-def _topical_words(uses: DataFrame, review_count: int) -> DataFrame:
-    """The most used words that cling to products. This weeds out filler in any language, without a list."""
-    other_uses = F.col("uses") * ratio(F.col("uses") - 1, F.col("reviews") - 1)
-    per_word = uses.groupBy("word").agg(
-        F.sum("uses").alias("uses"),
-        ratio(F.sum(other_uses), F.sum("uses")).alias("rate_in_same_product"),
-        F.count_if(F.col("uses") > 1).alias("recurrences"),
+def _topical_words(uses: DataFrame, worded: DataFrame, review_count: int) -> DataFrame:
+    """The words that cling to products. This weeds out filler in any language, without a list."""
+    sizes = worded.groupBy("product_id").agg(F.count("*").alias("reviews"))
+    count = F.col("count")
+    per_word = (
+        balanced_join(uses, sizes, ["product_id"], match_null=True)
+        .groupBy("word")
+        .agg(
+            F.sum(count).alias("uses"),
+            ratio(F.sum(count * ratio(count - 1, F.col("reviews") - 1)), F.sum(count)).alias("rate_in_same_product"),
+            F.count_if(count > 1).alias("recurrences"),
+        )
     )
     clings = F.col("rate_in_same_product") * review_count >= MIN_LIFT * F.col("uses")
     topical = per_word.where(clings & (F.col("recurrences") >= MIN_RECURRENCES))
-    return topical.orderBy(F.desc("uses"), "word").limit(MAX_VOCABULARY).select("word")
+    return topical.select("word", "uses", F.pmod(F.xxhash64("word"), F.lit(FEATURES)).alias("feature"))
+
+
+def _pooled(uses: DataFrame) -> DataFrame:
+    """One ``bag`` per product, with at most ``FEATURES`` entries. Counts enter by their logarithm."""
+    weighted = uses.groupBy("product_id", "feature").agg(F.log2(2 * F.sum("count")).alias("weight"))
+    bag = F.sort_array(F.collect_list(F.struct("feature", "weight"))).alias("bag")
+    return spread_by(weighted, "product_id").groupBy("product_id").agg(bag)
+
+
+def _tally(features: Column, votes: np.ndarray) -> Column:
+    """Each feature of a list splits one vote among the topics that use it; these are the votes per topic."""
+    known = np.flatnonzero(votes.any(axis=1))
+    shares = votes[known]
 
+    @F.arrow_udf("array<double>")
+    def tally(lists: pa.Array) -> pa.Array:
+        sums = sum_per_list(lists, pa.array(np.searchsorted(known, lists.flatten())), shares)
+        return pa.FixedSizeListArray.from_arrays(sums.ravel(), shares.shape[1]).cast(pa.list_(pa.float64()))
 
-def _fit(pooled: DataFrame, products: int, topics: int, seed: int) -> tuple[list[str], np.ndarray]:
-    """The vocabulary, and for each of its words how often each topic is expected to use it."""
-    bags = use_all_cores(pooled)
-    counting = CountVectorizer(inputCol="words", outputCol="features").fit(bags)
-    step_share = min(1.0, max(1 / FIT_STEPS, MIN_STEP_PRODUCTS / products))
-    allocation = LDA(k=topics, seed=seed, maxIter=FIT_STEPS, subsamplingRate=step_share, learningOffset=0.1)
-    return counting.vocabulary, allocation.fit(counting.transform(bags)).topicsMatrix().toArray()
+    return tally(features)
 
 
-def _assign_topics(worded: DataFrame, vocabulary: list[str], uses: np.ndarray) -> DataFrame:
-    """Each topical word of a review splits one vote among the topics that use it; the most votes win."""
-    known, votes = pa.array(vocabulary), uses / uses.sum(axis=1, keepdims=True)
+def _main_topic(features: Column, votes: np.ndarray) -> Column:
+    tally = _tally(F.sort_array(features), votes)
+    return (F.array_position(tally, F.array_max(tally)) - 1).cast("int")
 
-    @F.arrow_udf("int")
-    def main_topic(word_lists: pa.Array) -> pa.Array:
-        tally = sum_per_list(word_lists, pc.index_in(word_lists.flatten(), known), votes)
-        return pa.array(tally.argmax(axis=1), pa.int32(), mask=~tally.any(axis=1))
 
-    labels = [" ".join(vocabulary[word] for word in (-topic).argsort()[:LABEL_WORDS]) for topic in uses.T]
-    return worded.withColumn("topic", main_topic("words")).withColumn("topic_words", F.get(F.lit(labels), "topic"))
+def _labels(topical: DataFrame, votes: np.ndarray) -> list[str]:
+    """For each topic, the words that it is expected to use most."""
+    shared_out = topical.select("word", "uses", F.posexplode(_tally(F.array("feature"), votes)).alias("topic", "share"))
+    most_used = [(F.col("uses") * F.col("share")).desc(), F.asc("word")]
+    leading = top_per_group(shared_out, ["topic"], most_used, LABEL_WORDS)
+    listed = sorted(leading.select("topic", "place", "word").collect())
+    return [" ".join(row.word for row in listed if row.topic == topic) for topic in range(votes.shape[1])]
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
