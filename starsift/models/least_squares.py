@@ -37,9 +37,10 @@ def fit_least_squares(rows: DataFrame, terms: Mapping[str, Column], target: Colu
     names = [f"x{number}" for number in range(len(terms) + 1)]
     values = rows.select(*(column.cast("double") for column in [*terms.values(), target])).toDF(*names)
     upper = np.triu_indices(len(names))
-    row_count, means, covariances = values.agg(
+    row_count, means, varies, covariances = values.agg(
         F.count("*"),
         F.array(*(F.avg(name) for name in names)),
+        F.array(*(F.min(name) < F.max(name) for name in names)),
         F.array(*(F.covar_pop(names[i], names[j]) for i, j in zip(*upper))),
     ).first()
     if row_count == 0:
@@ -47,6 +48,8 @@ def fit_least_squares(rows: DataFrame, terms: Mapping[str, Column], target: Colu
 
     covariance = np.zeros((len(names), len(names)))
     covariance[upper] = covariance.T[upper] = covariances
+    # Merging the tasks' sums leaves a constant column with a variance of rounding noise.
+    covariance *= np.outer(varies, varies)
     slopes, is_unique = _solve(covariance[:-1, :-1], covariance[:-1, -1])
     coefficients = [means[-1] - slopes @ means[:-1], *slopes]
     variance = covariance[-1, -1]
