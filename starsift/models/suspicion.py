@@ -1,7 +1,7 @@
 """Scoring reviews as likely fake, and a product summary that discounts them.
 
-There are no labels to learn from, so the score is a rule that an analyst can follow: six signals from 0
-to 1, each taken as an independent reason for doubt. It ranks reviews; it is not a calibrated probability.
+The score is a rule that an analyst can follow: six signals from 0 to 1, each taken as an independent reason
+for doubt. It ranks reviews; it is not a calibrated probability.
 """
 
 from collections.abc import Sequence
@@ -46,7 +46,10 @@ _STAR_RANGE = STARS[-1] - STARS[0]
 
 
 def score_reviews(reviews: DataFrame, votes: DataFrame) -> DataFrame:
-    """The latest rated version of each review with its signals and its ``suspicion``, from 0 to 1."""
+    """The latest rated version of each review with its signals and its ``suspicion``, from 0 to 1.
+
+    Each rated row without an id is a review of its own.
+    """
     latest = materialize(_latest_traits(reviews))
     lookups = [
         (_one_sided_bursts(latest), ["product_id", "review_date"]),
@@ -93,7 +96,7 @@ def discount_summary(scored: DataFrame) -> DataFrame:
 def _latest_traits(reviews: DataFrame) -> DataFrame:
     """One short row per review, so that a re-export is not mistaken for a copied text."""
     body = F.col("body_words")
-    worded = use_all_cores(rated_reviews(reviews, "review_id")).withColumn("body_words", words("review_body"))
+    worded = use_all_cores(rated_reviews(reviews)).withColumn("body_words", words("review_body"))
     derived = {
         "review_date": day_of("reviewed_at"),
         "helpfulness": F.when(has_consistent_votes(), helpfulness()),
@@ -101,7 +104,9 @@ def _latest_traits(reviews: DataFrame) -> DataFrame:
         "body_hash": F.when(F.size(body) >= MIN_COPY_WORDS, F.xxhash64(body)),
     }
     traits = ["received_at", "reviewed_at", "customer_id", "product_id", "star_rating", *derived]
-    return greatest_per_group(worded.withColumns(derived), ["review_id"], traits)
+    versions = materialize(worded.withColumns(derived).select("review_id", *traits))
+    identified = greatest_per_group(having(versions, "review_id"), ["review_id"], traits)
+    return identified.union(versions.where("review_id IS NULL"))
 
 
 def _extremity(rating: Column) -> Column:
