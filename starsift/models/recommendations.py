@@ -20,6 +20,9 @@ from starsift.sources.workspace import materialize, materialize_if_large
 
 NEIGHBOURS = 10
 
+# Products are related within baskets of about this many. A more active customer's are dealt out to several.
+BASKET_ITEMS = 100
+
 # Neighbours share a product's vote by their common customers; this many more hold back thin evidence.
 EVIDENCE_DAMPING = 10
 
@@ -52,10 +55,11 @@ def recommend_products(reviews: DataFrame, count: int = 10) -> DataFrame:
 
 def _neighbour_votes(links: DataFrame, activity: DataFrame) -> DataFrame:
     evidence = F.sum("shared").over(Window.partitionBy("item")) + EVIDENCE_DAMPING
-    nearest = nearest_items(links, NEIGHBOURS, min_shared=2)
+    voters = materialize(balanced_join(links, activity, ["user"]))
+    basket = F.pmod(F.xxhash64("user", "item"), F.ceil(F.col("activity") / BASKET_ITEMS))
+    nearest = nearest_items(voters.select(F.xxhash64("user", basket).alias("user"), "item"), NEIGHBOURS, min_shared=2)
     votes = materialize(nearest.select("item", "other", (F.col("shared") / evidence).alias("vote")))
-    voters = balanced_join(links, activity, ["user"])
-    voted = balanced_join(voters, votes, ["item"], keys_like=links)
+    voted = balanced_join(voters, votes, ["item"])
     return voted.selectExpr("user", "other AS item", "vote / activity AS score")
 
 

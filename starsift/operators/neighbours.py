@@ -2,14 +2,14 @@
 
 Counting shared users by pairing up each user's items is quadratic in a user's activity. So only *light*
 users, with a bounded number of items, are paired up, which is linear in the input. *Heavy* users count in
-full too, but by another way: they nominate just the pairs that can reach a top list, and their part in each
-pair is then looked up. That is linear for a few heavy users of any size, and costs more only as far as many
-of them overlap in many different ways.
+full too, but by another way: their overlaps are counted in blocks, which nominate just the few pairs per
+item that can reach its top list, and their part in each pair is then looked up.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.overlaps import BLOCK_ITEMS, best_partners
 from starsift.operators.ranking import top_per_group
 from starsift.operators.sizing import spread_by
 from starsift.operators.skew import balanced_join
@@ -19,13 +19,17 @@ MAX_LIGHT_ITEMS = 500
 
 
 def nearest_items(
-    links: DataFrame, count: int, min_shared: int, max_light_items: int = MAX_LIGHT_ITEMS
+    links: DataFrame,
+    count: int,
+    min_shared: int,
+    max_light_items: int = MAX_LIGHT_ITEMS,
+    block_items: int = BLOCK_ITEMS,
 ) -> DataFrame:
     """For stored, distinct rows of ``user`` and ``item``, list each item's nearest by Jaccard similarity.
 
     Returns ``item``, ``place``, ``other``, ``shared`` and ``similarity`` for pairs with at least
     ``min_shared`` users in common; ties go to more shared users, then to the lesser ``other``.
-    ``max_light_items`` changes how the work is done and never the result.
+    ``max_light_items`` and ``block_items`` change how the work is done and never the result.
     """
     sizes = links.groupBy("item").agg(F.count("*").alias("size"))
     activity = links.groupBy("user").agg(F.count("*").alias("activity"))
@@ -38,7 +42,7 @@ def nearest_items(
         heavy = balanced_join(links, heavy_users, ["user"])
         heavy = materialize(balanced_join(heavy, sizes, ["item"], keys_like=links))
         light = _light_pairs(balanced_join(links, heavy_users, ["user"], "anti"))
-        candidates = materialize(_add_up(light, _nominated_pairs(heavy, count, min_shared)))
+        candidates = materialize(_add_up(light, _nominated_pairs(heavy, count, min_shared, block_items)))
         pairs = _add_up(candidates, _shared_heavy_users(candidates, heavy))
     return _best_pairs(pairs.where(F.col("shared") >= min_shared), sizes, count)
 
@@ -51,22 +55,19 @@ def _light_pairs(links: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
-def _nominated_pairs(heavy: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """The pairs that could make a top list through heavy users alone.
+def _nominated_pairs(heavy: DataFrame, count: int, min_shared: int, block_items: int) -> DataFrame:
+    """Each item's ``count`` best pairs by heavy users alone. Light users only raise a pair, so no other can win.
 
-    List each item's heavy users from the most active down, and consider the last one that two items
-    share. All their shared users stand at or before it in both lists. So it stands at place
-    ``min_shared`` or later, which rules out the very most active users. And items whose lists agree up to
-    it share at least as much with the partner, so only the smallest few of them can win.
+    Items with the same heavy users share as many with any partner, so only the smallest few of them compete.
     """
-    by_activity = Window.partitionBy("item").orderBy(F.desc("activity"), "user")
-    # Two running hashes, 128 bits together, stand for the list so far.
-    prefix = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "user")).over(by_activity) for half in range(2)))
-    listed = heavy.withColumns({"prefix": prefix, "position": F.row_number().over(by_activity)})
-    late = materialize(listed.where(F.col("position") >= min_shared).select("user", "item", "size", "prefix"))
-    smallest = top_per_group(late, ["user", "prefix"], [F.asc("size"), F.asc("item")], count + 1)
-    met = balanced_join(late.select("user", "item"), smallest.selectExpr("user", "item AS other"), ["user"])
-    return met.where("item <> other").selectExpr("least(item, other) a", "greatest(item, other) b", "0L shared")
+    # Two hashes, 128 bits together, stand for the set of users.
+    users = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "user")) for half in range(2))).alias("users")
+    counted = heavy.groupBy("item", "size").agg(users, F.count("*").alias("heavy_users"))
+    items = materialize(counted.where(F.col("heavy_users") >= min_shared))
+    smallest = materialize(top_per_group(items, ["users"], [F.asc("size"), F.asc("item")], count + 1))
+    sides = (side.select("item", "size") for side in (items, smallest))
+    best = best_partners(heavy.select("user", "item"), *sides, count, min_shared, block_items)
+    return best.selectExpr("least(item, other) a", "greatest(item, other) b", "0L shared")
 
 
 def _shared_heavy_users(pairs: DataFrame, heavy: DataFrame) -> DataFrame:

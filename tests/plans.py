@@ -2,8 +2,11 @@
 
 import contextlib
 import io
+import uuid
+from collections import Counter
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,3 +26,20 @@ def largest_task_share(rows: DataFrame) -> float:
     finally:
         rows.sparkSession.conf.unset(setting)
     return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
+
+
+@contextlib.contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Yield a counter that, after the block, holds the rows that its jobs ``read``, ``shuffled`` and ``stored``."""
+    context, counted, group = spark.sparkContext, Counter(), uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counted
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    # Spark is quick to forget the stages that it skipped.
+    for number in filter(context.statusTracker().getStageInfo, {number for job in jobs for number in job.stageIds}):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        counted.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), stored=stage.outputRecords())

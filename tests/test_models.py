@@ -1,13 +1,16 @@
 """Models against exact solutions, held-out reviews and planted structure."""
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
+from itertools import chain, filterfalse, islice
 
 import numpy as np
 import pytest
 
 from starsift.models import helpfulness, offsets, recommendations, segments, suspicion, text_rating, topics
+from starsift.session import default_settings
 from starsift.sources.tables import read_table
 from starsift.sql_terms import HELPFULNESS, RATED, RATING, USABLE
 from tests.compare import assert_same_rows, sql_rows
@@ -113,6 +116,19 @@ def test_effects_that_cannot_be_told_apart_are_null(spark, flags):
     assert effects.drop("term").collect() == [(None, len(flags), None)] * 4
 
 
+@pytest.mark.parametrize("constant", [{"verified_purchase": "Y"}, {"review_body": "x" * 36}], ids=str)
+def test_a_constant_term_is_noticed_however_the_rows_are_partitioned(spark, constant):
+    rng = random.Random(1)
+    varied = [
+        review(star_rating=rng.choice("12345"), verified_purchase=rng.choice("YN"), review_body="x" * row)
+        for row in range(98)
+    ]
+    reviews = frame(spark, [row | constant | {"helpful_votes": rng.randrange(3)} for row in varied])
+    for partitions in range(2, 14):
+        effects = helpfulness.explain_helpfulness(reviews.repartition(partitions))
+        assert effects.drop("term").collect() == [(None, 98, None)] * 4
+
+
 def test_predicted_helpfulness_beats_the_mean_without_seeing_recent_votes(spark, sample_dir):
     predicted = helpfulness.helpfulness_prediction(spark, sample_dir).collect()
     held_out = f"""
@@ -160,18 +176,20 @@ def checked_recommendations(spark, data_dir):
         lists[row.customer_id].append(row)
     assert lists.keys() <= reviewed.keys()
     for customer, own in reviewed.items():
-        rows, eligible = lists[customer], catalog - set(own)
-        assert [row.place for row in rows] == list(range(1, min(10, len(eligible)) + 1))
-        assert len({row.product_id for row in rows} & eligible) == len(rows)
+        rows, eligible_count = lists[customer], len(catalog) - len(set(own))
+        assert [row.place for row in rows] == list(range(1, min(10, eligible_count) + 1))
+        assert len({row.product_id for row in rows}.difference(own) & catalog) == len(rows)
         assert all(math.inf > one.score >= two.score for one, two in zip(rows, rows[1:]))
     return {customer: [row.product_id for row in rows] for customer, rows in lists.items()}
 
 
-def test_recommendations_beat_the_most_popular_products(spark, sample_dir):
-    lists = checked_recommendations(spark, sample_dir)
-    early, recent = (products_by_customer(sample_dir, period) for period in (EARLY, RECENT))
-    popular = [product for product, _ in Counter(sum(early.values(), [])).most_common()]
-    baseline = {customer: [item for item in popular if item not in own][:10] for customer, own in early.items()}
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_recommendations_beat_the_most_popular_products(spark, scale):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    lists = checked_recommendations(spark, data_dir)
+    early, recent = (products_by_customer(data_dir, period) for period in (EARLY, RECENT))
+    popular = [product for product, _ in Counter(chain.from_iterable(early.values())).most_common()]
+    baseline = {customer: list(islice(filterfalse(own.__contains__, popular), 10)) for customer, own in early.items()}
 
     def hits(offers):
         return sum(not set(offers[customer]).isdisjoint(recent.get(customer, ())) for customer in early)
@@ -220,6 +238,20 @@ def test_topics_recover_planted_themes_and_count_every_review(spark):
         assert set((row.topic_words or "").split()) == set(themes.get(row.product_id.split("-")[0], "").split())
 
 
+def test_the_rarest_theme_has_a_topic_among_very_many_words_and_whatever_the_partitioning(spark):
+    def text(theme):
+        return " ".join(f"{theme}x{word}".translate(str.maketrans("0123456789", "abcdefghij")) for word in range(50))
+
+    # 500 themes of 50 words each. The last has the fewest reviews, and some of these have no product.
+    owners = [(theme, f"{theme}-{number}") for theme in range(499) for number in range(3)] * 3
+    owners += [(499, product) for product in ("rare-1", "rare-2", None)] * 2
+    reviews = frame(spark, [review(product_id=product, review_body=text(theme)) for theme, product in owners])
+    found = topics.summarise_topics(reviews, topics=3).collect()
+    assert sum(row.review_count for row in found if row.topic is not None) == len(owners)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(topics.summarise_topics(reviews.repartition(3), topics=3), found)
+
+
 def test_topics_of_the_sample_follow_the_catalog_categories(spark, sample_dir):
     category = dict(sql_rows("SELECT product_id, product_category FROM products", sample_dir))
     mixes = defaultdict(Counter)
@@ -257,5 +289,7 @@ def test_planted_fakes_score_above_honest_reviews_and_count_for_less(spark):
 def test_every_rated_review_gets_one_score_between_0_and_1(spark, awkward_dir):
     scored = suspicion.suspicious_review_scores(spark, awkward_dir).collect()
     rated = sql_rows(f"SELECT DISTINCT review_id FROM reviews WHERE {RATED} AND review_id IS NOT NULL", awkward_dir)
-    assert_same_rows([row[:1] for row in scored], rated)
+    nameless = sql_rows(f"SELECT review_id FROM reviews WHERE {RATED} AND review_id IS NULL", awkward_dir)
+    assert len(nameless) > 1
+    assert_same_rows([row[:1] for row in scored], rated + nameless)
     assert all(0 <= row[name] <= 1 for row in scored for name in [*suspicion.SIGNAL_WEIGHTS, "suspicion"])
