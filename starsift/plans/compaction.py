@@ -10,7 +10,8 @@ from starsift.operators.skew import balanced_join
 from starsift.plans.scans import EXPORT_PATTERN
 from starsift.sources.archive import unpack_files
 from starsift.sources.filesystem import literal_pattern
-from starsift.sources.parquet import matched_files, read_parquet, source_path, write_parquet
+from starsift.sources.listing import matched_files
+from starsift.sources.parquet import read_parquet, source_path, write_parquet
 from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize, new_folder
 
@@ -39,15 +40,18 @@ def compact_files(
     months = files.groupBy("landing_month").agg(
         F.count("*").alias("files_in"), F.ceil(F.sum("size_bytes") / target_bytes).alias("_slots")
     )
-    targets = balanced_join(files, months, ["landing_month"]).select("_path", "landing_month", "_slots")
+    # Rows are joined on the scan's own name for their file, which is decoded only once per file.
+    uri = F.col("_metadata.file_path").alias("_uri")
+    scanned = shards.select(uri).distinct().withColumn("_path", source_path(spark, root, "_uri"))
+    targets = materialize(balanced_join(files, months, ["landing_month"]).join(scanned, "_path"))
 
     block = F.floor(F.col("_metadata.row_index") / BLOCK_ROWS)
-    located = shards.select("*", source_path(spark, root).alias("_path"), block.alias("_block"))
+    located = shards.select("*", uri, block.alias("_block"))
     slot = F.pmod(F.xxhash64("_path", "_block"), F.col("_slots"))
     gathered = (
-        balanced_join(located, targets, ["_path"], "left")
+        balanced_join(located, targets.select("_uri", "_path", "landing_month", "_slots"), ["_uri"], "left")
         .transform(spread_by, "landing_month", slot)
-        .drop("_path", "_block", "_slots")
+        .drop("_uri", "_path", "_block", "_slots")
     )
     return _account(months, write_parquet(gathered, output_dir, partition_by=["landing_month"]))
 

@@ -3,7 +3,7 @@
 import re
 
 from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 
 # Hadoop's names for the file systems that Arrow knows under another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -16,6 +16,17 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def strict_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that fails on damaged or vanished files, even if the session is set to skip them."""
+    return spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The bytes in a file, or ``None`` if the path names a folder or nothing."""
+    filesystem, location = _hadoop_location(spark, path)
+    return filesystem.getFileStatus(location).getLen() if filesystem.isFile(location) else None
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """Spell a path out with its file system, so that it names the same place on every machine."""
     filesystem, location = _hadoop_location(spark, path)
@@ -45,6 +56,11 @@ def open_filesystem(qualified_path: str) -> tuple[fs.FileSystem, str]:
     return filesystem, (top.rstrip("/") + path).rstrip("/")
 
 
+def path_within(qualified_path: str) -> str:
+    """A qualified path without its file system and host."""
+    return _URI.fullmatch(qualified_path)["path"].rstrip("/")
+
+
 def _hadoop_location(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

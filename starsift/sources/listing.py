@@ -1,10 +1,11 @@
 """Listing a folder tree on the executors.
 
 Spark's own file sources leave out empty files and names that start with ``_`` or ``.``, which are just
-the files that an audit has to report.
+the files that an audit has to report and that a scan must not lose.
 """
 
-from collections.abc import Iterator
+import posixpath
+from collections.abc import Callable, Iterator
 from fnmatch import fnmatchcase
 from functools import partial
 
@@ -12,15 +13,27 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.operators.sizing import spread_by
 from starsift.sources.filesystem import open_filesystem, qualified
+from starsift.sources.globs import name_patterns
 
-_ENTRY = pa.schema([("path", pa.string()), ("is_file", pa.bool_())])
+_ENTRY = pa.schema(
+    [("path", pa.string()), ("is_file", pa.bool_()), ("size_bytes", pa.int64()), ("modified_at", pa.timestamp("us"))]
+)
 
-# Without a pattern, this many levels are fanned out over the tasks before each lists its subtrees.
+# Without a pattern, this many levels are fanned out over the tasks before each walks its subtrees.
 _FAN_OUT_LEVELS = 2
 
+_BATCH_ENTRIES = 10_000
+
+# What Hadoop's and Parquet's writers put beside the data.
+_BOOKKEEPING = ("_SUCCESS", "_metadata", "_common_metadata", ".*.crc")
+
+# Takes the segments of a path and whether it names a file, and tells whether to list that file or enter that folder.
+_Chooser = Callable[[list[str], bool], bool]
+
 
 def list_files(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
     """Return the ``path``, relative to ``root``, of every file below it or of those that match.
@@ -28,37 +41,69 @@ def list_files(spark: SparkSession, root: str, pattern: str | None = None) -> Da
     In ``pattern``, ``*``, ``?`` and ``[...]`` stay within one path segment. Paths are spread evenly
     over the tasks after every level, so a large folder does not hold up the work on its files.
     """
-    root = qualified(spark, root)
     if pattern is None:
-        levels = [partial(_descend, root, "*", keep_files=True)] * _FAN_OUT_LEVELS
-        levels.append(partial(_descend, root, "*", keep_files=True, recursive=True))
+        files = _walk(spark, root, lambda segments, is_file: True, _FAN_OUT_LEVELS)
     else:
-        levels = [partial(_descend, root, segment) for segment in pattern.split("/")]
-    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(False).alias("is_file"))
-    for level in levels:
-        entries = spread_by(entries.mapInArrow(level, entries.schema), "path")
-    return entries.where("is_file").select("path")
+        files = _walk(spark, root, partial(_leads_to_match, name_patterns(pattern)), pattern.count("/"))
+    return spread_by(files.select("path"), "path")
+
+
+def matched_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """``path``, ``size_bytes`` and ``modified_at`` (UTC) of the data files of a pattern under ``root``.
+
+    These are the files that match, markers and checksums aside, and those of the datasets in folders that match.
+    Within a dataset, names that start with ``_`` or ``.`` belong to its writer.
+    """
+    return _walk(spark, root, partial(_leads_to_data, name_patterns(pattern)), pattern.count("/"))
+
+
+def is_hidden(path: str) -> bool:
+    """Tell whether Spark's readers pass over a file or folder because of its name."""
+    name = posixpath.basename(path)
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
+def _leads_to_match(ways: list[list[str]], segments: list[str], is_file: bool) -> bool:
+    fitting = (way for way in ways if all(map(fnmatchcase, segments, way)))
+    return any(len(segments) == len(way) if is_file else len(segments) < len(way) for way in fitting)
+
+
+def _leads_to_data(ways: list[list[str]], segments: list[str], is_file: bool) -> bool:
+    name = segments[-1]
+    if _leads_to_match(ways, segments, is_file):
+        return not any(fnmatchcase(name, pattern) for pattern in _BOOKKEEPING)
+    depths = [len(segments) - len(way) for way in ways if all(map(fnmatchcase, segments, way))]
+    return not is_hidden(name) and any(depth == 0 or (depth > 0 and (is_file or "=" in name)) for depth in depths)
+
+
+def _walk(spark: SparkSession, root: str, is_wanted: _Chooser, fan_outs: int) -> DataFrame:
+    descend = partial(_descend, qualified(spark, root), is_wanted)
+    schema = from_arrow_schema(_ENTRY, prefer_timestamp_ntz=True)
+    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(False).alias("is_file")).to(schema)
+    for _ in range(fan_outs):
+        entries = spread_by(entries.mapInArrow(partial(descend, False), schema), "path")
+    return entries.mapInArrow(partial(descend, True), schema).drop("is_file")
 
 
 def _descend(
-    root: str,
-    name_pattern: str,
-    batches: Iterator[pa.RecordBatch],
-    keep_files: bool = False,
-    recursive: bool = False,
+    root: str, is_wanted: _Chooser, to_the_end: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by its entries of a matching name."""
+    """Replace each folder by its wanted entries, or by all wanted files below it, one folder at a time."""
     filesystem, top = open_filesystem(root)
     for batch in batches:
-        if keep_files:
-            yield batch.filter(batch["is_file"]).cast(_ENTRY)
-        for entry in batch.to_pylist():
-            if entry["is_file"]:
-                continue
-            selector = fs.FileSelector(f"{top}/{entry['path']}".rstrip("/"), recursive=recursive)
-            children = [
-                {"path": info.path[len(top) + 1 :], "is_file": info.is_file}
-                for info in filesystem.get_file_info(selector)
-                if fnmatchcase(info.base_name, name_pattern)
-            ]
-            yield pa.RecordBatch.from_pylist(children, _ENTRY)
+        yield batch.filter(batch["is_file"]).cast(_ENTRY)
+        folders = [entry["path"] for entry in batch.to_pylist() if not entry["is_file"]]
+        while folders:
+            found = []
+            for info in filesystem.get_file_info(fs.FileSelector(f"{top}/{folders.pop()}".rstrip("/") or "/")):
+                path = info.path[len(top) + 1 :]
+                if not is_wanted(path.split("/"), info.is_file):
+                    continue
+                if to_the_end and not info.is_file:
+                    folders.append(path)
+                else:
+                    found.append(dict(zip(_ENTRY.names, (path, info.is_file, info.size, info.mtime))))
+                if len(found) == _BATCH_ENTRIES:
+                    yield pa.RecordBatch.from_pylist(found, _ENTRY)
+                    found = []
+            yield pa.RecordBatch.from_pylist(found, _ENTRY)

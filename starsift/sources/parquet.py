@@ -1,21 +1,39 @@
 """Reading Parquet files by pattern and writing tables as folders of shards."""
 
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import posixpath
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, closing
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsift.functions.times import to_utc_clock
-from starsift.operators.sizing import estimated_bytes
+from starsift.operators.sizing import spread_by
 from starsift.session import default_settings, parallel_tasks
-from starsift.sources.filesystem import literal_pattern, qualified
+from starsift.sources.filesystem import (
+    file_size,
+    literal_pattern,
+    matching_paths,
+    open_filesystem,
+    path_within,
+    qualified,
+    strict_reader,
+)
+from starsift.sources.globs import split_pattern
+from starsift.sources.listing import is_hidden, matched_files
+from starsift.sources.workspace import new_folder
 
 # Matches the file system and host of a path, which Spark and Hadoop spell differently.
 _SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 
+# Spark cannot scan files whose paths match this. Each is copied to <shared folder>/<its own folder>/copy-of-<name>.
+_HIDDEN_FILE = r"(\A|/)(\.[^/]*|_[^/=]*)\z"
+_COPIES, _COPY_PREFIX = "renamed", "copy-of-"
+_COPY_PATH = rf"(?s)\A.*/{_COPIES}-[0-9a-f]{{32}}(.*/){_COPY_PREFIX}(?=[^/]*\z)"
+
 
 class DamagedFileError(OSError):
     """A matched file cannot be Parquet."""
@@ -24,37 +42,27 @@ class DamagedFileError(OSError):
 def read_parquet(
     spark: SparkSession, pattern: str, *, schema: StructType | str | None = None, merge_schema: bool = False
 ) -> DataFrame:
-    """Read the files that a pattern, a folder or a file name matches as one table.
+    """Read the files that a pattern, a folder or a file name matches as one table; see ``matched_files``.
 
     Unless a ``schema`` is given, the first file in path order sets the columns, or all files do with
     ``merge_schema``. Columns bind by name, and are null for the rows of a file that lacks them.
     Matching nothing is an error, and so is a damaged file.
     """
+    first, patterns = _scannable(spark, pattern)
+    if schema is None and not merge_schema:
+        schema = strict_reader(spark).parquet(literal_pattern(first)).schema
+    reader = strict_reader(spark).option("mergeSchema", merge_schema)
     with _listing_in_few_tasks(spark):
-        first = _first_file(spark, pattern)
-        if schema is None and not merge_schema:
-            schema = _strict_reader(spark).parquet(literal_pattern(first)).schema
-        reader = _strict_reader(spark).option("mergeSchema", merge_schema)
-        return (reader if schema is None else reader.schema(schema)).parquet(pattern)
+        return (reader if schema is None else reader.schema(schema)).parquet(*patterns)
 
 
-def matched_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """``path``, ``size_bytes`` and ``modified_at`` (UTC) of the files that a read under ``root`` scans."""
-    with _listing_in_few_tasks(spark):
-        files = spark.read.format("binaryFile").load(f"{literal_pattern(root)}/{pattern}")
-    return files.select(
-        source_path(spark, root).alias("path"),
-        F.col("length").alias("size_bytes"),
-        to_utc_clock("modificationTime").alias("modified_at"),
-    )
-
-
-def source_path(spark: SparkSession, root: str) -> Column:
+def source_path(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
     """For a table just read from files under ``root``: each row's file, relative to ``root``."""
     # The scan reports a URI, in which a plus sign stands for itself and not for a space.
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    root_path = F.regexp_replace(F.lit(qualified(spark, root).rstrip("/")), _SCHEME_AND_HOST, "")
-    return F.substr(F.regexp_replace(decoded, _SCHEME_AND_HOST, ""), F.length(root_path) + 2)
+    decoded = F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(decoded, _SCHEME_AND_HOST, "")
+    original = F.when(path.contains(_COPY_PREFIX), F.regexp_replace(path, _COPY_PATH, "$1")).otherwise(path)
+    return F.substr(original, F.lit(len(path_within(qualified(spark, root))) + 2))
 
 
 def write_parquet(rows: DataFrame, folder: str, mode: str = "error", partition_by: Sequence[str] = ()) -> DataFrame:
@@ -69,30 +77,69 @@ def write_parquet(rows: DataFrame, folder: str, mode: str = "error", partition_b
 
 def read_folders(spark: SparkSession, schema: StructType | str, *folders: str) -> DataFrame:
     """Read folders whose schema is known, which spares the job that would discover it."""
-    return _strict_reader(spark).schema(schema).parquet(*map(literal_pattern, folders))
+    return strict_reader(spark).schema(schema).parquet(*map(literal_pattern, folders))
 
 
-def _strict_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader that fails on damaged or vanished files, even if the session is set to skip them."""
-    return spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+def stored_columns(scan: DataFrame) -> list[str]:
+    """The columns that one file of a scan really has, read from its footer without starting a job."""
+    files, jvm = scan._jdf.inputFiles(), scan.sparkSession._jvm
+    if not files:
+        return scan.columns
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(files[0]))
+    settings = scan.sparkSession._jsparkSession.sessionState().newHadoopConf()
+    with closing(getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(settings, path)) as reader:
+        stored = reader.getFileMetaData().getSchema()
+        return [stored.getFieldName(at) for at in range(stored.getFieldCount())]
 
 
-def _first_file(spark: SparkSession, pattern: str) -> str:
-    """Return the first matched file, having made sure that there is one and that none is empty.
+def _scannable(spark: SparkSession, pattern: str) -> tuple[str, list[str]]:
+    """Return the first matched file and patterns for all, having made sure that there is one and none is empty.
 
     Scans fail on every other kind of damage, but pass over files of no bytes without a word.
     """
-    scanned = spark.read.format("binaryFile").load(pattern)
-    # Counted in the JVM, because fetching a long list of names into Python is slow.
-    listed = len(scanned._jdf.inputFiles())
-    if listed == 0:
+    root, below = split_pattern(pattern)
+    if not below and (size := file_size(spark, root)) is not None:
+        if size and not is_hidden(root):
+            return root, [pattern]
+        root, below = posixpath.dirname(root) or ".", literal_pattern(posixpath.basename(root))
+    if not matching_paths(spark, literal_pattern(root)):
+        raise FileNotFoundError(f"no file matches {pattern}")
+
+    root, files, hidden = qualified(spark, root), matched_files(spark, root, below), F.col("path").rlike(_HIDDEN_FILE)
+    first, empty, hidden_depths = files.agg(
+        F.min("path"),
+        F.min(F.when(F.col("size_bytes") == 0, F.col("path"))),
+        F.collect_set(F.when(hidden, F.size(F.split("path", "/")))),
+    ).first()
+    if first is None:
         raise FileNotFoundError(f"no file matches {pattern}")
-    if listed == 1 and estimated_bytes(scanned) > 0:
-        return unquote(scanned.inputFiles()[0])
-    filled, first = scanned.select("path").coalesce(parallel_tasks(spark)).selectExpr("count(*)", "min(path)").first()
-    if filled < listed:
-        raise DamagedFileError(f"{listed - filled} of the {listed} files that match {pattern} are empty")
-    return first
+    if empty is not None:
+        raise DamagedFileError(f"{root}/{empty} is empty")
+    if not hidden_depths:
+        return f"{root}/{first}", [pattern]
+
+    copies = qualified(spark, new_folder(spark, _COPIES)) + path_within(root)
+    to_copy = spread_by(files.where(hidden).select("path"), "path")
+    to_copy.mapInArrow(partial(_copy_files, root, copies), to_copy.schema).write.format("noop").mode("append").save()
+    copied = [f"{literal_pattern(copies)}{'/*' * (depth - 1)}/{_COPY_PREFIX}*" for depth in hidden_depths]
+    return _copy_of(copies, first) if is_hidden(first) else f"{root}/{first}", [pattern, *copied]
+
+
+def _copy_of(copies: str, path: str) -> str:
+    return posixpath.join(copies, posixpath.dirname(path), _COPY_PREFIX + posixpath.basename(path))
+
+
+def _copy_files(root: str, copies: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    (sources, source_top), (targets, target_top) = open_filesystem(root), open_filesystem(copies)
+    unfinished = f"{target_top}/{uuid.uuid4().hex}"
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            copy = _copy_of(target_top, path)
+            targets.create_dir(posixpath.dirname(copy))
+            with sources.open_input_file(f"{source_top}/{path}") as file, targets.open_output_stream(unfinished) as out:
+                out.upload(file)
+            targets.move(unfinished, copy)
+        yield batch
 
 
 def _listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:

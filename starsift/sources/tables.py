@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.sources.filesystem import literal_pattern
-from starsift.sources.parquet import read_folders, read_parquet
+from starsift.sources.parquet import read_folders, read_parquet, stored_columns
 
 SCHEMAS = {
     # The raw review export. It has no key, and any value may be null or corrupt.
@@ -43,8 +43,13 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a standard table under its declared schema."""
-    return read_folders(spark, SCHEMAS[name], _path(data_dir, name))
+    """Read a standard table under its declared types.
+
+    Columns that its files lack are left out, so a job that needs one fails instead of seeing nulls.
+    """
+    declared = read_folders(spark, SCHEMAS[name], _path(data_dir, name))
+    missing = set(declared.columns).difference(stored_columns(declared))
+    return declared.drop(*missing) if missing else declared
 
 
 def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starsift.operators.sizing import is_small
 from starsift.session import is_local
-from starsift.sources.parquet import write_parquet
+from starsift.sources.filesystem import literal_pattern, strict_reader
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -37,7 +37,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy cuts the lineage, outlives any executor and tells the optimiser its true size.
     """
-    return write_parquet(rows, new_folder(rows.sparkSession, "step"))
+    folder = new_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return strict_reader(rows.sparkSession).schema(rows.schema).parquet(literal_pattern(folder))
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:

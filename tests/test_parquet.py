@@ -8,13 +8,27 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
 from starsift.plans import scans
-from starsift.plans.summary import run_summary
+from starsift.plans.cleaning import clean_reviews_export
+from starsift.plans.compaction import review_files_compaction
+from starsift.plans.summary import all_sources_summary, product_summary_from_files, run_summary
 from starsift.sources.archive import unpack_files
 from starsift.sources.parquet import DamagedFileError, read_parquet, source_path, write_parquet
 from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize, shared_folder
 from tests.compare import assert_same_rows
-from tests.tables import LONG, TEXT, archived_shards, damaged_shards, frame, review, shard, write_files
+from tests.tables import (
+    LONG,
+    SHARD_COLUMNS,
+    TEXT,
+    archived_shards,
+    at,
+    damaged_shards,
+    frame,
+    review,
+    shard,
+    write_files,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -54,8 +68,54 @@ def test_a_damaged_file_fails_the_job(spark, tmp_path, damage):
     assert not (tmp_path / "out" / "_SUCCESS").exists()
 
 
+@pytest.mark.parametrize(
+    ("pattern", "numbers"),
+    [("*/*", [1, 2, 3, 4]), ("{a,c}/[^1]*.parquet", [2, 3]), ("a/_2.parquet", [2]), ("a", [1]), ("[ab]", [1, 4])],
+)
+def test_files_that_a_pattern_names_count_whatever_they_start_with(spark, tmp_path, pattern, numbers):
+    paths = ["a/1.parquet", "a/_2.parquet", "a/.3.parquet", "b/4.parquet"]
+    files = {path: shard([{"n": number}], {"n": LONG}) for number, path in enumerate(paths, 1)}
+    root = write_files(tmp_path, files | {"a/_SUCCESS": b"", "a/._SUCCESS.crc": b"made-up checksum"})
+    assert_same_rows(read_parquet(spark, f"{root}/{pattern}"), [(number,) for number in numbers])
+
+
+def landed(folder, files):
+    archive = [{"path": f"export/d1/{name}", "content": files[name], "modified_at": at()} for name in files]
+    return write_tables(folder, {"review_files": archive})
+
+
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        (scans.parquet_glob_scan, "total_votes"),
+        (scans.parquet_merged_schema_scan, "total_votes"),
+        (product_summary_from_files, "grand_total_votes"),
+        (all_sources_summary, "grand_total_votes"),
+        (review_files_compaction, "total_votes_sum"),
+    ],
+)
+def test_jobs_count_shards_with_hidden_names_and_fail_on_a_damaged_one(spark, tmp_path, query, column):
+    votes = {"x.parquet": 1, "_x.parquet": 10, ".x.parquet": 100}
+    files = {name: shard([review(total_votes=count)]) for name, count in votes.items()}
+    assert sum(row[column] for row in query(spark, landed(tmp_path / "sound", files)).collect()) == 111
+    with pytest.raises((Py4JJavaError, PySparkException), match="_bad.parquet"):
+        query(spark, landed(tmp_path / "damaged", files | {"_bad.parquet": damaged_shards()["cut_off"]})).collect()
+
+
+@pytest.mark.parametrize("name", ["_x.parquet", ".x.parquet"])
+def test_a_shard_with_a_hidden_name_can_set_the_columns(spark, tmp_path, name):
+    data_dir = landed(tmp_path, {name: shard([review()], {"review_id": TEXT}), "x.parquet": shard([review()])})
+    assert_same_rows(scans.parquet_glob_scan(spark, data_dir), [("r",), ("r",)])
+
+
+def test_a_job_fails_if_its_table_lacks_a_column_that_it_needs(spark, tmp_path):
+    columns = {name: kind for name, kind in SHARD_COLUMNS.items() if name != "total_votes"}
+    with pytest.raises(ValueError, match="total_votes"):
+        clean_reviews_export(spark, write_files(tmp_path, {"reviews.parquet": shard([review()], columns)}))
+
+
 def test_source_path_survives_awkward_names(spark, tmp_path):
-    paths = ["a b/100%.parquet", "é+ü/x%20y.parquet", "day=1/[1]#?.parquet"]
+    paths = ["a b/100%.parquet", "é+ü/x%20y.parquet", "day=1/[1]#?.parquet", "a b/_ %.parquet", "_c/.d.parquet"]
     root = write_files(tmp_path / "landing zone+1", dict.fromkeys(paths, shard([review()])))
     found = read_parquet(spark, f"{root}/*/*.parquet").select(source_path(spark, root))
     assert_same_rows(found, [(path,) for path in paths])
