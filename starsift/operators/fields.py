@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from starsift.functions.scalars import field
 
@@ -18,10 +18,13 @@ Conversion = FieldFunction | DataType | str
 
 def require_fields(rows: DataFrame, names: Iterable[str]) -> None:
     """Raise ``ValueError`` unless the table has a column for each name."""
-    present = rows.columns
+    _require_names(rows.columns, names)
+
+
+def _require_names(present: list[str], names: Iterable[str]) -> None:
     missing = [name for name in names if name not in present]
     if missing:
-        raise ValueError(f"missing fields {missing}; the table has {present}")
+        raise ValueError(f"missing fields {missing} among {present}")
 
 
 def select_fields(rows: DataFrame, *names: str) -> DataFrame:
@@ -55,11 +58,31 @@ def _convert(column: Column, conversion: Conversion) -> Column:
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Give the table exactly the declared columns and types, bound by name and never by position.
 
-    Unlike ``DataFrame.to``, this refuses a missing column rather than filling it with nulls.
+    That holds for the fields of structs too, also within arrays and maps. Unlike ``DataFrame.to``, this refuses
+    a missing column or field rather than filling it with nulls.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    selected = select_fields(rows, *declared.names)
-    return convert_fields(selected, {column.name: column.dataType for column in declared})
+    return rows.select(*_conformed_fields(field, rows.schema, declared))
+
+
+def _conformed_fields(get: Callable[[str], Column], given: StructType, declared: StructType) -> list[Column]:
+    _require_names(given.names, declared.names)
+    return [_conformed(get(name), given[name].dataType, declared[name].dataType).alias(name) for name in declared.names]
+
+
+def _conformed(value: Column, given: DataType, declared: DataType) -> Column:
+    """Rebuild structs before the cast, which would match their fields by position."""
+    match given, declared:
+        case _ if given == declared:
+            return value
+        case StructType(), StructType():
+            value = F.when(value.isNotNull(), F.struct(*_conformed_fields(value.getField, given, declared)))
+        case ArrayType(), ArrayType():
+            value = F.transform(value, lambda element: _conformed(element, given.elementType, declared.elementType))
+        case MapType(), MapType():
+            value = F.transform_keys(value, lambda key, _: _conformed(key, given.keyType, declared.keyType))
+            value = F.transform_values(value, lambda _, entry: _conformed(entry, given.valueType, declared.valueType))
+    return value.cast(declared)
 
 
 def python_function(function: Callable[[Any], Any], returns: DataType | str) -> FieldFunction:

@@ -1,9 +1,16 @@
 """Running a caller's SQL as steps of a DataFrame job."""
 
+import re
+
 from pyspark.sql import DataFrame
 
 INPUT_TABLE = "input_rows"
 
+# Matches quoted text and comments, to pass over them, and else a semicolon after which no more code follows.
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+_CLOSING_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?=(?>[\s;]|{_COMMENT})*\Z)", re.DOTALL)
+
 
 def apply_sql(rows: DataFrame, *statements: str, table_name: str = INPUT_TABLE) -> DataFrame:
     """Run Spark SQL queries in turn; each sees the result of the one before under ``table_name``.
@@ -14,7 +21,7 @@ def apply_sql(rows: DataFrame, *statements: str, table_name: str = INPUT_TABLE)
     if not table_name.isidentifier():
         raise ValueError(f"not a table name: {table_name!r}")
     for statement in statements:
-        query = statement.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
+        query = _CLOSING_SEMICOLON.sub(r"\1", statement).replace("{", "{{").replace("}", "}}")
         scoped = f"WITH `{table_name}` AS (SELECT * FROM {{rows}}) SELECT * FROM (\n{query}\n)"
         rows = rows.sparkSession.sql(scoped, rows=rows)
     return rows

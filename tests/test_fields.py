@@ -55,6 +55,16 @@ def test_conform_binds_by_name_and_is_idempotent(rows):
     assert conform(once, schema).dtypes == once.dtypes == [("a.b", "string"), ("n", "bigint")]
 
 
+def test_conform_binds_nested_fields_by_name(spark):
+    votes = "named_struct('helpful', 1, 'total', 9, 'extra', 0)"
+    nested = spark.sql(f"SELECT {votes} AS one, array({votes}, NULL) AS listed, map({votes}, {votes}) AS keyed")
+    wanted = "struct<total: bigint, helpful: string>"
+    conformed = conform(nested, f"one {wanted}, listed array<{wanted}>, keyed map<{wanted}, {wanted}>")
+    assert conformed.first() == ((9, "1"), [(9, "1"), None], {(9, "1"): (9, "1")})
+    with pytest.raises(ValueError, match="absent"):
+        conform(nested, "listed array<struct<absent: int>>")
+
+
 def test_python_functions_receive_nulls_and_whole_numbers(rows):
     kept = filter_fields(rows, {"n": python_function(lambda n: n is None or n > 0, "boolean")})
     described = convert_fields(kept, {"n": python_function(lambda n: repr(n), "string")})
@@ -82,6 +92,8 @@ def test_each_sql_step_sees_the_one_before_under_the_same_name(spark, rows):
     [
         ("SELECT '{rows} {0} {' FROM input_rows WHERE n = 1;\n", ["{rows} {0} {"]),
         ("SELECT max(n) FROM input_rows -- the greatest", [1]),
+        ("SELECT max(n) FROM input_rows; -- it's done; really", [1]),
+        ("SELECT '; -- kept' /* ; */; /* and */ ;\n", ["; -- kept"]),
         ("WITH known AS (SELECT n FROM input_rows WHERE n IS NOT NULL) SELECT count(*) FROM known", [2]),
         ("SELECT n FROM input_rows WHERE n = (SELECT min(n) FROM input_rows)", [-2]),
         ("SELECT input_rows.`a.b` FROM input_rows ORDER BY 1 DESC", [30, 20, 10]),
