@@ -1,19 +1,20 @@
 """Writing to a dataset in labelled steps that happen entirely or not at all."""
 
 import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsift.sources.filesystem import literal_pattern, matching_paths
+from starsift.sources.filesystem import file_size, literal_pattern, matching_paths
 
 _FOLDER_PATTERN = "[0-9]*.*.*"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write: the Parquet folder ``<number>.<kind>.<label>``."""
+    """One write: the Parquet folder ``<number>.<kind>.<label>``."""
 
     number: int
     kind: str
@@ -26,15 +27,30 @@ class CommitLog:
 
     Nothing is ever overwritten or removed. A write that stops midway leaves a folder without the
     ``_SUCCESS`` marker, which is passed over. There may be many readers, but only one writer at a time.
+    Opening the log lists one folder; a marker is looked for only when its commit is needed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        pattern = f"{literal_pattern(path)}/{_FOLDER_PATTERN}"
-        markers = matching_paths(spark, f"{pattern}/_SUCCESS")
-        self.commits = [_parse(posixpath.dirname(marker)) for marker in markers]
-        begun = [_parse(folder).number for folder in matching_paths(spark, pattern)]
-        self.next_number = max(begun, default=0) + 1
+        self.begun = [_parse(folder) for folder in matching_paths(spark, f"{literal_pattern(path)}/{_FOLDER_PATTERN}")]
+        self._spark = spark
+        self._finished: dict[int, bool] = {}
+
+    @property
+    def next_number(self) -> int:
+        """The number that the next write will have."""
+        return self.begun[-1].number + 1 if self.begun else 1
+
+    @property
+    def commits(self) -> list[Commit]:
+        """The finished writes, oldest first."""
+        return [commit for commit in self.begun if self.is_finished(commit)]
+
+    def is_finished(self, commit: Commit) -> bool:
+        """Tell whether a write that was begun counts."""
+        if commit.number not in self._finished:
+            self._finished[commit.number] = file_size(self._spark, f"{commit.folder}/_SUCCESS") is not None
+        return self._finished[commit.number]
 
     def folders(self) -> list[str]:
         """Return the folders of all commits, oldest first."""
@@ -42,14 +58,15 @@ class CommitLog:
 
     def find(self, label: str) -> Commit | None:
         """Return the commit made under this label, if there is one."""
-        return next((commit for commit in reversed(self.commits) if commit.label == label), None)
+        return next((one for one in reversed(self.begun) if one.label == label and self.is_finished(one)), None)
 
-    def append(self, rows: DataFrame, kind: str, label: str) -> None:
+    def append(self, rows: DataFrame, kind: str, label: str, partition_by: Sequence[str] = ()) -> None:
         """Write the rows as the next commit."""
-        folder = f"{self.path}/{self.next_number:010d}.{kind}.{quote(label, safe='')}"
-        self.next_number += 1
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        self.commits.append(_parse(folder))
+        commit = _parse(f"{self.path}/{self.next_number:010d}.{kind}.{quote(label, safe='')}")
+        self.begun.append(commit)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(commit.folder, partitionBy=list(partition_by) or None)
+        self._finished[commit.number] = True
 
 
 def _parse(folder: str) -> Commit:

@@ -1,31 +1,40 @@
 """A stored Parquet table whose rows can be replaced and deleted by key."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from starsift.operators.ranking import top_per_group
-from starsift.operators.sizing import is_small
+from starsift.operators.sizing import estimated_bytes, is_small
 from starsift.operators.skew import balanced_join, join_on
 from starsift.sources.commits import Commit, CommitLog
 from starsift.sources.filesystem import literal_pattern
 from starsift.sources.parquet import read_folders
 from starsift.sources.workspace import materialize
 
-# Kinds of commit: the whole table, one batch of changes, and all changes since the base in one.
-_BASE, _UPSERT, _FOLDED = "base", "upsert", "folded"
+BUCKET_BYTES = 64 << 20
+MAX_BUCKETS = 1 << 16
+
+# A commit's kind is <role>-<level>-<buckets>. An upsert has level 0, and folding gives the next level.
+_BASE, _CHANGES = "base", "changes"
 
 _BOOKKEEPING = StructType([StructField("_commit", LongType()), StructField("_deleted", BooleanType())])
+_BUCKET = StructField("_bucket", IntegerType())
 
 
 class KeyedTable:
     """A base table plus the batches of changes since, put together when it is read.
 
-    An upsert writes only the changed rows, so its cost follows the batch and not the table. Every write
-    carries a label and is skipped if that label is already stored, which makes retries safe. Null is a
-    key like any other. ``schema`` is needed only until the first write.
+    An upsert writes only the changed rows. Whatever exceeds ``bucket_bytes`` is partitioned by a hash of the key,
+    so a lookup reads only the buckets of its keys. More than ``fold_after`` commits of one level are folded into
+    one of the next, so a row is rewritten only logarithmically often.
+
+    Every write carries a label and is skipped if that label is already stored, which makes retries safe. Null is
+    a key like any other. ``schema`` is needed only until the first write.
     """
 
     def __init__(
@@ -35,21 +44,24 @@ class KeyedTable:
         keys: Sequence[str],
         schema: StructType | str | None = None,
         fold_after: int = 16,
+        bucket_bytes: int = BUCKET_BYTES,
     ):
         self._spark = spark
         self._keys = list(keys)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._fold_after = fold_after
+        self._bucket_bytes = bucket_bytes
         self._log = CommitLog(spark, path)
 
     @property
     def schema(self) -> StructType:
         """The table's columns."""
         if self._schema is None:
-            if not self._log.commits:
+            base, batches = self._needed_commits()
+            if not base + batches:
                 raise FileNotFoundError(f"nothing has been written to {self._log.path}")
-            last = self._spark.read.parquet(literal_pattern(self._log.commits[-1].folder))
-            self._schema = last.drop(*_BOOKKEEPING.names).schema
+            last = self._spark.read.parquet(literal_pattern((base + batches)[-1].folder))
+            self._schema = last.drop(*_BOOKKEEPING.names, _BUCKET.name).schema
         return self._schema
 
     def has(self, label: str) -> bool:
@@ -70,15 +82,17 @@ class KeyedTable:
     def rows_for(self, batch: DataFrame, before: str | None = None) -> DataFrame:
         """The rows of ``read`` under the keys of a stored batch, in which each key occurs once.
 
-        Files are narrowed to these keys first, so for a small batch the table is scanned but not shuffled.
+        Only the buckets of these keys are read, and for a small batch they are not shuffled.
         """
         base, batches = self._needed_commits(before)
-        keys = batch.select(self._keys)
-        changes = join_on(self._read_changes(batches), keys, self._keys, "semi", match_null=True)
+        keys, touched = batch.select(self._keys), None
+        if any(_buckets(commit) > 1 for commit in base + batches):
+            touched = keys.select(self._bucket(MAX_BUCKETS)).distinct().toArrow()[0].to_pylist()
+        changes = join_on(self._read_changes(batches, touched), keys, self._keys, "semi", match_null=True)
         if not base:
             return self._surviving(changes, batches)
         unchanged_keys = join_on(keys, changes.select(self._keys), self._keys, "anti", match_null=True)
-        untouched = balanced_join(self._read(base), unchanged_keys, self._keys, "semi", match_null=True)
+        untouched = balanced_join(self._read(base, touched), unchanged_keys, self._keys, "semi", match_null=True)
         return untouched.union(self._surviving(changes, batches))
 
     def upserted(self, label: str) -> DataFrame:
@@ -92,7 +106,7 @@ class KeyedTable:
         """
         where = F.lit(True) if where is None else where
         base, batches = self._needed_commits()
-        if is_small(self._read(base + batches)):
+        if all(_buckets(commit) == 1 for commit in base + batches) and is_small(self._read(base + batches)):
             stored = self.read()
         else:
             batch = materialize(batch)
@@ -103,7 +117,10 @@ class KeyedTable:
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make these rows the whole table. They may repeat a key."""
         if not self.has(label):
-            self._log.append(self._conformed(rows), _BASE, label)
+            rows = self._conformed(rows)
+            # Only a stored table tells its true size, and hence how many buckets it needs.
+            sized = rows if estimated_bytes(rows) <= self._bucket_bytes else materialize(rows)
+            self._append(sized, f"{_BASE}-0", label, estimated_bytes(sized))
 
     def upsert(self, rows: DataFrame, label: str, delete_where: Column | None = None) -> None:
         """Replace all stored rows of each given key by the one given row, or by none if it is to be deleted."""
@@ -111,10 +128,8 @@ class KeyedTable:
             return
         deleted = F.lit(False) if delete_where is None else F.coalesce(delete_where, F.lit(False))
         bookkeeping = {"_commit": F.lit(self._log.next_number).cast("long"), "_deleted": deleted}
-        self._log.append(self._conformed(rows).withColumns(bookkeeping), _UPSERT, label)
-        _, batches = self._needed_commits()
-        if len(batches) > self._fold_after:
-            self._log.append(self._latest(self._read_changes(batches)), _FOLDED, f"fold-{self._log.next_number}")
+        self._append(self._conformed(rows).withColumns(bookkeeping), f"{_CHANGES}-0", label, size=0)
+        self._fold_if_due(level=0)
 
     def accumulate(self, amounts: DataFrame, label: str, delete_where: Column | None = None) -> None:
         """Add one row of amounts per key to the stored ones. ``delete_where`` is asked of the sums."""
@@ -136,6 +151,26 @@ class KeyedTable:
         base, batches = self._needed_commits()
         return [commit.folder for commit in self._log.commits if commit not in base + batches]
 
+    def _fold_if_due(self, level: int) -> None:
+        run = [commit for commit in self._needed_commits()[1] if _level(commit) == level]
+        changes = self._read_changes(run)
+        size = estimated_bytes(changes)
+        if len(run) > self._fold_after or (level == 0 and size > self._bucket_bytes):
+            self._append(self._latest(changes), f"{_CHANGES}-{level + 1}", f"fold-{self._log.next_number}", size)
+            self._fold_if_due(level + 1)
+
+    def _append(self, rows: DataFrame, kind: str, label: str, size: int) -> None:
+        """Write rows of about ``size`` bytes. Numbers of buckets are powers of two, so each divides the greatest."""
+        buckets = min(2 ** math.ceil(math.log2(max(size / self._bucket_bytes, 1))), MAX_BUCKETS)
+        if buckets == 1:
+            self._log.append(rows, f"{kind}-1", label)
+        else:
+            bucketed = rows.withColumn(_BUCKET.name, self._bucket(buckets)).hint("rebalance", _BUCKET.name)
+            self._log.append(bucketed, f"{kind}-{buckets}", label, partition_by=[_BUCKET.name])
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self._keys)), F.lit(buckets))
+
     def _commit(self, label: str) -> Commit:
         commit = self._log.find(label)
         if commit is None:
@@ -143,26 +178,34 @@ class KeyedTable:
         return commit
 
     def _needed_commits(self, before: str | None = None) -> tuple[list[Commit], list[Commit]]:
-        """The last base, if any, and the batches of changes that apply to it."""
+        """The last base, if any, and the changes that apply to it. A fold stands for all of lower level before it."""
         end = self._log.next_number if before is None else self._commit(before).number
-        base, batches = [], []
-        for commit in self._log.commits:
-            if commit.number >= end:
-                break
-            if commit.kind == _BASE:
-                base, batches = [commit], []
-            elif commit.kind == _FOLDED:
-                batches = [commit]
-            else:
-                batches.append(commit)
-        return base, batches
-
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        return read_folders(self._spark, self.schema, *(commit.folder for commit in commits))
-
-    def _read_changes(self, batches: Sequence[Commit]) -> DataFrame:
-        schema = StructType([*self.schema, *_BOOKKEEPING])
-        return read_folders(self._spark, schema, *(commit.folder for commit in batches))
+        batches, level = [], 0
+        for commit in reversed(self._log.begun):
+            is_base = commit.kind.startswith(_BASE)
+            if commit.number < end and (is_base or _level(commit) >= level) and self._log.is_finished(commit):
+                if is_base:
+                    return [commit], batches
+                batches.insert(0, commit)
+                level = _level(commit)
+        return [], batches
+
+    def _read(self, commits: Sequence[Commit], touched: Sequence[int] | None = None) -> DataFrame:
+        return self._scan(self.schema, commits, touched)
+
+    def _read_changes(self, batches: Sequence[Commit], touched: Sequence[int] | None = None) -> DataFrame:
+        return self._scan(StructType([*self.schema, *_BOOKKEEPING]), batches, touched)
+
+    def _scan(self, schema: StructType, commits: Sequence[Commit], touched: Sequence[int] | None) -> DataFrame:
+        """The rows of the commits, but of bucketed ones only those near the ``touched`` of ``MAX_BUCKETS``."""
+        parts = [read_folders(self._spark, schema, *(commit.folder for commit in commits if _buckets(commit) == 1))]
+        for commit in (commit for commit in commits if _buckets(commit) > 1):
+            rows = read_folders(self._spark, StructType([*schema, _BUCKET]), commit.folder)
+            if touched is not None:
+                wanted = {-1, *(bucket % _buckets(commit) for bucket in touched)}
+                rows = rows.where(f"{_BUCKET.name} IN ({', '.join(map(str, wanted))})")
+            parts.append(rows.drop(_BUCKET.name))
+        return reduce(DataFrame.union, parts)
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         return top_per_group(changes, self._keys, [F.desc("_commit")], 1).drop("place")
@@ -172,10 +215,18 @@ class KeyedTable:
         return latest.where("NOT _deleted").drop(*_BOOKKEEPING.names)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        if self._schema is None and not self._log.commits:
+        if self._schema is None and not any(self._needed_commits()):
             self._schema = rows.schema
         return rows.to(self.schema.toNullable())
 
 
+def _level(commit: Commit) -> int:
+    return int(commit.kind.split("-")[1])
+
+
+def _buckets(commit: Commit) -> int:
+    return int(commit.kind.split("-")[2])
+
+
 def _add(amount: Column, stored: Column) -> Column:
     return F.coalesce(amount + stored, amount)
