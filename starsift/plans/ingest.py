@@ -1,11 +1,12 @@
 """Loading outside senders' shards, whose schemas drift, into one reviews dataset."""
 
+import io
 from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
@@ -16,12 +17,13 @@ from starsift.plans.scans import INBOX_PATTERN
 from starsift.sources.archive import unpack_review_files
 from starsift.sources.commits import CommitLog
 from starsift.sources.filesystem import open_filesystem, qualified
-from starsift.sources.footers import READABLE, inspect_footers, stored_type
+from starsift.sources.footers import READABLE, inspect_footers
 from starsift.sources.listing import list_files
 from starsift.sources.parquet import read_folders
+from starsift.sources.type_names import describe_columns
 from starsift.sources.workspace import new_folder
 
-INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+BAD_DATA = "bad_data"
 
 LOADED_SCHEMA = StructType([StructField("path", StringType()), *COMMON_SCHEMA])
 _DECISION_SCHEMA = "path string, row_groups int, reason string"
@@ -46,7 +48,7 @@ class ReviewIngest:
 
     def run(self) -> DataFrame:
         """Take in the new files, finish any run that was stopped, and return all loaded reviews."""
-        self._decisions.append(self._decide(), "files", f"run-{self._decisions.next_number}")
+        self._decisions.append(self.decide(), "files", f"run-{self._decisions.next_number}")
         for run in self._decisions.commits:
             if self._reviews.find(run.label):
                 continue
@@ -64,40 +66,102 @@ class ReviewIngest:
         """The files that the last run refused, each with its ``reason``."""
         return read_folders(self._spark, "path string, reason string", *self._quarantine.folders()[-1:])
 
-    def _decide(self) -> DataFrame:
+    def decide(self) -> DataFrame:
+        """The ``path``, ``row_groups`` and any ``reason`` for refusal of each file that is not loaded yet.
+
+        Nothing is written. The review fields are decoded on trial, so that a broken page condemns its file
+        before any row of it is loaded.
+        """
         files = list_files(self._spark, self._root, self._pattern)
         if self._decisions.commits:
             decided = read_folders(self._spark, _DECISION_SCHEMA, *self._decisions.folders())
             files = spread_by(files.join(decided.where("reason IS NULL"), "path", "anti"), "path")
-        return inspect_footers(files, self._root).select("path", "row_groups", _refusal().alias("reason"))
+        groups = _row_groups(inspect_footers(files, self._root).select("path", "row_groups", "status"))
+        tried = groups.mapInArrow(partial(_try_row_groups, self._root), _DECISION_SCHEMA)
+        return tried.groupBy("path", "row_groups").agg(F.min("reason").alias("reason"))
 
     def _load(self, files: DataFrame) -> DataFrame:
         """Read row group by row group with Arrow; a Spark scan needs all files to agree on their types."""
-        groups = files.where("row_groups > 0").selectExpr("path", "explode(sequence(0, row_groups - 1)) AS group")
-        return spread_by(groups, "path", "group").mapInArrow(partial(_read_row_groups, self._root), LOADED_SCHEMA)
+        groups = _row_groups(files.where("row_groups > 0"))
+        return groups.mapInArrow(partial(_read_row_groups, self._root), LOADED_SCHEMA)
+
+
+class StorageError(Exception):
+    """The storage failed to deliver a file's bytes, which says nothing about the file."""
+
+
+class _StoredFile(io.RawIOBase):
+    """Sets errors of the storage apart, since Arrow raises ``OSError`` for undecodable bytes too."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+
+    def readable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
 
+    def read(self, size: int | None = None) -> bytes:
+        try:
+            return self._file.read(size)
+        except OSError as error:
+            raise StorageError(str(error)) from error
 
-def _refusal() -> Column:
-    """Why an inspected file cannot be loaded, or null if it can."""
-    problems = []
+
+def _row_groups(files: DataFrame) -> DataFrame:
+    """One row per ``group`` of each file, spread over the tasks; a file without any has a null one."""
+    numbers = F.when(F.col("row_groups") > 0, F.sequence(F.lit(0), F.col("row_groups") - 1))
+    return spread_by(files.withColumn("group", F.explode_outer(numbers)), "path", "group")
+
+
+def _try_row_groups(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, top = open_filesystem(root)
+    for batch in batches:
+        reasons = []
+        for entry in batch.to_pylist():
+            with filesystem.open_input_file(f"{top}/{entry['path']}") as file:
+                reasons.append(refusal(file, entry["group"]) if entry["status"] == READABLE else entry["status"])
+        yield batch.select(["path", "row_groups"]).append_column("reason", pa.array(reasons, pa.string()))
+
+
+def refusal(file: pa.NativeFile, group: int | None) -> str | None:
+    """Why a row group of a file with a sound footer cannot be loaded, or ``None`` if it can."""
+    parquet = pq.ParquetFile(_StoredFile(file))
+    misfits = "; ".join(_misfits(parquet))
+    if misfits or group is None:
+        return misfits or None
+    try:
+        decoded = sum(map(len, _review_batches(parquet, group)))
+    except MemoryError:
+        raise
+    except (pa.ArrowException, OSError):
+        return BAD_DATA
+    return None if decoded == parquet.metadata.row_group(group).num_rows else BAD_DATA
+
+
+def _misfits(parquet: pq.ParquetFile) -> Iterator[str]:
+    names = {column["name"]: column["type"] for column in describe_columns(parquet)}
     for column in COMMON_SCHEMA:
-        stored = stored_type(F.lit(column.name))
-        accepted = [*INTEGER_TYPES, column.dataType.simpleString()]
-        missing = F.when(stored.isNull(), f"{column.name} is missing")
-        problems.append(missing.when(~stored.isin(accepted), F.concat(F.lit(f"{column.name} is "), stored)))
-    misfit = F.nullif(F.concat_ws("; ", *problems), F.lit(""))
-    return F.when(F.col("status") == READABLE, misfit).otherwise(F.col("status"))
+        stored = [field.type for field in parquet.schema_arrow if field.name == column.name]
+        if len(stored) != 1:
+            yield f"{column.name} is {'repeated' if stored else 'missing'}"
+        elif not pa.types.is_integer(stored[0]) and names[column.name] != column.dataType.simpleString():
+            yield f"{column.name} is {names[column.name]}"
+
+
+def _review_batches(parquet: pq.ParquetFile, group: int) -> Iterator[pa.RecordBatch]:
+    for rows in parquet.iter_batches(row_groups=[group], columns=REVIEW_FIELDS, use_threads=False):
+        yield rows.select(REVIEW_FIELDS).cast(to_arrow_schema(COMMON_SCHEMA))
 
 
 def _read_row_groups(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, top = open_filesystem(root)
-    schema = to_arrow_schema(LOADED_SCHEMA)
     for batch in batches:
         for path, group in zip(batch["path"].to_pylist(), batch["group"].to_pylist()):
             with pq.ParquetFile(f"{top}/{path}", filesystem=filesystem) as file:
-                for rows in file.iter_batches(row_groups=[group], columns=REVIEW_FIELDS, use_threads=False):
-                    values = [pa.repeat(path, len(rows)), *(rows[name] for name in REVIEW_FIELDS)]
-                    yield pa.record_batch(values, schema.names).cast(schema)
+                for rows in _review_batches(file, group):
+                    yield rows.add_column(0, "path", pa.repeat(path, len(rows)))
 
 
 def _inbox_ingest(spark: SparkSession, data_dir: str) -> ReviewIngest:
@@ -111,6 +175,4 @@ def review_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_files_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outside senders' shards that a load refuses, with the reasons to report back to them."""
-    ingest = _inbox_ingest(spark, data_dir)
-    ingest.run()
-    return ingest.quarantine()
+    return _inbox_ingest(spark, data_dir).decide().where("reason IS NOT NULL").select("path", "reason")

@@ -1,15 +1,17 @@
 """Loading shards with drifting schemas, and compacting small ones."""
 
+import io
 import os
 from collections import defaultdict
 from datetime import UTC, date, datetime
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from starsift.functions.reviews import REVIEW_FIELDS
 from starsift.plans.compaction import compact_files, review_files_compaction
-from starsift.plans.ingest import ReviewIngest, review_files_ingest, review_files_quarantine
+from starsift.plans.ingest import ReviewIngest, StorageError, refusal, review_files_ingest, review_files_quarantine
 from tests.compare import assert_same_rows
 from tests.stops import Stop, stopping_in
 from tests.tables import (
@@ -54,6 +56,36 @@ def test_files_are_loaded_by_column_name_or_quarantined_with_a_reason(spark, tmp
     assert_same_rows(job.quarantine(), refused)
 
 
+def test_a_broken_data_page_quarantines_its_file_whole_and_the_others_load(spark, tmp_path):
+    # Damaged on purpose: the second row group is overwritten, while the first and the footer stay sound.
+    sound = shard([review()] * 4, row_group_size=2)
+    page = pq.read_metadata(pa.BufferReader(sound)).row_group(1).column(0).data_page_offset
+    files = {
+        "broken.parquet": sound[:page] + b"\xff" * 20 + sound[page + 20 :],
+        "unsigned.parquet": shard([review(customer_id=2**64 - 1)], SHARD_COLUMNS | {"customer_id": pa.uint64()}),
+    }
+    for _ in range(2):
+        job = ingest(spark, tmp_path, files)
+        assert_same_rows(job.run().select("path", "customer_id"), [("unsigned.parquet", str(2**64 - 1))])
+        assert_same_rows(job.quarantine(), [("broken.parquet", "bad_data")])
+
+
+def test_a_failing_storage_condemns_no_file():
+    class FailingDisk(io.BytesIO):
+        def read(self, size=-1):
+            if 0 < self.tell() < 100:
+                raise OSError("made-up outage")
+            return super().read(size)
+
+    with pytest.raises(StorageError, match="outage"):
+        refusal(pa.PythonFile(FailingDisk(shard([review()])), "r"), 0)
+
+
+def test_listing_the_refused_files_writes_no_reviews(spark, sample_dir):
+    with stopping_in("reviews"):
+        assert review_files_quarantine(spark, sample_dir).count() > 0
+
+
 def test_a_rerun_loads_only_new_and_mended_files(spark, tmp_path):
     sound = shard([review()])
     ingest(spark, tmp_path, {"1.parquet": sound, "2.parquet": sound[:-9]}).run()
