@@ -1,4 +1,8 @@
-"""A product summary partitioned by month, of which late reviews rewrite only the months they touch."""
+"""A product summary partitioned by month, of which late reviews rewrite only the months they touch.
+
+Beside the summary, in ``_totals``, lie each delivery's counts and sums per month and product. A month is rebuilt from
+these, so no review is ever read twice.
+"""
 
 from datetime import date
 
@@ -6,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.times import month_of, start_of
-from starsift.operators.reviews import having, summary_aggregates, valid_reviews
-from starsift.sources.parquet import read_folders, write_parquet
+from starsift.operators.reviews import having, valid_reviews
+from starsift.operators.totals import added_totals, measures_from_totals, review_totals
+from starsift.sources.commits import CommitLog
+from starsift.sources.filesystem import literal_pattern, matching_paths
+from starsift.sources.parquet import read_folders
 from starsift.sources.tables import read_table
 from starsift.sources.workspace import new_folder
 from starsift.sql_terms import MEASURES, REVIEW_MONTH, VALID
@@ -15,34 +22,45 @@ from starsift.sql_terms import MEASURES, REVIEW_MONTH, VALID
 # The standard tables are treated as first summarised on this day, and backfilled with all that came since.
 FIRST_RUN_ON = date(2024, 12, 1)
 
+_KEYS = ("review_month", "product_id")
+
 
 def write_monthly_summary(reviews: DataFrame, output_dir: str) -> DataFrame:
     """Write and return the summary per month of writing and product, partitioned by ``review_month``."""
-    summary = _summarise(_dated(reviews), rewritten=False)
-    return write_parquet(summary, output_dir, partition_by=["review_month"])
+    if matching_paths(reviews.sparkSession, literal_pattern(output_dir)):
+        raise FileExistsError(f"{output_dir} already exists")
+    return _add_delivery(reviews, output_dir, "first-run", rewritten=False)
 
 
-def backfill_months(all_reviews: DataFrame, arrivals: DataFrame, output_dir: str) -> DataFrame:
-    """Recompute the months that valid ``arrivals`` fall in, and return the whole dataset.
+def backfill_months(arrivals: DataFrame, output_dir: str, label: str) -> DataFrame:
+    """Rewrite the months that valid ``arrivals`` fall in, and return the whole dataset.
 
-    ``all_reviews`` includes the arrivals. Months are computed afresh rather than added to, so a
-    backfill can be repeated. Files of other months are left alone.
+    Arrivals count once per ``label``, so a backfill can be repeated. Files of other months are left alone.
     """
-    touched = [month for (month,) in _dated(arrivals).select("review_month").distinct().collect()]
-    summary = _summarise(_dated(all_reviews).where(F.col("review_month").isin(touched)), rewritten=True)
-    writer = summary.write.option("partitionOverwriteMode", "dynamic").partitionBy("review_month")
-    writer.parquet(output_dir, mode="overwrite")
-    return read_folders(summary.sparkSession, summary.schema, output_dir).select(summary.columns)
-
-
-def _dated(reviews: DataFrame) -> DataFrame:
-    return valid_reviews(having(reviews, "reviewed_at")).withColumn("review_month", month_of("reviewed_at"))
-
-
-def _summarise(dated: DataFrame, rewritten: bool) -> DataFrame:
-    summary = dated.groupBy("review_month", "product_id").agg(*summary_aggregates())
+    return _add_delivery(arrivals, output_dir, f"backfill-{label}", rewritten=True)
+
+
+def _add_delivery(reviews: DataFrame, output_dir: str, label: str, rewritten: bool) -> DataFrame:
+    spark = reviews.sparkSession
+    dated = valid_reviews(having(reviews, "reviewed_at")).withColumn("review_month", month_of("reviewed_at"))
+    totals, deliveries = review_totals(dated, *_KEYS), CommitLog(spark, f"{output_dir}/_totals")
+    if not deliveries.find(label):
+        # In this order, a scan for some months skips the pages of the others.
+        deliveries.append(totals.sortWithinPartitions("review_month"), "totals", label)
+
+    delivered = read_folders(spark, totals.schema, deliveries.find(label).folder)
+    touched = [month for (month,) in delivered.select("review_month").distinct().collect()]
+    summary = (
+        read_folders(spark, totals.schema, *deliveries.folders())
+        .where(F.col("review_month").isin(touched))
+        .groupBy(*_KEYS)
+        .agg(*added_totals())
+        .select(*_KEYS, *measures_from_totals(), F.lit(rewritten).alias("rewritten"))
+    )
     # Rebalancing gives each month few files, and still splits a month that is too large for one task.
-    return summary.withColumn("rewritten", F.lit(rewritten)).hint("rebalance", "review_month")
+    writer = summary.hint("rebalance", "review_month").write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(output_dir, mode="overwrite", partitionBy="review_month")
+    return read_folders(spark, summary.schema, output_dir).select(summary.columns)
 
 
 def monthly_summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +69,7 @@ def monthly_summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "monthly-summary")
     is_new = F.isnotnull("received_at") & (F.col("received_at") >= start_of(FIRST_RUN_ON))
     write_monthly_summary(reviews.where(~is_new), folder)
-    return backfill_months(reviews, reviews.where(is_new), folder)
+    return backfill_months(reviews.where(is_new), folder, f"since-{FIRST_RUN_ON}")
 
 
 MONTHLY_SUMMARY_SQL = f"""

@@ -12,7 +12,7 @@ from starsift.operators.ranking import greatest_per_group
 from starsift.operators.skew import balanced_join
 from starsift.plans.incremental import StoredSummary
 from starsift.sources.arrivals import arrival_spans
-from starsift.sources.keyed_table import KeyedTable
+from starsift.sources.keyed_table import BUCKET_BYTES, KeyedTable
 from starsift.sources.tables import read_table
 from starsift.sources.workspace import materialize, new_folder
 from starsift.sql_terms import MEASURES, REVIEW_COLUMNS, VALID
@@ -20,6 +20,7 @@ from starsift.sql_terms import MEASURES, REVIEW_COLUMNS, VALID
 INITIAL_LOAD = "initial-load"
 
 _VALUES = [name for name in REVIEW_FIELDS if name != "review_id"]
+_IS_NEWER = "stored IS NULL OR change_id > stored.change_id"
 
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
@@ -36,29 +37,37 @@ class StoredReviews:
     arrives late cannot revive it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["review_id"])
+    def __init__(self, spark: SparkSession, path: str, bucket_bytes: int = BUCKET_BYTES):
+        self.table = KeyedTable(spark, path, ["review_id"], bucket_bytes=bucket_bytes)
 
     def load(self, reviews: DataFrame) -> None:
         """Start the table from an export, unless that has been done."""
         untouched = {"change_id": F.lit(None).cast("long"), "is_deleted": F.lit(False)}
         self.table.replace(reviews.select("review_id", *_VALUES).withColumns(untouched), INITIAL_LOAD)
 
-    def merge(self, changes: DataFrame, label: str) -> None:
-        """Apply those changes of a batch that are newer than the stored state."""
-        if not self.table.has(label):
+    def merge(self, changes: DataFrame, label: str, summary: StoredSummary | None = None) -> None:
+        """Apply those changes of a batch that are newer than the stored state, and correct a ``summary`` for them.
+
+        The batch is looked up once. The summary is written first, so after a stop between the two writes it is
+        skipped, while the table is still as it was and its write comes out the same.
+        """
+        if self.table.has(label):
+            return
+        if summary is None:
             offered = self.table.attach(deciding_changes(changes), where=F.isnotnull("change_id"))
-            self.table.upsert(offered.where("stored IS NULL OR change_id > stored.change_id"), label)
+            self.table.upsert(offered.where(_IS_NEWER), label)
+            return
+        decided = materialize(deciding_changes(changes))
+        stored = materialize(self.table.rows_for(decided))
+        changed_before = stored.where("change_id IS NOT NULL").selectExpr("review_id", "struct(change_id) AS stored")
+        applied = decided.join(changed_before, "review_id", "left").where(_IS_NEWER)
+        refresh_summary(summary, _live(stored), applied, label)
+        self.table.upsert(applied, label)
 
     def read(self) -> DataFrame:
         """The current reviews, each with the ``change_id`` that last set it, if any."""
         return _live(self.table.read())
 
-    def difference(self, label: str) -> tuple[DataFrame, DataFrame]:
-        """The reviews that a merged batch took away, and those that it put in."""
-        applied = self.table.upserted(label)
-        return _live(self.table.rows_for(applied, before=label)), _live(applied)
-
 
 def _live(rows: DataFrame) -> DataFrame:
     return rows.where("NOT is_deleted").drop("is_deleted")

@@ -1,5 +1,7 @@
 """A stored product summary that is kept current without reading old reviews again."""
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from starsift.functions.reviews import REVIEW_FIELDS
 from starsift.operators.reviews import valid_reviews
 from starsift.operators.skew import join_on
 from starsift.operators.totals import EXACT_RATIO, measures_from_totals, review_totals
+from starsift.sources.filesystem import literal_pattern, matching_paths
 from starsift.sources.keyed_table import KeyedTable
+from starsift.sources.parquet import read_folders
 from starsift.sources.tables import read_table
 from starsift.sources.workspace import new_folder
 
@@ -55,11 +59,18 @@ def _product_totals(reviews: DataFrame, sign: Column | int = 1) -> DataFrame:
     return review_totals(valid_reviews(reviews), "product_id", sign=sign, ratio_type=EXACT_RATIO)
 
 
+def yearly_deliveries(reviews: DataFrame) -> dict[str, DataFrame]:
+    """Land the reviews in one folder per year of receipt, and return each under a label."""
+    folder = new_folder(reviews.sparkSession, "deliveries")
+    reviews.withColumn("year", F.year("received_at")).write.parquet(folder, partitionBy="year")
+    landed = matching_paths(reviews.sparkSession, f"{literal_pattern(folder)}/year=*")
+    return {posixpath.basename(path): read_folders(reviews.sparkSession, reviews.schema, path) for path in landed}
+
+
 def product_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary after merging the export as one delivery per year of receipt."""
-    reviews = read_table(spark, data_dir, "reviews")
     summary = StoredSummary(spark, new_folder(spark, "summary"))
-    received_in = F.year("received_at")
-    for (year,) in reviews.select(received_in).distinct().collect():
-        summary.merge(reviews.where(received_in.eqNullSafe(year)), label=f"received-{year}")
+    needed = ("product_id", "star_rating", "helpful_votes", "total_votes", "received_at")
+    for label, delivery in yearly_deliveries(read_table(spark, data_dir, "reviews").select(*needed)).items():
+        summary.merge(delivery, label)
     return summary.read()

@@ -1,5 +1,7 @@
 """The stored reviews and their summary, both kept correct under a stream of changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,21 +15,12 @@ from starsift.streaming.runtime import start_batches
 def start_applying_changes(
     changes: DataFrame, initial_reviews: DataFrame, output_dir: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Merge each batch into ``reviews`` and correct ``summary`` for it. The first start loads both.
-
-    The summary is corrected from what the reviews table has recorded for the batch. So after a stop
-    between the two writes, the first is skipped and the second comes out as it would have.
-    """
+    """Merge each batch into ``reviews`` and correct ``summary`` for it. The first start loads both."""
     reviews = StoredReviews(changes.sparkSession, f"{output_dir}/reviews")
     summary = _summary(changes.sparkSession, output_dir)
     reviews.load(initial_reviews)
     summary.merge(initial_reviews, INITIAL_LOAD)
-
-    def apply(batch: DataFrame, label: str) -> None:
-        reviews.merge(batch, label)
-        summary.exchange(*reviews.difference(label), label)
-
-    return [start_batches(changes, apply, output_dir, interval)]
+    return [start_batches(changes, partial(reviews.merge, summary=summary), output_dir, interval)]
 
 
 def read_changed_summary(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Keeping stored summaries and reviews current across reruns, stops and late data."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from starsift.plans.backfill import backfill_months, write_monthly_summary
 from starsift.plans.changes import StoredReviews, deciding_changes, refresh_summary
 from starsift.plans.history import review_versions, versions_as_of
-from starsift.plans.incremental import StoredSummary
+from starsift.plans.incremental import StoredSummary, yearly_deliveries
 from starsift.sources.arrivals import arrival_spans
 from tests.compare import assert_same_rows
+from tests.plans import counting_rows
 from tests.stops import Stop, stopping_in
 from tests.tables import at, change, frame, review
 
@@ -32,6 +34,19 @@ def test_deliveries_count_once_across_stops_and_reruns(spark, tmp_path):
     assert_same_rows(StoredSummary(spark, path).read(), [("A", 4, 1, 3.5, 0.5), (None, 2, 1, 5.0, 0.5)])
 
 
+def test_merges_and_backfills_never_open_an_earlier_delivery_again(spark, tmp_path):
+    reviews = frame(spark, [review(received_at=received) for received in (at(), at(days=365), None)])
+    summary, monthly = StoredSummary(spark, f"{tmp_path}/summary"), f"{tmp_path}/monthly"
+    deliveries = yearly_deliveries(reviews)
+    assert len(deliveries) == 3
+    for label, delivery in deliveries.items():
+        summary.merge(delivery, label)
+        dataset = backfill_months(delivery, monthly, label)
+        for file in delivery.inputFiles():
+            Path(file.removeprefix("file://")).write_bytes(b"overwritten on purpose")
+    assert summary.read().first().grand_total_votes == dataset.first().grand_total_votes == 6
+
+
 def test_withdrawing_a_huge_ratio_leaves_no_trace(spark, tmp_path):
     summary = StoredSummary(spark, str(tmp_path))
     huge = frame(spark, [review(helpful_votes=2**31 - 1, total_votes=1)] * 1000)
@@ -74,6 +89,17 @@ def test_late_older_changes_neither_overwrite_nor_revive(spark, tmp_path, order)
     assert_same_rows(stored.read().select("review_id", "total_votes", "change_id"), expected)
 
 
+def test_a_few_changes_are_looked_up_once_and_in_a_small_part_of_the_reviews(spark, tmp_path):
+    reviews = frame(spark, [review(review_id=str(number)) for number in range(50_000)])
+    stored, summary = StoredReviews(spark, f"{tmp_path}/reviews", 10_000), StoredSummary(spark, f"{tmp_path}/summary")
+    stored.load(reviews)
+    summary.merge(reviews, "export")
+    with counting_rows(spark) as counted:
+        stored.merge(feed(spark, change(1, "delete", "7")), "batch", summary)
+    assert 0 < counted["read"] < 50_000 / 20
+    assert summary.read().first().total_helpful_votes == stored.read().count() == 49_999
+
+
 def test_a_stop_in_mid_merge_leaves_the_last_table_readable(spark, tmp_path):
     StoredReviews(spark, f"{tmp_path}/reviews").load(frame(spark, [review()]))
     with stopping_in("reviews"), pytest.raises(Stop):
@@ -94,8 +120,8 @@ def test_backfill_rewrites_only_touched_months_and_can_be_repeated(spark, tmp_pa
         (date(2024, 4, 1), "B", 2, True),
         (date(2024, 5, 1), "A", 2, True),
     ]
-    for arrivals in (late, late, []):
-        dataset = backfill_months(frame(spark, early + late), frame(spark, arrivals), str(folder))
+    for arrivals, label in ((late, "late"), (late, "late"), ([], "none")):
+        dataset = backfill_months(frame(spark, arrivals), str(folder), label)
         assert_same_rows(dataset.select("review_month", "product_id", "grand_total_votes", "rewritten"), expected)
     assert untouched and {file: file.stat().st_mtime_ns for file in untouched} == untouched
 
