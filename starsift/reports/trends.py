@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.scalars import or_zero, ratio
 from starsift.functions.times import day_of, epoch_micros, month_number, month_of
+from starsift.operators.ranking import top_per_group
 from starsift.operators.reviews import rated_reviews
 from starsift.operators.running import running_sum, with_preceding
 from starsift.sources.tables import read_table
@@ -21,6 +22,12 @@ BURST_MIN_REVIEWS = 5
 BURST_FACTOR = 5
 BURST_PRIOR_DAYS = 28
 
+# A shift needs this many reviews on either side.
+SHIFT_MIN_REVIEWS = 10
+
+# Up to this many reviews of one product, 38 digits suffice to compare the strengths of its shifts as fractions.
+_EXACT_REVIEWS = 2**30
+
 
 def monthly_trend(reviews: DataFrame) -> DataFrame:
     """Per product and month, the mean rating of that month, of the trailing quarter and of all so far."""
@@ -57,6 +64,40 @@ def find_bursts(reviews: DataFrame) -> DataFrame:
     )
 
 
+def find_shifts(reviews: DataFrame) -> DataFrame:
+    """Per product, the date that best splits its ratings into an earlier and a later mean.
+
+    A split's ``strength`` is the squared error that it explains. Of equally strong ones the earliest wins, which
+    is decided on fractions, because rounding could part strengths that are equal.
+    """
+    by_date = Window.partitionBy("product_id").orderBy("shift_date")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sides = {}
+    for side, name in (("count", "review_count"), ("sum", "rating_sum")):
+        sides[f"{side}_before"] = F.sum(name).over(earlier)
+        sides[f"{side}_after"] = F.sum(name).over(whole) - F.sum(name).over(earlier)
+    splits = _per_period(reviews, day_of("reviewed_at").alias("shift_date")).withColumns(sides)
+
+    # The strength is gap^2 / pairs / total, and the total is the same for all splits of a product.
+    before, after = (F.col(name).cast("decimal(16,0)") for name in ("count_before", "count_after"))
+    gap, pairs, total = F.col("sum_after") * before - F.col("sum_before") * after, before * after, before + after
+    square, divisor = gap.cast("decimal(19,0)") * gap.cast("decimal(19,0)"), pairs.cast("decimal(18,0)")
+    fraction = F.struct(F.call_function("div", square, divisor), square % divisor / divisor)
+    measured = splits.where(F.least("count_before", "count_after") >= SHIFT_MIN_REVIEWS).select(
+        "product_id",
+        "shift_date",
+        "count_before",
+        "count_after",
+        ratio("sum_before", "count_before").alias("mean_before"),
+        ratio("sum_after", "count_after").alias("mean_after"),
+        (gap.cast("double") ** 2 / pairs / total).alias("strength"),
+        F.when(total <= _EXACT_REVIEWS, fraction).alias("exact"),
+    )
+    order = [F.desc("exact"), F.when(F.isnull("exact"), F.col("strength")).desc(), F.asc("shift_date")]
+    return top_per_group(measured, ["product_id"], order, 1).drop("exact", "place")
+
+
 def with_earlier_rating(reviews: DataFrame) -> DataFrame:
     """Each rated review with the count and mean rating of its product's strictly earlier reviews."""
     rated = rated_reviews(reviews, "product_id", "reviewed_at").select(
@@ -92,6 +133,11 @@ def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_bursts(read_table(spark, data_dir, "reviews"))
 
 
+def product_rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date on which each product's rating changed most clearly."""
+    return find_shifts(read_table(spark, data_dir, "reviews"))
+
+
 def rating_at_review_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each review, the mean rating that its product showed when it was written."""
     return with_earlier_rating(read_table(spark, data_dir, "reviews"))
@@ -123,6 +169,19 @@ BURSTS_SQL = f"""
     QUALIFY review_count >= 5 AND 28 * review_count >= 5 * prior_count
 """
 
+STRONGEST_SHIFTS_SQL = f"""
+    WITH dated AS (SELECT *, reviewed_at::DATE AS written_on FROM ({_DATED_SQL}))
+    SELECT product_id, shift_date,
+           count(*) FILTER (written_on < shift_date) AS count_before,
+           count(*) FILTER (written_on >= shift_date) AS count_after,
+           avg(rating) FILTER (written_on < shift_date) AS mean_before,
+           avg(rating) FILTER (written_on >= shift_date) AS mean_after,
+           (mean_after - mean_before) ** 2 * count_before * count_after / count(*) AS strength
+    FROM (SELECT DISTINCT product_id, written_on AS shift_date FROM dated) JOIN dated USING (product_id)
+    GROUP BY product_id, shift_date HAVING count_before >= 10 AND count_after >= 10
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY round(strength, 10) DESC, shift_date) = 1
+"""
+
 EARLIER_RATING_SQL = f"""
     SELECT *, count(*) OVER earlier AS earlier_count, avg(rating) OVER earlier AS earlier_mean_rating
     FROM ({_DATED_SQL})

@@ -49,6 +49,7 @@ STATEMENTS = {
     trends.product_rating_trend: trends.MONTHLY_TREND_SQL,
     trends.rating_at_review_time: trends.EARLIER_RATING_SQL,
     trends.review_bursts: trends.BURSTS_SQL,
+    trends.product_rating_shifts: trends.STRONGEST_SHIFTS_SQL,
     categories.category_summary_cube: categories.SUMMARY_CUBE_SQL,
     categories.top_products_by_category: categories.BEST_PRODUCTS_SQL,
     categories.verified_rating_gap: categories.VERIFIED_GAP_SQL,
