@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from starsift.plans import audit, backfill, changes, cleaning, compaction, incremental, ingest, summary
+from starsift.plans import audit, backfill, changes, cleaning, compaction, erasure, incremental, ingest, summary
 from starsift.plans.scans import EXPORT_PATTERN, INBOX_PATTERN
 from starsift.session import build_session
 from starsift.sources.parquet import read_parquet, write_parquet
@@ -72,13 +72,15 @@ def _publish_summary(spark: SparkSession, summary_dir: str, output_dir: str, mod
 
 
 @command
-def _monthly(spark: SparkSession, input_pattern: str, output_dir: str, arrivals: str | None = None) -> None:
-    """Write the summary by month or, given a pattern of arrivals, rewrite the months that they touch."""
-    reviews = read_parquet(spark, input_pattern)
-    if arrivals is None:
-        backfill.write_monthly_summary(reviews, output_dir)
-    else:
-        backfill.backfill_months(reviews, read_parquet(spark, arrivals), output_dir)
+def _monthly(spark: SparkSession, input_pattern: str, output_dir: str) -> None:
+    """Write the summary by month of writing."""
+    backfill.write_monthly_summary(read_parquet(spark, input_pattern), output_dir)
+
+
+@command
+def _backfill(spark: SparkSession, input_pattern: str, output_dir: str, label: str) -> None:
+    """Add a delivery to a summary by month, once per label, and rewrite the months that it touches."""
+    backfill.backfill_months(read_parquet(spark, input_pattern), output_dir, label)
 
 
 @command
@@ -114,6 +116,12 @@ def _compact(spark: SparkSession, root: str, output_dir: str, pattern: str = EXP
     write_parquet(account, f"{output_dir}/account")
 
 
+@command
+def _erase(spark: SparkSession, customers: str, root: str, output_dir: str, pattern: str = EXPORT_PATTERN) -> None:
+    """Rewrite the shards of a landing folder in place without the listed customers, and write an account."""
+    write_parquet(erasure.erase_customers(read_parquet(spark, customers), root, pattern), output_dir)
+
+
 @command
 def _stream_summary(spark: SparkSession, input_dir: str, output_dir: str, interval: str | None = None) -> None:
     """Keep the product summary current as review files land."""

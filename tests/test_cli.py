@@ -35,10 +35,11 @@ def run(command_line, data_dir):
         ("quarantine ~/reviews.parquet ~/out", {"accepted": 2, "quarantine": 1}),
         ("deduplicate ~/reviews.parquet ~/out", {"latest": 2}),
         ("monthly ~/reviews.parquet ~/out", {"review_month=2024-03-01": 1}),
-        ("monthly ~/reviews.parquet ~/out --arrivals ~/reviews.parquet", {"review_month=2024-03-01": 1}),
+        ("backfill ~/reviews.parquet ~/out monday", {"review_month=2024-03-01": 1}),
         ("audit ~/landing ~/out", {"files": 2, "columns": 14, "drift": 0}),
         ("ingest ~/landing ~/out --pattern */*/*", {"reviews/*": 6}),
         ("compact ~/landing ~/out", {"reviews": 3, "account": 1}),
+        ("erase ~/reviews.parquet ~/landing ~/out", {"": 1, "../landing/export/d1": 0, "../landing/inbox/d1": 3}),
         ("query reports.quality.review_field_profile ~ ~/out", {"": 6}),
     ],
 )
