@@ -18,7 +18,8 @@ from starsift.operators.sizing import is_small
 from starsift.operators.sketches import frequent_values
 from starsift.session import shuffle_partitions
 
-MIN_HOT_SHARE = 1 / 4096
+# A key is hot if it has more rows than one task should get. Spark's largest sketch can tell that down to this share.
+MIN_HOT_SHARE = 1 / 65_536
 
 # A hot key is cut finer than one task's fair share, because several pieces may hash to the same task.
 PIECES_PER_TASK = 4
