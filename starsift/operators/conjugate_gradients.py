@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.sources.workspace import materialize_measured
+from starsift.sources.workspace import Scratch, materialize_measured
 
 MAX_STEPS = 1000
 
@@ -26,15 +26,18 @@ def conjugate_gradients(system: DataFrame, multiply: Callable[[DataFrame], DataF
         "curvature": F.expr("sum(value * image)"),
     }
     last_slope = step = float("inf")
-    for _ in range(MAX_STEPS):
-        scaled = state.withColumn("value", F.expr("residual / diagonal"))
-        stored, measured = materialize_measured(scaled.join(multiply(scaled).toDF("id", "image"), "id"), **measures)
-        if measured["worst_error"] <= tolerance:
-            return stored.selectExpr("id", "solution AS value")
-        slope = measured["slope"]
-        momentum = slope / last_slope
-        step, last_slope = slope / (measured["curvature"] - momentum * slope / step), slope
-        state = _advance(stored, momentum, step)
+    with Scratch() as scratch:
+        for _ in range(MAX_STEPS):
+            scaled = state.withColumn("value", F.expr("residual / diagonal"))
+            imaged = scaled.join(multiply(scaled).toDF("id", "image"), "id")
+            stored, measured = materialize_measured(imaged, scratch.store, **measures)
+            if measured["worst_error"] <= tolerance:
+                return scratch.keep(stored).selectExpr("id", "solution AS value")
+            scratch.release_all_but(stored)
+            slope = measured["slope"]
+            momentum = slope / last_slope
+            step, last_slope = slope / (measured["curvature"] - momentum * slope / step), slope
+            state = _advance(stored, momentum, step)
     raise RuntimeError(f"no convergence: values may still be off by {measured['worst_error']:g}")
 
 

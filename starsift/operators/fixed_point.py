@@ -9,10 +9,10 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.sources.workspace import materialize, materialize_measured
+from starsift.sources.workspace import Scratch, materialize_measured
 
 JOBS_PER_JUMP = 4
 MAX_JUMPS = 200
@@ -27,28 +27,32 @@ def solve_fixed_point(
     1, have a Euclidean length within ``tolerance``.
     """
     values = start
-    for _ in range(MAX_JUMPS):
-        results = [values]
-        for _ in range(JOBS_PER_JUMP):
-            for _ in range(updates_per_job):
-                values = update(values)
-            values = materialize(values)
-            results.append(values)
-        values, change = _extrapolate(results)
-        if change <= tolerance:
-            return values
+    with Scratch() as scratch:
+        for _ in range(MAX_JUMPS):
+            results = [values]
+            for _ in range(JOBS_PER_JUMP):
+                for _ in range(updates_per_job):
+                    values = update(values)
+                values = scratch.store(values)
+                results.append(values)
+            stored, mix, change = _extrapolate(results, scratch)
+            if change <= tolerance:
+                return scratch.keep(stored).select("id", mix)
+            scratch.release_all_but(stored)
+            values = stored.select("id", mix)
     raise RuntimeError(f"no convergence: values still change by {change:g} after {MAX_JUMPS} jumps")
 
 
-def _extrapolate(results: Sequence[DataFrame]) -> tuple[DataFrame, float]:
-    """The best mix of successive results, and the length of the change that it leaves."""
+def _extrapolate(results: Sequence[DataFrame], scratch: Scratch) -> tuple[DataFrame, Column, float]:
+    """Successive results stored side by side, their best mix, and the length of the change that it leaves."""
     names = [f"value_{number}" for number in range(len(results))]
     changes = [f"({new} - {old}) / greatest(1, abs({names[-1]}))" for old, new in zip(names, names[1:])]
     products = ", ".join(f"coalesce(sum({one} * {other}), 0)" for one in changes for other in changes)
-    stored, measured = materialize_measured(_side_by_side(results, names), products=F.expr(f"array({products})"))
+    side_by_side = _side_by_side(results, names)
+    stored, measured = materialize_measured(side_by_side, scratch.store, products=F.expr(f"array({products})"))
     weights, change = _least_change(np.reshape(measured["products"], (len(changes), len(changes))))
     mix = sum(weight * F.col(name) for weight, name in zip(weights.tolist(), names[1:]))
-    return stored.select("id", mix.alias("value")), change
+    return stored, mix.alias("value"), change
 
 
 def _side_by_side(results: Sequence[DataFrame], names: Sequence[str]) -> DataFrame:

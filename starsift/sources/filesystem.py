@@ -23,28 +23,28 @@ def strict_reader(spark: SparkSession) -> DataFrameReader:
 
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The bytes in a file, or ``None`` if the path names a folder or nothing."""
-    filesystem, location = _hadoop_location(spark, path)
+    filesystem, location = hadoop_location(spark, path)
     return filesystem.getFileStatus(location).getLen() if filesystem.isFile(location) else None
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """Spell a path out with its file system, so that it names the same place on every machine."""
-    filesystem, location = _hadoop_location(spark, path)
+    filesystem, location = hadoop_location(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List a handful of paths by pattern, in order. Data files are listed by ``list_files`` instead."""
-    filesystem, location = _hadoop_location(spark, pattern)
+    filesystem, location = hadoop_location(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or ())
 
 
 def move_if_present(spark: SparkSession, source: str, target: str) -> bool:
     """Give a file or folder another name, and tell whether there was one."""
-    filesystem, location = _hadoop_location(spark, source)
+    filesystem, location = hadoop_location(spark, source)
     if not filesystem.exists(location):
         return False
-    if not filesystem.rename(location, _hadoop_location(spark, target)[1]):
+    if not filesystem.rename(location, hadoop_location(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
     return True
 
@@ -61,6 +61,7 @@ def path_within(qualified_path: str) -> str:
     return _URI.fullmatch(qualified_path)["path"].rstrip("/")
 
 
-def _hadoop_location(spark: SparkSession, path: str):
+def hadoop_location(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -2,13 +2,14 @@
 
 import tempfile
 import uuid
-from typing import Any
+from collections.abc import Callable
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starsift.operators.sizing import is_small
 from starsift.session import is_local
-from starsift.sources.filesystem import literal_pattern, strict_reader
+from starsift.sources.filesystem import hadoop_location, literal_pattern, strict_reader
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -32,14 +33,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/starsift/{spark.conf.get('spark.app.id')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_table(rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    """Write the rows as Parquet to a folder that does not exist yet, and return them from there."""
+    rows.write.options(**options).parquet(folder)
+    return strict_reader(rows.sparkSession).schema(rows.schema).parquet(literal_pattern(folder))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them in the shared folder and return the stored table.
 
     The copy cuts the lineage, outlives any executor and tells the optimiser its true size.
     """
-    folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return strict_reader(rows.sparkSession).schema(rows.schema).parquet(literal_pattern(folder))
+    return write_table(rows, new_folder(rows.sparkSession, "step"))
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
@@ -47,8 +52,50 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize the rows, and take the named aggregates over all of them in the same pass."""
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed), observation.get
+    return store(observed), observation.get
+
+
+class Scratch:
+    """Stored tables that are needed only within a ``with`` block. It removes just the folders that it made."""
+
+    def __init__(self, write: Callable[..., DataFrame] = write_table) -> None:
+        self._write = write
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame, **options: Any) -> DataFrame:
+        """Compute the rows once and return them as a stored table.
+
+        Spark knows the size of a stored lookup, so it broadcasts a small one. With a large one, both sides of a
+        join come straight from a shuffle, which lets it split the partitions of hot keys.
+        """
+        folder = new_folder(rows.sparkSession, "scratch")
+        table = self._write(rows, folder, **options)
+        self._folders[table] = folder
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table from ``store`` outlast the block."""
+        del self._folders[table]
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables from ``store`` that nothing will read again."""
+        for table in tables:
+            filesystem, folder = hadoop_location(table.sparkSession, self._folders.pop(table))
+            filesystem.delete(folder, True)
+
+    def release_all_but(self, table: DataFrame) -> None:
+        """Remove all tables but one, such as the latest state of a loop."""
+        self.release(*(other for other in self._folders if other is not table))

@@ -14,7 +14,7 @@ from starsift.session import default_settings
 from starsift.sources.tables import read_table
 from starsift.sql_terms import HELPFULNESS, RATED, RATING, USABLE
 from tests.compare import assert_same_rows, sql_rows
-from tests.tables import at, frame, review, vote
+from tests.tables import at, frame, read_rows, review, vote
 
 EARLY = "reviewed_at < DATE '2024-07-01'"
 RECENT = "reviewed_at >= DATE '2024-07-01'"
@@ -285,6 +285,15 @@ def test_planted_fakes_score_above_honest_reviews_and_count_for_less(spark):
     assert summary.mean_rating > 3.2 and 2.5 < summary.discounted_rating < 2.7
 
 
+def test_reviews_that_moderators_took_for_fakes_score_higher(spark, sample_dir):
+    verdicts = sorted(read_rows(sample_dir, "review_verdicts"), key=lambda verdict: verdict["verdict_id"])
+    is_fake = {verdict["review_id"]: verdict["is_fake"] for verdict in verdicts}
+    scored = suspicion.suspicious_review_scores(spark, sample_dir).collect()
+    fake, honest = ([row.suspicion for row in scored if is_fake.get(row.review_id) is side] for side in (True, False))
+    area_under_curve = (np.sign(np.subtract.outer(fake, honest)).mean() + 1) / 2
+    assert area_under_curve > 0.7
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_every_rated_review_gets_one_score_between_0_and_1(spark, awkward_dir):
     scored = suspicion.suspicious_review_scores(spark, awkward_dir).collect()
