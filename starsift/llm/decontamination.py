@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from starsift.llm.documents import IDENTITY, read_corpus_table, without
 from starsift.llm.expressions import sha256_of_list
-from starsift.llm.phrase_index import build_index, find_phrases, indexed_documents
-from starsift.llm.scratch import store
+from starsift.llm.phrase_index import build_index, find_phrases, index_segments, indexed_documents
+from starsift.llm.scratch import Scratch, store
 from starsift.sources.workspace import new_folder
 
 WINDOW_WORDS = 10
@@ -37,12 +37,9 @@ def find_contamination(index: DataFrame, benchmark: DataFrame, window: int = WIN
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """Return the rows in which ``find_contamination`` hits no word, with all their columns."""
-    found = find_contamination(_new_index(docs), benchmark, window, slop)
-    return without(docs, store(found.where("n_hit > 0").select(*IDENTITY)))
-
-
-def _new_index(docs: DataFrame) -> DataFrame:
-    return build_index(docs, new_folder(docs.sparkSession, "index"))
+    with Scratch() as scratch:
+        found = find_contamination(scratch.store(index_segments(docs), packed=True), benchmark, window, slop)
+        return without(docs, store(found.where("n_hit > 0").select(*IDENTITY)))
 
 
 def _covered(spans: Column) -> Column:
@@ -59,7 +56,7 @@ def _covered(spans: Column) -> Column:
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many of its words and which items it shares with the benchmark."""
-    index = _new_index(read_corpus_table(spark, data_dir, "documents"))
+    index = build_index(read_corpus_table(spark, data_dir, "documents"), new_folder(spark, "index"))
     return find_contamination(index, read_corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",

@@ -35,8 +35,13 @@ _TO_TERMS = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for by
 
 def build_index(docs: DataFrame, folder: str, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """Index every word of every document in a new folder of Parquet files, and return that table."""
+    return write_step(index_segments(docs, segment_bytes), folder, packed=True)
+
+
+def index_segments(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
+    """The rows of an index. They must be stored before use, so that every search sees the same segment numbers."""
     segments = map_chunks(identified_texts(docs), segment_bytes, _segment, _SEGMENT)
-    return write_step(segments.withColumn("segment", F.monotonically_increasing_id()), folder, packed=True)
+    return segments.withColumn("segment", F.monotonically_increasing_id())
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:

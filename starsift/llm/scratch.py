@@ -1,12 +1,9 @@
 """Stored steps of the corpus jobs. They lie in the shared folder, so losing an executor loses none of them."""
 
-from typing import Self
-
 from pyspark.sql import DataFrame
 
 from starsift.session import default_settings
-from starsift.sources.parquet import read_folders
-from starsift.sources.workspace import new_folder
+from starsift.sources import workspace
 
 # Rows are long here, so Python gets few at a time. Once a step is stored, its shuffle files are of no more use.
 STEP_SETTINGS = {
@@ -26,42 +23,17 @@ _PACKED_ROW_OPTIONS = {
 
 def store(rows: DataFrame, *, packed: bool = False) -> DataFrame:
     """Compute the rows once and return them as a stored table that lasts as long as the application's folder."""
-    return write_step(rows, new_folder(rows.sparkSession, "result"), packed=packed)
+    return write_step(rows, workspace.new_folder(rows.sparkSession, "result"), packed=packed)
 
 
 def write_step(rows: DataFrame, folder: str, *, packed: bool = False) -> DataFrame:
     """Write the rows to a folder that does not exist yet, and return them from there."""
     with default_settings(rows.sparkSession, STEP_SETTINGS):
-        rows.write.options(**(_PACKED_ROW_OPTIONS if packed else {})).parquet(folder)
-    return read_folders(rows.sparkSession, rows.schema, folder)
+        return workspace.write_table(rows, folder, **(_PACKED_ROW_OPTIONS if packed else {}))
 
 
-class Scratch:
-    """Stored tables that are needed only within a ``with`` block. It removes just the folders that it made."""
+class Scratch(workspace.Scratch):
+    """Steps that are needed only within a ``with`` block. Its ``store`` takes ``packed`` too."""
 
     def __init__(self) -> None:
-        self._folders: dict[DataFrame, str] = {}
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *error) -> None:
-        self.release(*self._folders)
-
-    def store(self, rows: DataFrame, *, packed: bool = False) -> DataFrame:
-        """Compute the rows once and return them as a stored table.
-
-        Spark knows the size of a stored lookup, so it broadcasts a small one. With a large one, both sides of a
-        join come straight from a shuffle, which lets it split the partitions of hot keys.
-        """
-        folder = new_folder(rows.sparkSession, "scratch")
-        table = write_step(rows, folder, packed=packed)
-        self._folders[table] = folder
-        return table
-
-    def release(self, *tables: DataFrame) -> None:
-        """Remove tables from ``store`` that nothing will read again."""
-        for table in tables:
-            spark = table.sparkSession
-            folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._folders.pop(table))
-            folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        super().__init__(write_step)
