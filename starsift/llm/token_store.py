@@ -24,13 +24,13 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starsift.llm.documents import identified_texts, or_empty, read_corpus_table
 from starsift.llm.scratch import Scratch, write_step
-from starsift.llm.tokenizing import TextEncoder
+from starsift.llm.tokenizing import TextEncoder, load_tokenizer
 from starsift.llm.words import as_bytes, text_chunks
 from starsift.operators.sizing import estimated_bytes
 from starsift.session import parallel_tasks
@@ -51,6 +51,7 @@ SAMPLE_TEXT_BYTES = 8192
 DICTIONARY_BYTES = 64 << 10
 
 INDEX = "doc_id long, start long, n_tokens long, shard long, offset long, size long"
+_FRAMES = "doc_id long, text_key long, n_tokens long, frame binary"
 
 # Frames that lie side by side are fetched in reads of about this many bytes.
 _READ_BYTES = 2 << 20
@@ -72,7 +73,8 @@ def write_tokens(
     filesystem, top = open_filesystem(folder)
     if filesystem.get_file_info(top).type != fs.FileType.NotFound:
         raise FileExistsError(f"{folder} exists")
-    encoder = TextEncoder(tokenizer_file, end_id)
+    tokenizer = load_tokenizer(tokenizer_file)
+    encoder = TextEncoder(tokenizer, end_id, {})
     dictionary = train_dictionary(encoder.encode(_sample_texts(docs)))
     filesystem.create_dir(f"{top}/shards")
     with filesystem.open_output_stream(f"{top}/dictionary.zstd", compression=None) as file:
@@ -80,10 +82,12 @@ def write_tokens(
     header = MAGIC + bytes([encoder.id_type.itemsize]) + hashlib.sha256(dictionary).digest()
 
     with Scratch() as scratch:
-        compress = partial(_compress, TextEncoder(tokenizer_file, end_id), dictionary)
-        compressed = identified_texts(docs).mapInArrow(compress, "doc_id long, text_key long, n_tokens long, frame binary")
+        # A Python worker loads a broadcast once, whereas a tokenizer and its known words per task would pile up.
+        encoder_parts = spark.sparkContext.broadcast((tokenizer, end_id, {}))
+        compressed = identified_texts(docs).mapInArrow(partial(_compress, encoder_parts, dictionary), _FRAMES)
         # Ranges are found by a pass of their own, which must not encode the texts again. The task parts repeated rows.
         frames = scratch.store(compressed.withColumn("task", F.spark_partition_id()), packed=True)
+        encoder_parts.unpersist()
         shards = max(math.ceil(estimated_bytes(frames) / shard_bytes), parallel_tasks(spark))
         order = (F.col("doc_id").asc_nulls_last(), "text_key", "task")
         ordered = frames.repartitionByRange(shards, *order).sortWithinPartitions(*order)
@@ -117,21 +121,22 @@ def train_dictionary(samples: list[bytes]) -> bytes:
         return bytes(8) + b"".join(samples)[:DICTIONARY_BYTES]
 
 
-def _sample_texts(docs: DataFrame) -> list[bytes]:
-    text = or_empty("text").cast("binary")
+def _sample_texts(docs: DataFrame) -> pa.Array:
+    text = or_empty("text")
     drawn = docs.select(text.alias("text"), F.xxhash64("doc_id", text).alias("draw"))
     # Thinning first keeps the tasks from each sending a whole sample.
     thinned = drawn.where(F.pmod("draw", F.lit(max(docs.count() // (2 * SAMPLE_DOCUMENTS), 1))) == 0)
     short = thinned.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-    return [bytes(row.text) for row in short.orderBy("draw").take(SAMPLE_DOCUMENTS)]
+    return pa.array([row.text for row in short.orderBy("draw").take(SAMPLE_DOCUMENTS)], pa.string())
 
 
-def _compress(encoder: TextEncoder, dictionary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compress(parts: Broadcast, dictionary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder = TextEncoder(*parts.value)
     compressor = zstandard.ZstdCompressor(
         COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
     )
     for chunk in text_chunks(batches):
-        encoded = encoder.encode(as_bytes(chunk["text"]))
+        encoded = encoder.encode(chunk["text"])
         n_tokens = pa.array([len(ids) // encoder.id_type.itemsize for ids in encoded], pa.int64())
         frames = pa.array([compressor.compress(ids) for ids in encoded], pa.binary())
         yield chunk.drop_columns("text").append_column("n_tokens", n_tokens).append_column("frame", frames)

@@ -1,18 +1,34 @@
 """Encoding texts as serialized token ids with a tokenizer of the ``tokenizers`` library."""
 
-from collections.abc import Sequence
-from itertools import chain, filterfalse
+import os
+from collections.abc import Iterator, Sequence
+from itertools import filterfalse
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# A task forgets the words it has encoded when they number this many.
+from starsift.llm.words import as_bytes, split_words
+
+# An encoder forgets the words it has encoded when they number this many.
 REMEMBERED_WORDS = 600_000
 
+# The library's result takes about a kilobyte even for one word, so it gets only this many texts at a time.
+_TEXTS_AT_ONCE = 256
+
 # White space of every kind next to letters, digits, marks and signs.
 _PROBE = " One two's\t3 45.\n\n(Four)  ́é ΟΔΟΣ 's\r\n-\x0b- 語\x0c語 "
 
 
+def load_tokenizer(file: str) -> Tokenizer:
+    """Load a tokenizer that neither pads nor cuts texts, whatever its file says."""
+    tokenizer = Tokenizer.from_file(file)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokenizer
+
+
 def id_type(tokenizer: Tokenizer, end_id: int) -> np.dtype:
     """The narrower of the two little-endian unsigned types that holds every id."""
     return np.dtype("<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
@@ -25,39 +41,42 @@ def ignores_white_space(tokenizer: Tokenizer) -> bool:
 
 
 class TextEncoder:
-    """Gives a text the ids that the tokenizer gives it without special tokens, padding or truncation, and an end id.
+    """Gives a text the ids that the tokenizer gives it without adding special tokens, and an end id.
 
-    If the tokenizer ignores white space, a task encodes each distinct word only once, which is several times
-    faster. One text of every batch is then also encoded whole, and a difference is an error.
+    If the tokenizer ignores white space, each distinct word is encoded only once and remembered in ``known``. One
+    text of every batch is then also encoded whole, and a difference is an error.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int) -> None:
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.no_padding()
-        self._tokenizer.no_truncation()
+    def __init__(self, tokenizer: Tokenizer, end_id: int, known: dict[bytes, bytes]) -> None:
+        self._tokenizer = tokenizer
         self.id_type = id_type(self._tokenizer, end_id)
         self._end = np.array([end_id], self.id_type).tobytes()
         self._by_word = ignores_white_space(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._known = known
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The ids of each text in UTF-8, serialized as ``id_type``."""
-        encoded = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, serialized as ``id_type``."""
+        # Spark runs a task on every core already, and each further thread would hoard memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoded = self._encode_by_word(texts) if self._by_word else self._encode_whole(as_bytes(texts))
         return [ids + self._end for ids in encoded]
 
-    def _encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
-        strings = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
+    def _encode_whole(self, texts: Sequence[bytes]) -> Iterator[bytes]:
+        for at in range(0, len(texts), _TEXTS_AT_ONCE):
+            strings = [text.decode(errors="replace") for text in texts[at : at + _TEXTS_AT_ONCE]]
+            for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False):
+                yield np.array(encoding.ids, self.id_type).tobytes()
 
-    def _encode_by_word(self, texts: Sequence[bytes]) -> list[bytes]:
+    def _encode_by_word(self, texts: pa.Array) -> Sequence[bytes]:
         if len(self._known) >= REMEMBERED_WORDS:
             self._known.clear()
-        split = [text.split() for text in texts]
-        new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(split))))
+        words = split_words(texts)
+        vocabulary = as_bytes(words.vocabulary)
+        new = list(filterfalse(self._known.__contains__, vocabulary))
         self._known.update(zip(new, self._encode_whole(new)))
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
+        by_word = pa.array(map(self._known.__getitem__, vocabulary), pa.binary()).take(words.ids)
+        encoded = as_bytes(pc.binary_join(pa.ListArray.from_arrays(words.bounds, by_word), b""))
         # The last text of a chunk is the one that may be of any length.
-        if len(texts) > 1 and encoded[:1] != self._encode_whole(texts[:1]):
+        if len(texts) > 1 and encoded[0] != next(self._encode_whole(as_bytes(texts[:1]))):
             raise ValueError("the tokenizer encodes a text otherwise than its words")
         return encoded
