@@ -54,7 +54,8 @@ _FOR_RATES, _FOR_CELL, _FOR_BAND, _FOR_STRENGTHS = range(4)
 class Sampler:
     """Predictions are averaged over ``samples`` sweeps, which follow ``burn_in`` sweeps from one table per dish.
 
-    A task works on about ``task_tokens`` tokens at a time, and needs some hundred bytes for each.
+    A task works on about ``task_tokens`` tokens at a time, and needs some hundred bytes for each. Raise it with
+    the corpus, so that the blocks of this size stay fewer than a million.
     """
 
     burn_in: int = 2

@@ -2,7 +2,7 @@
 
 Tokens get dense numbers and are dealt out to *bands*. A pair lies in the *cell* of its two bands, as in a block
 matrix, so even the commonest token is spread over a whole row and column. Documents are handled in *blocks*, which
-send each distinct token or pair once however often they have it. Thus nothing frequent makes a task large.
+send each distinct token or pair once however often they have it. So a task gets at most one row from each block.
 
 Tokens are told apart by a 64-bit hash.
 """
@@ -154,17 +154,11 @@ def _pair_up(grid: Grid, block: int, rows: Iterator[tuple[str, Record]]) -> Reco
     for reply in listed["replies"]:
         numbers[reply["places"]], counts[reply["places"]] = reply["numbers"], reply["counts"]
 
-    places, bands = np.divmod(numbers, grid.bands)
-    cell_size = grid.width**2
-    # Every text closes with END, so rolling the tokens puts END before each first one.
-    as_context, as_token = bands * grid.bands * cell_size + places * grid.width, bands * cell_size + places
-    pairs = as_context[np.roll(own["tokens"], 1)] + as_token[own["tokens"]]
-    order = np.argsort(pairs)
-    pairs = pairs[order]
+    order, cells, pairs = _sorted_pairs(own["tokens"], numbers, grid)
     owners = np.repeat(np.arange(len(own["lengths"]), dtype=np.int32), own["lengths"])[order]
-    firsts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    firsts = np.flatnonzero(np.diff(cells, prepend=-1) | np.diff(pairs, prepend=-1))
     in_training = np.add.reduceat(~np.array(own["held_out"])[owners], firsts, dtype=np.int32)
-    cells, pairs = np.divmod(pairs[firsts], cell_size)
+    cells, pairs = cells[firsts], pairs[firsts]
     requests = [
         {"cell": cell, "block": block, "gaps": np.diff(pairs[part], prepend=0), "counts": in_training[part]}
         for cell, part in _runs(cells)
@@ -174,6 +168,18 @@ def _pair_up(grid: Grid, block: int, rows: Iterator[tuple[str, Record]]) -> Reco
     return {"block": block, "owners": owners, "repeats": repeats, "documents": documents, "requests": requests}
 
 
+def _sorted_pairs(tokens: np.ndarray, numbers: np.ndarray, grid: Grid) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The position, cell and pair of each token, ordered by cell and pair."""
+    places, bands = np.divmod(numbers, grid.bands)
+    # Every text closes with END, so rolling the tokens puts END before each first one.
+    contexts = np.roll(tokens, 1)
+    pairs = places[contexts] * grid.width + places[tokens]
+    cells = (bands[contexts] * grid.bands + bands[tokens]).astype(np.min_scalar_type(grid.bands**2))
+    order = np.argsort(pairs)
+    order = order[np.argsort(cells[order], kind="stable")]
+    return order, cells[order].astype(np.int64), pairs[order]
+
+
 def _unigram_scores(block: Record, counts: np.ndarray, grid: Grid) -> list[Record]:
     starts = np.cumsum(block["lengths"]) - block["lengths"]
     logs = np.log10((counts + 1) / (grid.train_tokens + grid.known_tokens + 1))
