@@ -31,7 +31,8 @@ class KeyedTable:
 
     An upsert writes only the changed rows. Whatever exceeds ``bucket_bytes`` is partitioned by a hash of the key,
     so a lookup reads only the buckets of its keys. More than ``fold_after`` commits of one level are folded into
-    one of the next, so a row is rewritten only logarithmically often.
+    one of the next, so a row is rewritten only logarithmically often. In an ``additive`` table, an upserted row is
+    added to the stored one instead of replacing it, so counters can move without any lookup.
 
     Every write carries a label and is skipped if that label is already stored, which makes retries safe. Null is
     a key like any other. ``schema`` is needed only until the first write.
@@ -45,12 +46,14 @@ class KeyedTable:
         schema: StructType | str | None = None,
         fold_after: int = 16,
         bucket_bytes: int = BUCKET_BYTES,
+        additive: bool = False,
     ):
         self._spark = spark
         self._keys = list(keys)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._fold_after = fold_after
         self._bucket_bytes = bucket_bytes
+        self._additive = additive
         self._log = CommitLog(spark, path)
 
     @property
@@ -132,11 +135,12 @@ class KeyedTable:
         self._fold_if_due(level=0)
 
     def accumulate(self, amounts: DataFrame, label: str, delete_where: Column | None = None) -> None:
-        """Add one row of amounts per key to the stored ones. ``delete_where`` is asked of the sums."""
+        """Add one row of amounts per key to the stored ones, by a lookup. ``delete_where`` is asked of the sums."""
+        if self._additive:
+            raise ValueError("an additive table takes amounts through upsert")
         if self.has(label):
             return
-        names = [name for name in self.schema.names if name not in self._keys]
-        sums = {name: _add(F.col(name), F.col("stored")[name]) for name in names}
+        sums = {name: _add(F.col(name), F.col("stored")[name]) for name in self._values}
         self.upsert(self.attach(self._conformed(amounts)).withColumns(sums), label, delete_where)
 
     def compact(self) -> None:
@@ -151,12 +155,16 @@ class KeyedTable:
         base, batches = self._needed_commits()
         return [commit.folder for commit in self._log.commits if commit not in base + batches]
 
+    @property
+    def _values(self) -> list[str]:
+        return [name for name in self.schema.names if name not in self._keys]
+
     def _fold_if_due(self, level: int) -> None:
-        run = [commit for commit in self._needed_commits()[1] if _level(commit) == level]
+        run = [commit for commit in self._needed_commits()[1] if commit.kind.startswith(f"{_CHANGES}-{level}-")]
         changes = self._read_changes(run)
         size = estimated_bytes(changes)
         if len(run) > self._fold_after or (level == 0 and size > self._bucket_bytes):
-            self._append(self._latest(changes), f"{_CHANGES}-{level + 1}", f"fold-{self._log.next_number}", size)
+            self._append(self._merged(changes), f"{_CHANGES}-{level + 1}", f"fold-{self._log.next_number}", size)
             self._fold_if_due(level + 1)
 
     def _append(self, rows: DataFrame, kind: str, label: str, size: int) -> None:
@@ -185,7 +193,7 @@ class KeyedTable:
             is_base = commit.kind.startswith(_BASE)
             if commit.number < end and (is_base or _level(commit) >= level) and self._log.is_finished(commit):
                 if is_base:
-                    return [commit], batches
+                    return ([], [commit, *batches]) if self._additive else ([commit], batches)
                 batches.insert(0, commit)
                 level = _level(commit)
         return [], batches
@@ -207,12 +215,16 @@ class KeyedTable:
             parts.append(rows.drop(_BUCKET.name))
         return reduce(DataFrame.union, parts)
 
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        return top_per_group(changes, self._keys, [F.desc("_commit")], 1).drop("place")
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        """One row per key: the latest, or the sum of all."""
+        if not self._additive:
+            return top_per_group(changes, self._keys, [F.desc("_commit")], 1).drop("place")
+        sums = (F.sum(name).alias(name) for name in self._values)
+        return changes.groupBy(self._keys).agg(*sums, F.max("_commit").alias("_commit")).to(changes.schema)
 
     def _surviving(self, changes: DataFrame, batches: Sequence[Commit]) -> DataFrame:
-        latest = self._latest(changes) if len(batches) > 1 else changes
-        return latest.where("NOT _deleted").drop(*_BOOKKEEPING.names)
+        merged = self._merged(changes) if len(batches) > 1 else changes
+        return merged.where("_deleted IS NOT TRUE").drop(*_BOOKKEEPING.names)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         if self._schema is None and not any(self._needed_commits()):

@@ -1,8 +1,5 @@
 """A clean, duplicate-free dataset of reviews with their category, appended to as reviews arrive."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,14 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from starsift.functions.reviews import REVIEW_FIELDS, helpfulness
 from starsift.operators.reviews import clean_reviews
 from starsift.operators.sizing import is_small
+from starsift.operators.skew import balanced_join
 from starsift.plans.cleaning import CLEAN_REVIEWS_SQL, rejected_reviews
-from starsift.sources.filesystem import literal_pattern
+from starsift.sources.commits import CommitLog
+from starsift.sources.filesystem import literal_pattern, strict_reader
 from starsift.sources.tables import read_table
+from starsift.sources.workspace import materialize
 from starsift.streaming.replay import replay
-from starsift.streaming.runtime import start_appending
-
-# A stream's hot products are not known in advance, so a large catalog is joined with all keys salted.
-CATALOG_SALTS = 16
+from starsift.streaming.runtime import advance_state, start_appending, start_batches
 
 
 def start_cleaning(
@@ -27,35 +24,43 @@ def start_cleaning(
 
     Copies are dropped however late they come, so the state on disk holds a key for each distinct review.
     """
-    clean = clean_reviews(reviews).select(*REVIEW_FIELDS)
-    distinct = clean.mapInArrow(_drop_nearby_copies, clean.schema).dropDuplicates()
-    enriched = _with_category(distinct.withColumn("helpfulness", helpfulness()), products)
+    clean = CommitLog(reviews.sparkSession, f"{output_dir}/clean")
+
+    def append(batch: DataFrame, label: str) -> None:
+        if clean.find(label):
+            advance_state(batch)
+        else:
+            clean.append(with_category(batch.withColumn("helpfulness", helpfulness()), products), "rows", label)
+
     return [
-        start_appending(enriched, output_dir, "clean", interval),
+        start_batches(_first_arrivals(clean_reviews(reviews).select(*REVIEW_FIELDS)), append, output_dir, interval),
         start_appending(rejected_reviews(reviews), output_dir, "quarantine", interval),
     ]
 
 
 def read_clean_reviews(spark: SparkSession, output_dir: str) -> DataFrame:
     """The clean dataset as of the last finished batch."""
-    return spark.read.parquet(literal_pattern(f"{output_dir}/clean"))
+    return strict_reader(spark).parquet(*map(literal_pattern, CommitLog(spark, f"{output_dir}/clean").folders()))
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out copies within each task. A stream's ``dropDuplicates`` would send them all to one."""
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+def with_category(batch: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``product_category``. A large catalog is first narrowed to the batch's products, where it lies."""
+    catalog = products.select("product_id", "product_category")
+    if not is_small(catalog):
+        batch = materialize(batch)
+        catalog = materialize(catalog.join(batch.select("product_id").distinct(), "product_id", "semi"))
+    return balanced_join(batch, catalog, ["product_id"], "left").select(*batch.columns, "product_category")
 
 
-def _with_category(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    columns = [*reviews.columns, "product_category"]
-    catalog, keys = products.select("product_id", "product_category"), ["product_id"]
-    if not is_small(catalog):
-        reviews = reviews.withColumn("salt", F.pmod(F.hash(*REVIEW_FIELDS), CATALOG_SALTS))
-        catalog = catalog.withColumn("salt", F.explode(F.lit(list(range(CATALOG_SALTS)))))
-        keys.append("salt")
-    return reviews.join(catalog, keys, "left").select(columns)
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch that first has it.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle. In a stream, the current time is
+    that of the batch, and stays the same when the batch is run again.
+    """
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    seen = stamped.groupBy(*rows.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return seen.where("is_new").drop("is_new")
 
 
 def stream_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

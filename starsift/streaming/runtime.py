@@ -19,6 +19,10 @@ BatchHandler = Callable[[DataFrame, str], None]
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 
 
+class OutOfOrderError(RuntimeError):
+    """Rows that were on time landed only after much later ones, when the job no longer waited for them."""
+
+
 def read_parquet_stream(
     spark: SparkSession, pattern: str, schema: StructType | None = None, max_files: int | None = None
 ) -> DataFrame:
@@ -52,14 +56,18 @@ def start_upserting(
 
     def upsert(batch: DataFrame, label: str) -> None:
         if table.has(label):
-            # Spark's state moves on only if the batch is computed, even when its rows are already stored.
-            batch.write.format("noop").mode("append").save()
+            advance_state(batch)
         else:
             table.upsert(batch, label)
 
     return start_batches(aggregates, upsert, output_dir, interval)
 
 
+def advance_state(batch: DataFrame) -> None:
+    """Compute a batch whose rows are already stored, because only then does Spark's state move on."""
+    batch.write.format("noop").mode("append").save()
+
+
 def start_batches(rows: DataFrame, handle: BatchHandler, output_dir: str, interval: str | None) -> StreamingQuery:
     """Pass each micro-batch to ``handle``, which must cope with getting the last one again after a stop."""
     writer = rows.writeStream.outputMode("update").foreachBatch(
@@ -74,16 +82,27 @@ def checkpoint_folder(output_dir: str, name: str) -> str:
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    """Wait until all queries have ended. If one fails or its watermark drops rows, stop all and raise the error."""
     running = list(queries)
     try:
         while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
+            running = [query for query in running if not _has_ended(query)]
     finally:
         for query in running:
             query.stop()
 
 
+def _has_ended(query: StreamingQuery) -> bool:
+    ended = query.awaitTermination(timeout=1)
+    for batch in query.recentProgress:
+        if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+            raise OutOfOrderError(
+                f"batch {batch.batchId} had rows from before {batch.eventTime['watermark']}, which are not counted; "
+                "run the job into a new folder, with files landing in order of receipt"
+            )
+    return ended
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     with default_settings(spark, _stream_settings(spark, checkpoint, interval)):

@@ -16,6 +16,15 @@ MAX_PAUSE = "30 minutes"
 
 _CLOSED = "closed_sessions"
 
+# In the state, each aggregate goes by the name of its function.
+_STATE_LAYOUT = [
+    ("customer_id", "bigint"),
+    ("min", "timestamp_ntz"),
+    ("max", "timestamp_ntz"),
+    ("count", "bigint"),
+    ("sum", "bigint"),
+]
+
 # Each task merges its own rows into sessions first, so a very active account sends few rows to its state.
 _PRE_MERGE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
@@ -41,8 +50,15 @@ def read_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
     """The closed sessions and, from the checkpoint, those still open. Call it while the job is stopped."""
     closed = spark.read.parquet(literal_pattern(f"{output_dir}/{_CLOSED}"))
     state = spark.read.format("statestore").load(checkpoint_folder(output_dir, _CLOSED))
-    # In the state, each aggregate goes by the name of its function.
-    return closed.union(state.select("value.*").select("customer_id", "min", "max", "count", "sum"))
+    return closed.union(sessions_in_state(state.select("value.*")))
+
+
+def sessions_in_state(state: DataFrame) -> DataFrame:
+    """The sessions in rows of Spark's state, whose layout is private to Spark and therefore checked."""
+    sessions = state.drop("session_window")
+    if sessions.dtypes != _STATE_LAYOUT:
+        raise RuntimeError(f"cannot read open sessions: this Spark stores {sessions.dtypes}, not {_STATE_LAYOUT}")
+    return sessions
 
 
 def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,39 +1,44 @@
 """Live vote counters per review, in which a voter's later vote replaces their earlier one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starsift.functions.reviews import helpfulness
-from starsift.operators.votes import BALLOT, STANDING_VOTES_SQL, VOTE_ORDER, standing_votes
+from starsift.operators.ranking import greatest_per_group
+from starsift.operators.reviews import having
+from starsift.operators.votes import BALLOT, STANDING_VOTES_SQL, VOTE_ORDER
 from starsift.sources.keyed_table import KeyedTable
 from starsift.sources.tables import read_table
+from starsift.sources.workspace import Scratch
 from starsift.streaming.replay import replay
 from starsift.streaming.runtime import start_batches
 
-_STANDING_SCHEMA = (
-    "review_id string, voter_id bigint, voted_at timestamp_ntz, vote_id bigint, "
-    "is_helpful boolean, was_helpful boolean"
-)
+_STANDING_SCHEMA = "review_id string, voter_id bigint, is_helpful boolean, was_helpful boolean"
 _COUNTER_SCHEMA = "review_id string, total_votes bigint, helpful_votes bigint"
 
 
 def start_tally(votes: DataFrame, output_dir: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Keep each voter's standing vote in ``standing`` and each review's counts in ``counters``.
+    """Keep each review's counts in ``counters``. A batch adds its differences to them, and reads none.
 
-    A standing vote is stored with the one it replaced, so a batch moves the counters by differences and
-    never recounts a review, however many votes it has. A vote may be replaced at any later time, which
-    is why these rows live in a table and not in watermarked state.
+    Standing votes lie in Spark's keyed state, which never expires, as a vote may be replaced at any later time.
+    That state also tells what stood before the batch, except for the few voters who have voted both ways on a
+    review. Their votes are looked up in the table ``standing``.
     """
     standing = KeyedTable(votes.sparkSession, f"{output_dir}/standing", BALLOT, _STANDING_SCHEMA)
     counters = _counter_table(votes.sparkSession, output_dir)
 
     def apply(batch: DataFrame, label: str) -> None:
-        if not standing.has(label):
-            standing.upsert(_newer_votes(standing.attach(standing_votes(batch))), label)
-        counters.accumulate(_differences(standing.upserted(label)), label)
+        with Scratch() as scratch:
+            ballots = scratch.store(batch)
+            if not standing.has(label):
+                wavering = standing.attach(ballots.where("voted_both_ways"))
+                was_helpful = F.coalesce("stored.is_helpful", "was_helpful")
+                standing.upsert(wavering.withColumn("was_helpful", was_helpful), label)
+            steady = ballots.where("NOT voted_both_ways").select(*standing.schema.names)
+            counters.upsert(_differences(steady.union(standing.upserted(label))), label)
 
-    return [start_batches(votes, apply, output_dir, interval)]
+    return [start_batches(_ballots(votes), apply, output_dir, interval)]
 
 
 def read_tally(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -41,21 +46,33 @@ def read_tally(spark: SparkSession, output_dir: str) -> DataFrame:
     return _counter_table(spark, output_dir).read().withColumn("helpfulness", helpfulness())
 
 
-def _newer_votes(offered: DataFrame) -> DataFrame:
-    stored = F.col("stored")
-    is_later = F.struct(*VOTE_ORDER) > F.struct(*(stored[name].alias(name) for name in VOTE_ORDER))
-    return offered.where(stored.isNull() | is_later).withColumn("was_helpful", stored["is_helpful"])
+def _ballots(votes: DataFrame) -> DataFrame:
+    """Per voter and review, the standing vote, and whether earlier batches had helpful votes, only others or none."""
 
+    def came_earlier(side: Column) -> Column:
+        # In a stream, the current time is that of the batch, and stays the same when the batch is run again.
+        times = F.when(side, F.col("batch_time"))
+        return (F.min(times) != F.current_timestamp()) | (F.max(times) != F.current_timestamp())
 
-def _differences(new_votes: DataFrame) -> DataFrame:
-    return new_votes.groupBy("review_id").agg(
+    helpful = F.col("is_helpful")
+    return greatest_per_group(
+        having(votes, "voter_id").withColumn("batch_time", F.current_timestamp()),
+        BALLOT,
+        [*VOTE_ORDER, "is_helpful"],
+        F.when(came_earlier(helpful), True).when(came_earlier(~helpful), False).alias("was_helpful"),
+        (F.min(helpful) < F.max(helpful)).alias("voted_both_ways"),
+    )
+
+
+def _differences(ballots: DataFrame) -> DataFrame:
+    return ballots.groupBy("review_id").agg(
         F.count_if(F.isnull("was_helpful")).alias("total_votes"),
         (F.count_if("is_helpful") - F.count_if("was_helpful")).alias("helpful_votes"),
     )
 
 
 def _counter_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/counters", ["review_id"], _COUNTER_SCHEMA)
+    return KeyedTable(spark, f"{output_dir}/counters", ["review_id"], _COUNTER_SCHEMA, additive=True)
 
 
 def stream_vote_tally(spark: SparkSession, data_dir: str) -> DataFrame:

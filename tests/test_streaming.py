@@ -1,13 +1,17 @@
 """Streaming jobs across batch borders, late rows, stops and restarts."""
 
 from collections import defaultdict
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starsift.session import default_settings
+from starsift.sources.workspace import materialize
 from starsift.streaming import changes, cleaning, daily, early_votes, intake, sessions, summary, tally
-from starsift.streaming.runtime import await_all, read_parquet_stream
+from starsift.streaming.runtime import OutOfOrderError, await_all, read_parquet_stream
 from tests.compare import assert_same_rows
+from tests.plans import counting_rows
 from tests.stops import stopping_in
 from tests.tables import (
     COLUMNS,
@@ -92,6 +96,33 @@ def test_cleaning_drops_copies_from_earlier_runs_and_quarantines_the_rest(spark,
     assert_same_rows(spark.read.parquet(f"{out}/quarantine").select("votes_problem"), [("zero",)] * 2)
 
 
+@pytest.mark.parametrize("finished", [False, True])
+def test_cleaning_appends_a_stopped_batch_once(spark, tmp_path, out, finished):
+    inbox, products = Inbox(spark, tmp_path), frame(spark, [], "products")
+    for names in ("aab", "bc"):
+        inbox.land(*(review(review_id=name) for name in names))
+        stop_and_resume(lambda: cleaning.start_cleaning(inbox.stream, products, out), "clean", finished)
+    assert_same_rows(cleaning.read_clean_reviews(spark, out).select("review_id"), [("a",), ("b",), ("c",)])
+
+
+def test_a_large_catalog_is_not_shuffled_for_a_small_batch(spark):
+    catalog = materialize(spark.range(100_000).selectExpr("string(id) AS product_id", "'Travel' AS product_category"))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}), counting_rows(spark) as counted:
+        found = cleaning.with_category(frame(spark, [review(product_id="7"), review()]), catalog)
+        assert_same_rows(found.select("product_id", "product_category"), [("7", "Travel"), ("A", None)])
+    assert counted["shuffled"] + counted["stored"] < 20
+
+
+@pytest.mark.parametrize("start", [daily.start_daily_summary, sessions.start_sessions])
+def test_on_time_reviews_that_land_out_of_order_fail_the_job(spark, tmp_path, out, start):
+    inbox = Inbox(spark, tmp_path)
+    inbox.land(review(reviewed_at=at(days=60)))
+    await_all(start(inbox.stream, out))
+    inbox.land(review())
+    with pytest.raises(OutOfOrderError):
+        await_all(start(inbox.stream, out))
+
+
 def test_intake_counts_damaged_files_and_survives_a_stop(spark, tmp_path, out):
     files = {f"a/b/{name}.parquet": content for name, content in damaged_shards().items()}
     files |= {"a/b/_SUCCESS": b"", "a/c/sound.parquet": shard([review()] * 3)}
@@ -157,6 +188,27 @@ def test_later_votes_replace_earlier_ones_wherever_the_job_stops(spark, tmp_path
     assert_same_rows(tally.read_tally(spark, out), [("r", 4, 3, 0.75)])
 
 
+def test_a_batch_of_votes_touches_only_its_own_state_and_reads_no_stored_counter(spark, tmp_path, out):
+    inbox = Inbox(spark, tmp_path, "review_votes")
+    inbox.land(*(vote(number, f"r{number}", 1) for number in range(500)))
+    await_all(tally.start_tally(inbox.stream, out))
+    for file in tmp_path.glob("out/counters/*/*.parquet"):
+        file.write_bytes(b"overwritten on purpose")
+    inbox.land(vote(500, "r7", 1, False))
+    (query,) = tally.start_tally(inbox.stream, out)
+    await_all([query])
+    assert [(state.numRowsUpdated, state.numRowsTotal) for state in query.lastProgress.stateOperators] == [(1, 500)]
+    assert spark.read.parquet(f"{out}/standing/*").count() == 1
+
+
+def test_a_voter_may_change_sides_in_every_batch(spark, tmp_path, out):
+    inbox, numbers = Inbox(spark, tmp_path, "review_votes"), count()
+    for sides in ([True, False], [False], [False, True], [True, False]):
+        inbox.land(*(vote(next(numbers), "r", 1, side) for side in sides))
+        await_all(tally.start_tally(inbox.stream, out))
+        assert tally.read_tally(spark, out).first()[1:3] == (1, int(sides[-1]))
+
+
 @pytest.mark.parametrize("dataset", ["events", "early_votes"])
 def test_early_votes_match_whichever_side_comes_first(spark, tmp_path, out, dataset):
     reviews, votes = Inbox(spark, tmp_path), Inbox(spark, tmp_path, "review_votes")
@@ -195,3 +247,23 @@ def test_a_late_review_joins_two_sessions_and_open_sessions_are_reported(spark,
     ]
     assert_same_rows(sessions.read_sessions(spark, out), expected)
     assert_same_rows(spark.read.parquet(f"{out}/closed_sessions"), expected[:3])
+
+
+@pytest.mark.parametrize("unwritten", [["checkpoints/*/commits"], ["checkpoints/*/commits", "*/_spark_metadata"]])
+def test_sessions_count_a_stopped_batch_once(spark, tmp_path, out, unwritten):
+    inbox = Inbox(spark, tmp_path)
+    with default_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        for moments in ([at(), at(days=30)], [at(days=30, minutes=1)]):
+            inbox.land(*(review(reviewed_at=moment) for moment in moments))
+            await_all(sessions.start_sessions(inbox.stream, out))
+    # As if the second batch had stopped with its state and files written, but before these records of it.
+    for log in unwritten:
+        (record,) = tmp_path.glob(f"out/{log}/1")
+        record.unlink()
+    await_all(sessions.start_sessions(inbox.stream, out))
+    assert_same_rows(sessions.read_sessions(spark, out).select("review_count"), [(1,), (2,)])
+
+
+def test_an_unknown_layout_of_the_session_state_is_refused(spark):
+    with pytest.raises(RuntimeError, match="cannot read open sessions"):
+        sessions.sessions_in_state(spark.range(1))
