@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.documents import or_empty, read_corpus_table
-from starsift.llm.scratch import Scratch, store
+from starsift.llm.scratch import Scratch, store, use_small_batches
 from starsift.llm.words import Words, as_bytes, split_words, text_chunks
 from starsift.operators.sizing import use_all_cores
 
@@ -91,8 +91,12 @@ def assess_quality(
 def keep_quality(
     docs: DataFrame, rules: Rules = Rules(), references: Mapping[str, Reference] | None = None
 ) -> DataFrame:
-    """Return the rows that ``assess_quality`` keeps, with all their columns. No text is shuffled."""
+    """Return the rows that ``assess_quality`` keeps, with all their columns.
+
+    No text is shuffled or stored. Texts pass through Python, so the session is set to ``use_small_batches``.
+    """
     references = fit_references(docs, rules) if references is None else references
+    use_small_batches(docs.sparkSession)
     measured = use_all_cores(docs).select(F.struct("*").alias("document"), _measures(rules).alias("measures"))
     return _judge(measured.select("document", "measures.*"), references, rules).where("kept").select("document.*")
 

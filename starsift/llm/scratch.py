@@ -1,16 +1,19 @@
 """Stored steps of the corpus jobs. They lie in the shared folder, so losing an executor loses none of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starsift.session import default_settings
 from starsift.sources import workspace
 
-# Rows are long here, so Python gets few at a time. Once a step is stored, its shuffle files are of no more use.
-STEP_SETTINGS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+# Rows are long here, so scans and Python take few at a time. Memory pools keep the size of the largest batch.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(1 << 20),
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
+# Once a step is stored, its shuffle files are of no more use.
+_STEP_SETTINGS = _SMALL_BATCHES | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # For rows that hold megabytes of compressed arrays: small row groups, and no second attempt at compression.
 _PACKED_ROW_OPTIONS = {
     "compression": "none",
@@ -21,6 +24,15 @@ _PACKED_ROW_OPTIONS = {
 }
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Give the session the batch sizes of stored steps, unless the user has chosen any.
+
+    This is for results that the caller computes later, because a plan cannot carry settings of its own.
+    """
+    for name, value in _SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def store(rows: DataFrame, *, packed: bool = False) -> DataFrame:
     """Compute the rows once and return them as a stored table that lasts as long as the application's folder."""
     return write_step(rows, workspace.new_folder(rows.sparkSession, "result"), packed=packed)
@@ -28,7 +40,7 @@ def store(rows: DataFrame, *, packed: bool = False) -> DataFrame:
 
 def write_step(rows: DataFrame, folder: str, *, packed: bool = False) -> DataFrame:
     """Write the rows to a folder that does not exist yet, and return them from there."""
-    with default_settings(rows.sparkSession, STEP_SETTINGS):
+    with default_settings(rows.sparkSession, _STEP_SETTINGS):
         return workspace.write_table(rows, folder, **(_PACKED_ROW_OPTIONS if packed else {}))
 
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from starsift.llm.words import as_bytes, split_words
 
 # An encoder forgets the words it has encoded when they number this many.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 250_000
 
 # The library's result takes about a kilobyte even for one word, so it gets only this many texts at a time.
 _TEXTS_AT_ONCE = 256

@@ -10,7 +10,7 @@ import xxhash
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 # What a row counts for beside its text, so that empty texts fill a chunk too.
 _ROW_BYTES = 64
@@ -61,6 +61,8 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Regroup rows into chunks that end with the row whose ``text`` brings them to ``limit`` bytes."""
+    # A worker is reused for tasks of all kinds, and should not hoard what an earlier one needed.
+    pa.default_memory_pool().release_unused()
     pending, room = [], limit
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
