@@ -1,5 +1,7 @@
 """Stored steps of the corpus jobs. They lie in the shared folder, so losing an executor loses none of them."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.session import default_settings
@@ -33,6 +35,11 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(name, spark.conf.get(name, value))
 
 
+def step_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply the settings for writing a step for the length of the block, unless the user has chosen any."""
+    return default_settings(spark, _STEP_SETTINGS)
+
+
 def store(rows: DataFrame, *, packed: bool = False) -> DataFrame:
     """Compute the rows once and return them as a stored table that lasts as long as the application's folder."""
     return write_step(rows, workspace.new_folder(rows.sparkSession, "result"), packed=packed)
@@ -40,7 +47,7 @@ def store(rows: DataFrame, *, packed: bool = False) -> DataFrame:
 
 def write_step(rows: DataFrame, folder: str, *, packed: bool = False) -> DataFrame:
     """Write the rows to a folder that does not exist yet, and return them from there."""
-    with default_settings(rows.sparkSession, _STEP_SETTINGS):
+    with step_settings(rows.sparkSession):
         return workspace.write_table(rows, folder, **(_PACKED_ROW_OPTIONS if packed else {}))
 
 

@@ -34,7 +34,7 @@ from starsift.llm.tokenizing import TextEncoder, load_tokenizer
 from starsift.llm.words import as_bytes, text_chunks
 from starsift.operators.sizing import estimated_bytes
 from starsift.session import parallel_tasks
-from starsift.sources.filesystem import open_filesystem, qualified
+from starsift.sources.filesystem import file_size, open_filesystem, qualified
 from starsift.sources.parquet import read_folders
 from starsift.sources.workspace import new_folder
 
@@ -45,7 +45,7 @@ MAGIC = b"STARTOK1"
 SHARD_BYTES = 128 << 20
 COMPRESSION_LEVEL = 3
 
-# The dictionary is trained on at most this many documents of at most this many bytes, chosen by hash.
+# By default the dictionary is trained on at most this many documents of at most this many bytes, chosen by hash.
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_TEXT_BYTES = 8192
 DICTIONARY_BYTES = 64 << 10
@@ -58,24 +58,35 @@ _READ_BYTES = 2 << 20
 
 
 def write_tokens(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str | None = None,
+    end_id: int = END_ID,
+    shard_bytes: int = SHARD_BYTES,
+    sample_documents: int = SAMPLE_DOCUMENTS,
 ) -> DataFrame:
     """Encode every document, with ``end_id`` appended, into a store in a new folder, and return its index.
 
+    The tokenizer is by default ``TOKENIZER_FILE`` in the folder that the environment variable ``TOKENIZER_DIR``
+    names. The dictionary is trained on at most ``sample_documents`` short documents, which bears on the size of
+    the store and not on its ids.
+
     A null or empty text is just the end id, and long texts are encoded whole. Every row is stored, so a document
     that a mix repeats is there as often. Rows with equal ids are ordered by a hash of their text, and those without
     an id come last. Other columns are ignored, and no rows give a store without shards.
 
     A shard gets its name only when it is complete, so a task that is lost or run twice does no harm.
     """
+    if sample_documents < 1:
+        raise ValueError("the dictionary needs a sample of at least one document")
     spark = docs.sparkSession
     folder = qualified(spark, folder)
     filesystem, top = open_filesystem(folder)
     if filesystem.get_file_info(top).type != fs.FileType.NotFound:
         raise FileExistsError(f"{folder} exists")
-    tokenizer = load_tokenizer(tokenizer_file)
+    tokenizer = load_tokenizer(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     encoder = TextEncoder(tokenizer, end_id, {})
-    dictionary = train_dictionary(encoder.encode(_sample_texts(docs)))
+    dictionary = train_dictionary(encoder.encode(_sample_texts(docs, sample_documents)))
     filesystem.create_dir(f"{top}/shards")
     with filesystem.open_output_stream(f"{top}/dictionary.zstd", compression=None) as file:
         file.write(dictionary)
@@ -100,6 +111,11 @@ def write_tokens(
         return write_step(index.select(*entries.columns), f"{folder}/index")
 
 
+def is_whole(spark: SparkSession, folder: str) -> bool:
+    """Tell whether the folder holds a store that was written to the end."""
+    return file_size(spark, f"{folder}/index/_SUCCESS") is not None
+
+
 def read_tokens(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
     """Return ``doc_id``, ``start`` and ``ids`` of all documents, or of those whose index row meets ``where``.
 
@@ -121,13 +137,13 @@ def train_dictionary(samples: list[bytes]) -> bytes:
         return bytes(8) + b"".join(samples)[:DICTIONARY_BYTES]
 
 
-def _sample_texts(docs: DataFrame) -> pa.Array:
+def _sample_texts(docs: DataFrame, most: int) -> pa.Array:
     text = or_empty("text")
     drawn = docs.select(text.alias("text"), F.xxhash64("doc_id", text).alias("draw"))
     # Thinning first keeps the tasks from each sending a whole sample.
-    thinned = drawn.where(F.pmod("draw", F.lit(max(docs.count() // (2 * SAMPLE_DOCUMENTS), 1))) == 0)
+    thinned = drawn.where(F.pmod("draw", F.lit(max(docs.count() // (2 * most), 1))) == 0)
     short = thinned.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-    return pa.array([row.text for row in short.orderBy("draw").take(SAMPLE_DOCUMENTS)], pa.string())
+    return pa.array([row.text for row in short.orderBy("draw").take(most)], pa.string())
 
 
 def _compress(parts: Broadcast, dictionary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,11 +218,10 @@ def _adjacent_runs(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def write_and_verify(docs: DataFrame, folder: str | None = None, tokenizer_file: str | None = None) -> DataFrame:
     """Write a store, read it back, and return each document's ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
 
-    By default the store goes to the shared folder, and ``TOKENIZER_FILE`` is taken from the folder that the
-    environment variable ``TOKENIZER_DIR`` names.
+    By default the store goes to the shared folder.
     """
     folder = folder or new_folder(docs.sparkSession, "tokens")
-    write_tokens(docs, folder, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    write_tokens(docs, folder, tokenizer_file)
     n_tokens = F.expr("octet_length(ids) div 4").alias("n_tokens")
     return read_tokens(docs.sparkSession, folder).select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 

@@ -76,6 +76,18 @@ def test_the_sample_is_stored_as_documented_and_can_be_read_one_by_one(spark, sa
         read_tokens(spark, str(folder)).collect()
 
 
+def test_the_bound_on_the_sample_changes_the_dictionary_but_no_ids(spark, tmp_path, tokenizer_file):
+    texts = [prose(random.Random(seed), 30) for seed in range(20)]
+    docs, expected = table(spark, enumerate(texts)), encoded(tokenizer_file, texts)
+    write_tokens(docs, f"{tmp_path}/store", sample_documents=1)
+    alone = [bytes(8) + np.array(ids, "<u2").tobytes() for ids in expected]
+    assert (tmp_path / "store" / "dictionary.zstd").read_bytes() in alone
+    stored = sorted(read_tokens(spark, f"{tmp_path}/store").collect())
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in stored] == expected
+    with pytest.raises(ValueError, match="at least one document"):
+        write_tokens(docs, f"{tmp_path}/other", sample_documents=0)
+
+
 def test_no_rows_give_an_empty_store_which_is_not_overwritten(spark, tmp_path, tokenizer_file):
     assert write_and_verify(table(spark, []), f"{tmp_path}/store", tokenizer_file).collect() == []
     with pytest.raises(FileExistsError):
