@@ -3,13 +3,21 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage
 before it kept. All but the last return documents with the columns they came with, whatever those are called.
 A stage that gets no rows returns none. The operators state what becomes of nulls, ties and repeated rows.
+
+``python corpus_pipeline.py DATA_DIR OUTPUT_DIR`` runs ``prepare_corpus`` and prints the folder of the token store.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starsift.llm import decontamination, mixing, quality, simhash, token_store
 from starsift.llm.documents import read_corpus_table
-from starsift.llm.scratch import Scratch, store
+from starsift.llm.scratch import Scratch, step_settings, store
+from starsift.session import build_session
+from starsift.sources.commits import CommitLog
+from starsift.sources.filesystem import literal_pattern, matching_paths, qualified
+from starsift.sources.parquet import read_folders
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +64,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             if used is not source:
                 scratch.release(used)
         return store(last_stage(spark, docs, sf_dir))
+
+
+def prepare_corpus(spark: SparkSession, data_dir: str, output_dir: str, tokenizer_file: str | None = None) -> str:
+    """Do the work of ``run``, keep all its results under ``output_dir``, and return the folder of the token store.
+
+    The documents of each stage go to ``stages/``, and the store to ``tokens-<attempt>``. After a stop, the same call
+    goes on with the first stage that was not finished; what that had written is passed over and left in place.
+    An output folder therefore belongs to one input and one tokenizer, and takes one writer at a time.
+    """
+    log, docs = CommitLog(spark, f"{output_dir}/stages"), read_corpus_table(spark, data_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        if log.find(name) is None:
+            kept = stage(spark, docs, data_dir)
+            with step_settings(spark):
+                log.append(kept, "documents", name)
+        docs = read_folders(spark, docs.schema, log.find(name).folder)
+
+    attempts = matching_paths(spark, f"{literal_pattern(output_dir)}/tokens-[0-9]*")
+    if attempts and token_store.is_whole(spark, attempts[-1]):
+        return attempts[-1]
+    number = int(attempts[-1].rpartition("-")[2]) + 1 if attempts else 1
+    folder = qualified(spark, f"{output_dir}/tokens-{number:04d}")
+    token_store.write_tokens(docs, folder, tokenizer_file)
+    return folder
+
+
+def main() -> None:
+    """Prepare the corpus that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="where the results go; name it again to resume a run that stopped")
+    parser.add_argument("--tokenizer_file", help=f"by default {token_store.TOKENIZER_FILE} in $TOKENIZER_DIR")
+    arguments = vars(parser.parse_args())
+    print(prepare_corpus(build_session(), **arguments))
+
+
+if __name__ == "__main__":
+    main()
