@@ -3,10 +3,13 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PySparkException
 
 import corpus_pipeline
+from starsift.llm.token_store import read_tokens
 from tests.llm.corpus import ODD_ROWS, prose, table, with_clashes
 from tests.tables import LONG, TEXT
 
@@ -32,6 +35,24 @@ def test_only_clean_documents_are_encoded_and_in_the_weights_of_their_sources(sp
     assert all(one.start + one.n_tokens == two.start and one.doc_id <= two.doc_id for one, two in pairwise(stored))
 
 
+def test_a_stopped_run_goes_on_with_its_first_unfinished_stage(spark, data_dir, tmp_path, monkeypatch):
+    def keeping(*conditions):
+        remaining = iter(conditions)
+        return Mock(side_effect=lambda spark, docs, sf_dir: docs.where(next(remaining)))
+
+    first, second = keeping("doc_id BETWEEN 3 AND 8"), keeping("assert_true(doc_id < 8, 'stop') IS NULL", "doc_id > 5")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second), corpus_pipeline.STAGES[-1]])
+    with pytest.raises(PySparkException, match="stop"):
+        corpus_pipeline.prepare_corpus(spark, data_dir, str(tmp_path))
+    (tmp_path / "tokens-0001" / "shards").mkdir(parents=True)
+
+    folder = corpus_pipeline.prepare_corpus(spark, data_dir, str(tmp_path))
+    assert folder.endswith("/tokens-0002")
+    assert sorted(row.doc_id for row in read_tokens(spark, folder).collect()) == [6, 7, 8]
+    assert corpus_pipeline.prepare_corpus(spark, data_dir, str(tmp_path)) == folder
+    assert (first.call_count, second.call_count) == (1, 2)
+
+
 @pytest.mark.parametrize(
     ("name", "rows_out"),
     [("quality_rules", 0), ("near_duplicates", 7), ("decontamination", 10), ("source_mix", 10), ("token_output", 10)],
