@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from starsift.llm.documents import or_empty
 from starsift.llm.expressions import bind, sha256_of_list
+from starsift.llm.scratch import store
+from starsift.operators.skew import join_on
 
 TURN_START = "### "
 ROLE_END = ": "
@@ -42,17 +44,22 @@ def format_chats(
     text is empty, long texts are kept whole, and rows without ``conv_id`` form one conversation. Other columns are
     ignored, and no rows give no rows.
     """
-    role, text = or_empty("role"), or_empty("text")
-    turns = conversations.select(
+    sources = conversations.select(
         "conv_id",
         F.floor(F.col("turn") / turns_per_part).alias("part"),
         "turn",
-        role.alias("role"),
-        F.xxhash64(role, text).alias("source_hash"),
-        _render_reversibly(role, text).alias("rendered"),
-    ).select("*", "rendered.*")
+        or_empty("role").alias("role"),
+        or_empty("text").alias("text"),
+    )
+    # Turns are rendered after the one shuffle, which therefore carries nothing but their source.
+    role, text = F.col("role"), F.col("text")
+    turns = (
+        sources.repartition("conv_id", "part")
+        .withColumns({"source_hash": F.xxhash64(role, text), "rendered": _render_reversibly(role, text)})
+        .select("*", "rendered.*")
+    )
 
-    order = (F.col("turn").asc_nulls_last(), "role", unescape(F.col("body")))
+    order = (F.col("turn").asc_nulls_last(), role, text)
     so_far = Window.partitionBy("conv_id", "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     body_end = F.sum(F.length("head") + F.length("body") + len(TURN_END)).over(so_far) - len(TURN_END)
     placed = F.struct("body_end", "head", "body", "source_hash", (F.col("role") == loss_role).alias("has_loss"))
@@ -134,25 +141,31 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
     """Read the output of ``format_chats`` back, and return each conversation's sizes and SHA-256 digests.
 
     ``turns_sha256`` covers role, newline, text and newline of every turn, and ``loss_sha256`` the texts under the
-    loss mask. Parts are parsed where they lie; only the digest needs a conversation in one place.
+    loss mask. Parts are parsed where they lie, and a conversation of one part is digested there too. Only longer
+    ones are gathered, because a digest cannot be put together from those of its pieces.
     """
     newline = F.lit("\n")
     lines = F.transform(parse_turns(F.col("text")), lambda turn: F.concat(turn["role"], newline, turn["text"], newline))
-    part = F.struct(
-        F.col("part").isNull().alias("is_last"),
+    parts = formatted.select(
+        "conv_id",
         "part",
         lines.alias("turns"),
         F.concat_ws("", loss_texts(F.col("text"), F.col("loss_spans"))).alias("loss"),
+        F.length("text").cast("long").alias("formatted_chars"),
     )
-    gathered = formatted.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(part)).alias("parts"), F.sum(F.length("text")).alias("formatted_chars")
+    continued = store(formatted.groupBy("conv_id").count().where("count > 1").select("conv_id"))
+    whole, pieces = (join_on(parts, continued, ["conv_id"], how, match_null=True) for how in ("anti", "semi"))
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("part").alias("is_last"), "part", "turns", "loss")))
+    gathered = pieces.groupBy("conv_id").agg(
+        F.flatten(in_order["turns"]).alias("turns"),
+        F.concat_ws("", in_order["loss"]).alias("loss"),
+        F.sum("formatted_chars").alias("formatted_chars"),
     )
-    turns, loss = F.flatten("parts.turns"), F.col("parts.loss")
-    return gathered.select(
+    return gathered.unionByName(whole.drop("part")).select(
         "conv_id",
-        F.size(turns).cast("long").alias("n_turns"),
-        sha256_of_list(turns, "").alias("turns_sha256"),
-        F.length(F.concat_ws("", loss)).cast("long").alias("loss_chars"),
-        sha256_of_list(loss, "").alias("loss_sha256"),
+        F.size("turns").cast("long").alias("n_turns"),
+        sha256_of_list(F.col("turns"), "").alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
     )

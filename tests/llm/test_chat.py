@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsift.llm.chat import chat_digests, format_chats, parse_turns
 from tests.compare import assert_same_rows
 from tests.llm.corpus import random_text, table, with_clashes
-from tests.plans import physical_plan
+from tests.plans import counting_rows, physical_plan
 from tests.tables import LONG, TEXT
 
 TURN = {"conv_id": LONG, "turn": LONG, "role": TEXT, "text": TEXT}
@@ -90,5 +90,27 @@ def test_an_endless_conversation_is_cut_into_parts(spark):
     assert sorted(part.text.count("\n") for part in format_chats(turns).collect()) == [904, 1024, 1024, 1024, 1024]
 
 
+def short_chats_and_a_long_one(spark):
+    """A thousand conversations of two turns, and one without an id that has three parts."""
+    short = spark.range(2000).selectExpr("id div 2 AS conv_id", "id % 2 AS turn")
+    numbered = short.union(spark.range(3000).selectExpr("NULL", "id"))
+    return numbered.selectExpr("*", "'assistant' AS role", "string(turn) AS text")
+
+
+def test_only_conversations_of_several_parts_are_shuffled_again_for_their_digest(spark):
+    digests = chat_digests(format_chats(short_chats_and_a_long_one(spark)))
+    with counting_rows(spark) as counted:
+        assert len(digests.collect()) == 1001
+    assert 5000 < counted["shuffled"] <= 5003
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_digests_hold_when_long_conversations_are_too_many_to_broadcast(spark):
+    digests = chat_digests(format_chats(short_chats_and_a_long_one(spark)))
+    expected = [(number, 2, sha256("01")) for number in range(1000)]
+    expected.append((None, 3000, sha256("".join(map(str, range(3000))))))
+    assert_same_rows(digests.select("conv_id", "n_turns", "loss_sha256"), expected)
+
+
 def test_no_rows_give_no_rows(spark):
     assert chat_digests(format_chats(table(spark, [], TURN))).collect() == []
