@@ -2,13 +2,14 @@
 
 import os
 from collections.abc import Iterator, Sequence
-from itertools import filterfalse
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from starsift.llm.stems import PROBE_WORDS, StemEncoder, is_stem, stems_and_stops
 from starsift.llm.words import as_bytes, split_words
 
 # An encoder forgets the words it has encoded when they number this many.
@@ -43,8 +44,9 @@ def ignores_white_space(tokenizer: Tokenizer) -> bool:
 class TextEncoder:
     """Gives a text the ids that the tokenizer gives it without adding special tokens, and an end id.
 
-    If the tokenizer ignores white space, each distinct word is encoded only once and remembered in ``known``. One
-    text of every batch is then also encoded whole, and a difference is an error.
+    If the tokenizer ignores white space, each distinct word is encoded only once and remembered in ``known``; plain
+    words go by their ``stems`` if a probe shows that the tokenizer allows it. One text of every batch is then also
+    encoded whole, and a difference is an error.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int, known: dict[bytes, bytes]) -> None:
@@ -52,6 +54,7 @@ class TextEncoder:
         self.id_type = id_type(self._tokenizer, end_id)
         self._end = np.array([end_id], self.id_type).tobytes()
         self._by_word = ignores_white_space(self._tokenizer)
+        self._stems = self._stem_encoder() if self._by_word else None
         self._known = known
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -61,6 +64,14 @@ class TextEncoder:
         encoded = self._encode_by_word(texts) if self._by_word else self._encode_whole(as_bytes(texts))
         return [ids + self._end for ids in encoded]
 
+    def _stem_encoder(self) -> StemEncoder | None:
+        if not getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            return None
+        encoder, words = StemEncoder(self._tokenizer, self.id_type), pa.array(PROBE_WORDS)
+        stems, stops = map(as_bytes, stems_and_stops(words))
+        by_stem = map(add, encoder.encode(stems), self._encode_whole(stops))
+        return encoder if list(by_stem) == list(self._encode_whole(as_bytes(words))) else None
+
     def _encode_whole(self, texts: Sequence[bytes]) -> Iterator[bytes]:
         for at in range(0, len(texts), _TEXTS_AT_ONCE):
             strings = [text.decode(errors="replace") for text in texts[at : at + _TEXTS_AT_ONCE]]
@@ -71,12 +82,27 @@ class TextEncoder:
         if len(self._known) >= REMEMBERED_WORDS:
             self._known.clear()
         words = split_words(texts)
-        vocabulary = as_bytes(words.vocabulary)
-        new = list(filterfalse(self._known.__contains__, vocabulary))
-        self._known.update(zip(new, self._encode_whole(new)))
-        by_word = pa.array(map(self._known.__getitem__, vocabulary), pa.binary()).take(words.ids)
+        pieces = stems_and_stops(words.vocabulary) if self._stems else [words.vocabulary]
+        by_word = pc.binary_join_element_wise(*map(self._look_up, pieces), b"").take(words.ids)
         encoded = as_bytes(pc.binary_join(pa.ListArray.from_arrays(words.bounds, by_word), b""))
         # The last text of a chunk is the one that may be of any length.
         if len(texts) > 1 and encoded[0] != next(self._encode_whole(as_bytes(texts[:1]))):
             raise ValueError("the tokenizer encodes a text otherwise than its words")
         return encoded
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        numbered = words.dictionary_encode()
+        distinct = as_bytes(numbered.dictionary)
+        found = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        new = np.flatnonzero(np.equal(found, None))
+        self._learn(numbered.dictionary.take(new))
+        found[new] = np.fromiter(map(self._known.get, distinct[new]), object, len(new))
+        return pa.array(found, pa.binary()).take(numbered.indices)
+
+    def _learn(self, words: pa.Array) -> None:
+        if self._stems:
+            are_stems = is_stem(words)
+            stems, words = as_bytes(words.filter(are_stems)), words.filter(pc.invert(are_stems))
+            self._known.update(zip(stems, self._stems.encode(stems), strict=True))
+        others = as_bytes(words)
+        self._known.update(zip(others, self._encode_whole(others)))

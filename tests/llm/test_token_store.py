@@ -13,7 +13,7 @@ import pytest
 import zstandard
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from starsift.llm.token_store import MAGIC, read_tokens, write_and_verify, write_tokens
 from starsift.llm.tokenizing import TextEncoder, load_tokenizer
@@ -38,6 +38,28 @@ def test_encoder_gives_the_ids_of_whole_texts(name, end_id):
     assert found == encoded(file, texts, end_id)
 
 
+@pytest.mark.parametrize("folds_case", [True, False])
+def test_plain_words_go_by_their_stems_only_where_that_gives_the_same_ids(tokenizer_file, folds_case):
+    rng, tokenizer, known = random.Random(3), load_tokenizer(tokenizer_file), {}
+    if not folds_case:
+        tokenizer.normalizer = normalizers.NFC()
+    pieces = [*map(chr, range(0x180)), *" .,!?)eE" * 40, "J\u030c", "'S", "<|ENDOFTEXT|>", "<|endoftext|>", "</w>"]
+    texts = ["Étoile?!", *(random_text(rng, pieces, 30, "") for _ in range(5000))]
+    encoder = TextEncoder(tokenizer, 2, known)
+    found = [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoder.encode(pa.array(texts))]
+    assert found == [[*encoding.ids, 2] for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert ("étoile".encode() in known) == folds_case
+
+
+def test_blank_texts_and_broken_bytes_are_encoded_too(tokenizer_file):
+    encoder = TextEncoder(load_tokenizer(tokenizer_file), 2, {})
+    assert encoder.encode(pa.array([], pa.string())) == []
+    assert encoder.encode(pa.array(["", " "])) == [b"\x02\x00"] * 2
+    # Made up for the test: bytes that are not UTF-8.
+    (ids,) = encoder.encode(pa.array([b"Caf\xc3 \xff. Bar!"]).view(pa.string()))
+    assert [np.frombuffer(ids, encoder.id_type).tolist()] == encoded(tokenizer_file, ["Caf\ufffd \ufffd. Bar!"])
+
+
 def test_odd_rows_come_back_in_the_order_of_their_ids(spark, tmp_path, tokenizer_file):
     rows = [*ODD_ROWS, (3, prose(random.Random(2), 1000) * 400)]
     write_tokens(with_clashes(table(spark, rows)), f"{tmp_path}/a store", tokenizer_file)
