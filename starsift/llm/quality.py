@@ -4,9 +4,11 @@ Tables, shouting, symbol noise and keyword lists all have histograms unlike pros
 character classes and one of common words, and each is compared to a reference by Jensen-Shannon distance.
 """
 
+import json
 import math
 import string
 import unicodedata
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -43,6 +45,9 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
+# Shares are added up as whole numbers of such parts, so that no sum depends on the order of the rows.
+_SHARE_UNITS = 10_000_000
+
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = ", ".join(f"{name} long" for name in (*_COUNTS, "n_chars"))
 _MEASURES += ", language string, char_counts array<long>, word_counts array<long>"
@@ -111,28 +116,34 @@ def _fit(measured: DataFrame, rules: Rules) -> dict[str, Reference]:
     """Average twice, the second time without the outliers of the first. Copies count once."""
     with Scratch() as scratch:
         candidates = scratch.store(measured.where(~_base_failed()).drop("doc_id").distinct())
-        rough = _mean_histograms(candidates, rules)
-        return rough | _mean_histograms(_judge(candidates, rough, rules).where("kept"), rules)
+        rough = _mean_histograms(candidates)
+        return rough | _mean_histograms(_judge(candidates, rough, rules).where("kept"))
+
 
+def _mean_histograms(measured: DataFrame) -> dict[str, Reference]:
+    """Average documents that have words. One row for each language and bin leaves the cluster."""
 
-def _mean_histograms(measured: DataFrame, rules: Rules) -> dict[str, Reference]:
-    def means(counts: str, total: str, bins: int) -> Column:
-        # Decimal sums do not depend on the order of the rows.
-        shares = (F.try_divide(F.col(counts)[at], total).cast("decimal(8,7)") for at in range(bins))
-        return F.array(*map(F.avg, shares)).cast("array<double>")
+    def in_units(counts: str, total: str) -> Column:
+        return F.transform(counts, lambda count: F.rint(count / F.col(total) * _SHARE_UNITS).cast("long"))
 
-    per_language = measured.groupBy("language").agg(
-        means("char_counts", "n_chars", len(CHARACTER_CLASSES)), means("word_counts", "n_words", _word_bins(rules))
+    bins = F.concat(in_units("char_counts", "n_chars"), in_units("word_counts", "n_words"))
+    means = (
+        measured.select("language", F.posexplode(bins).alias("bin", "units"))
+        .groupBy("language", "bin")
+        .agg(F.sum("units") / F.count("*") / _SHARE_UNITS)
     )
-    return {language: Reference(characters, words) for language, characters, words in per_language.collect()}
+    shares = defaultdict(list)
+    for language, _, share in sorted(means.collect()):
+        shares[language].append(share)
+    classes = len(CHARACTER_CLASSES)
+    return {language: Reference(listed[:classes], listed[classes:]) for language, listed in shares.items()}
 
 
 def _judge(measured: DataFrame, references: Mapping[str, Reference], rules: Rules) -> DataFrame:
     def distance(part: str, counts: str, total: str, minimum: int) -> Column:
-        shares = F.lit(None).cast("array<double>")
-        for language, reference in references.items():
-            listed = F.array(*map(F.lit, getattr(reference, part)))
-            shares = F.when(F.col("language") == language, listed).otherwise(shares)
+        listed = {language: list(map(float, getattr(reference, part))) for language, reference in references.items()}
+        by_language = F.from_json(F.lit(json.dumps(listed)), "map<string, array<double>>")
+        shares = F.try_element_at(by_language, F.col("language"))
         return F.when(F.col(total) >= max(minimum, 1), jensen_shannon(F.col(counts), F.col(total), shares))
 
     def near(name: str, limit: float, total: str, bins: int) -> Column:
