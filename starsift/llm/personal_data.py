@@ -5,6 +5,7 @@ Addresses and numbers of a checkable form are the *seeds*. The words around them
 their confidence to further patterns in the next pass (Agichtein and Gravano, 2000).
 """
 
+import codecs
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -97,11 +98,28 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     A null or empty text has no spans, and long texts are read whole. Every row gets a result, also a repeated one
     or one without an id. Other columns are ignored, and no rows give no rows.
     """
+    return _with_spans(docs, F.struct("doc_id"), bootstrap).select("document.doc_id", "spans")
+
+
+def mask_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """Return every row, with all its columns, and in its text a placeholder for each span of ``find_personal_data``.
+
+    A placeholder names the kind, as in ``[EMAIL]``. Spans that overlap get one together: that of the first to start,
+    and on a tie that of the longest. All else in a text stays as it is, and a null text stays null.
+    """
+    document = F.col("document").withField("text", _masked(F.col("document.text"), F.col("spans")))
+    return _with_spans(docs, F.struct("*"), bootstrap).select(document.alias("document")).select("document.*")
+
+
+def _with_spans(docs: DataFrame, carried: Column, bootstrap: Bootstrap) -> DataFrame:
+    """Each row's ``spans``, beside the ``carried`` struct as ``document``."""
     text = or_empty("text")
     found = F.flatten(F.array(*(_matches(text, name, kind) for name, kind in _KINDS.items())))
     scanned = store(
         use_all_cores(docs).select(
-            "doc_id", F.monotonically_increasing_id().alias("row"), F.when(text.rlike("[0-9@]"), found).alias("found")
+            carried.alias("document"),
+            F.monotonically_increasing_id().alias("row"),
+            F.when(text.rlike("[0-9@]"), found).alias("found"),
         )
     )
     with Scratch() as scratch:
@@ -114,7 +132,35 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
         )
         marked = seeds.withColumn("confidence", F.lit(1)).unionByName(discovered)
         spans = store(marked.groupBy("row").agg(F.sort_array(F.collect_list(span))["span"].alias("spans")))
-    return scanned.join(spans, "row", "left").select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
+    return scanned.join(spans, "row", "left").select("document", F.coalesce("spans", F.array()).alias("spans"))
+
+
+def _masked(text: Column, spans: Column) -> Column:
+    """With starts and ends sorted apart, text is clear from each end to the next start, if that is not before it.
+
+    The text is cut in UTF-32, where finding a position takes no scan, so the time is linear however many spans it has.
+    """
+
+    def join_pieces(parts: Column) -> Column:
+        def clear(start: Column, end: Column) -> Column:
+            piece = F.substr(parts["wide"], 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+
+        def up_to(span: Column, at: Column) -> Column:
+            placeholder = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            since = parts["ends"][at]
+            return F.when(since <= span["start"], F.concat(clear(since, span["start"]), placeholder))
+
+        rest = clear(F.element_at(parts["ends"], -1), F.length(text))
+        return F.concat_ws("", F.transform(parts["starts"], up_to), rest)
+
+    starts = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], span["kind"]))
+    parts = F.struct(
+        F.encode(text, "UTF-32").alias("wide"),
+        F.sort_array(starts.cast("array<struct<start: long, reach: long, kind: string>>")).alias("starts"),
+        F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long")).alias("ends"),
+    )
+    return F.when(F.size(spans) > 0, bind(parts, join_pieces)).otherwise(text)
 
 
 def _matches(text: Column, name: str, kind: Kind) -> Column:

@@ -9,9 +9,16 @@ import re
 
 import pytest
 
-from starsift.llm.personal_data import DISCOVERED, Bootstrap, document_personal_data, find_personal_data
+from starsift.llm.personal_data import (
+    DISCOVERED,
+    Bootstrap,
+    document_personal_data,
+    find_personal_data,
+    mask_personal_data,
+)
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, random_text, table, with_clashes
+from tests.plans import physical_plan
 from tests.tables import read_rows
 
 
@@ -71,8 +78,30 @@ def test_patterns_lead_from_seeds_to_identifiers_and_on_to_further_ones(spark, p
     assert all(0.7 <= span.confidence < 1 for _, span in spans)
 
 
-def test_no_rows_give_no_rows(spark):
-    assert find_personal_data(table(spark, [])).collect() == []
+def plainly_masked(text):
+    pieces, reached = [], 0
+    for kind, start, end in sorted(seeds(text), key=lambda span: (span[1], -span[2])):
+        if start >= reached:
+            pieces += [text[reached:start], f"[{kind.upper()}]"]
+        reached = max(reached, end)
+    return text and "".join(pieces) + text[reached:]
+
+
+def test_masking_replaces_just_the_spans_and_keeps_all_rows_and_columns(spark, stored_plans):
+    rng = random.Random(2)
+    pieces = ["a@b.c", "1.2.3.4", "0000000000000", "+1 555 555 0100", "+", " ", "é", "\ufeff", "\U0001f600", "\x00"]
+    rows = [(number, random_text(rng, pieces, 12, "")) for number in range(500)]
+    rows += [*ODD_ROWS, *[(None, "\ufeffto a@b.c\ufeff")] * 2, (999, "é 1.2.3.4, " * 20_000)]
+    masked = mask_personal_data(with_clashes(table(spark, rows)), Bootstrap(passes=0))
+    expected = with_clashes(table(spark, [(doc_id, plainly_masked(text)) for doc_id, text in rows]))
+    assert masked.dtypes == expected.dtypes
+    assert_same_rows(masked, expected.collect())
+    assert not re.search("Python|Arrow|Pandas", "".join([*stored_plans, physical_plan(masked)]))
+
+
+@pytest.mark.parametrize("operator", [find_personal_data, mask_personal_data])
+def test_no_rows_give_no_rows(spark, operator):
+    assert operator(table(spark, [])).collect() == []
 
 
 def test_counts_and_digests_of_the_sample(spark, sample_dir):
