@@ -1,4 +1,4 @@
-"""Repeating a linear update of a table until its values settle.
+"""Repeating a linear update of a vector until its values settle.
 
 Plain repetition converges slowly, and every update is a shuffle. So after a few jobs the solver jumps to
 the mix of their results that would change least (reduced rank extrapolation; Sidi, 1991). Only the inner
@@ -9,57 +9,66 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starsift.sources.workspace import Scratch, materialize_measured
+from starsift.operators.vectors import VECTOR, unpack, vector_block
+from starsift.sources.workspace import Scratch
 
 JOBS_PER_JUMP = 4
 MAX_JUMPS = 200
 
 
 def solve_fixed_point(
-    start: DataFrame, update: Callable[[DataFrame], DataFrame], tolerance: float, updates_per_job: int = 1
+    start: DataFrame, update: Callable[[DataFrame], DataFrame], tolerance: float, scratch: Scratch
 ) -> DataFrame:
-    """Return the table of ``id`` and ``value`` that ``update``, which keeps the ids, leaves unchanged.
+    """Return the vector in blocks that ``update``, which keeps the blocks, leaves unchanged, stored in ``scratch``.
 
-    It sets out from the stored table ``start``, and stops once a job's changes, relative for values above
-    1, have a Euclidean length within ``tolerance``.
+    It sets out from ``start`` and runs each update as a job. It stops once a job's changes, relative for values
+    above 1, have a Euclidean length within ``tolerance``.
     """
-    values = start
-    with Scratch() as scratch:
-        for _ in range(MAX_JUMPS):
-            results = [values]
-            for _ in range(JOBS_PER_JUMP):
-                for _ in range(updates_per_job):
-                    values = update(values)
-                values = scratch.store(values)
-                results.append(values)
-            stored, mix, change = _extrapolate(results, scratch)
-            if change <= tolerance:
-                return scratch.keep(stored).select("id", mix)
-            scratch.release_all_but(stored)
-            values = stored.select("id", mix)
+    values = scratch.store(start)
+    for _ in range(MAX_JUMPS):
+        results = [values]
+        for _ in range(JOBS_PER_JUMP):
+            results.append(scratch.store(update(results[-1])))
+        mix, change = _extrapolate(results)
+        values = scratch.store(mix)
+        scratch.release(*results)
+        if change <= tolerance:
+            return values
     raise RuntimeError(f"no convergence: values still change by {change:g} after {MAX_JUMPS} jumps")
 
 
-def _extrapolate(results: Sequence[DataFrame], scratch: Scratch) -> tuple[DataFrame, Column, float]:
-    """Successive results stored side by side, their best mix, and the length of the change that it leaves."""
-    names = [f"value_{number}" for number in range(len(results))]
-    changes = [f"({new} - {old}) / greatest(1, abs({names[-1]}))" for old, new in zip(names, names[1:])]
-    products = ", ".join(f"coalesce(sum({one} * {other}), 0)" for one in changes for other in changes)
-    side_by_side = _side_by_side(results, names)
-    stored, measured = materialize_measured(side_by_side, scratch.store, products=F.expr(f"array({products})"))
-    weights, change = _least_change(np.reshape(measured["products"], (len(changes), len(changes))))
-    mix = sum(weight * F.col(name) for weight, name in zip(weights.tolist(), names[1:]))
-    return stored, mix.alias("value"), change
+def _extrapolate(results: Sequence[DataFrame]) -> tuple[DataFrame, float]:
+    """The best mix of successive results, and the length of the change that it leaves."""
+    numbered = (rows.withColumn("job", F.lit(job)) for job, rows in enumerate(results))
+    blocks = reduce(DataFrame.union, numbered).groupBy("block")
+    weights, change = _least_change(_inner_products(blocks, len(results) - 1))
 
+    def mix(key: tuple, block: pa.Table) -> pa.Table:
+        return vector_block(key, np.einsum("i,ij", weights, _side_by_side(block)[1:]))
 
-def _side_by_side(results: Sequence[DataFrame], names: Sequence[str]) -> DataFrame:
-    """One row per ``id`` with each result's value under its name, in one shuffle rather than several joins."""
-    named = (rows.withColumn("name", F.lit(name)) for rows, name in zip(results, names))
-    values = (F.max(F.when(F.col("name") == name, F.col("value"))).alias(name) for name in names)
-    return reduce(DataFrame.union, named).groupBy("id").agg(*values)
+    return blocks.applyInArrow(mix, VECTOR), change
+
+
+def _inner_products(blocks: GroupedData, count: int) -> np.ndarray:
+    """The inner products of the ``count`` relative changes between successive results, summed over all blocks."""
+
+    def multiply(block: pa.Table) -> pa.Table:
+        results = _side_by_side(block)
+        changes = np.diff(results, axis=0) / np.maximum(1, np.abs(results[-1]))
+        return pa.table({"products": [np.einsum("ik,jk", changes, changes).ravel()]})
+
+    sums = (f"coalesce(sum(products[{place}]), 0)" for place in range(count * count))
+    (products,) = blocks.applyInArrow(multiply, "products array<double>").selectExpr(*sums).collect()
+    return np.reshape(list(products), (count, count))
+
+
+def _side_by_side(block: pa.Table) -> np.ndarray:
+    """A block's values with one row per result, the earliest first."""
+    return unpack(block.sort_by("job")["values"]).reshape(len(block), -1)
 
 
 def _least_change(products: np.ndarray) -> tuple[np.ndarray, float]:

@@ -4,26 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.fixed_point import solve_fixed_point
-from starsift.operators.skew import balanced_join, repeated_join
-from starsift.sources.workspace import materialize
+from starsift.operators.link_blocks import BLOCK_LINKS, link_blocks
+from starsift.sources.workspace import Scratch, materialize
 
+UPDATES_PER_JOB = 4
 
-def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 5e-6) -> DataFrame:
+
+def pagerank(
+    links: DataFrame, damping: float = 0.85, tolerance: float = 5e-6, block_links: int = BLOCK_LINKS
+) -> DataFrame:
     """For stored, distinct links from ``source`` to ``target``, return each node's ``id`` and ``rank``.
 
     Ranks average 1. A node without outgoing links shares its rank among all nodes; that only scales
-    the solution, so it is left out of the iteration and made up for at the end.
+    the solution, so it is left out of the iteration and made up for at the end. Ids are of a plain type,
+    such as numbers or strings. A task holds about ``block_links`` links, however large the graph.
     """
-    shares = links.groupBy("source").agg((damping / F.count("*")).alias("share"))
-    weighted = materialize(balanced_join(links, shares, ["source"]).withColumnRenamed("source", "id"))
-    nodes = links.select(F.explode(F.array("source", "target")).alias("id")).distinct()
-    ones = materialize(nodes.withColumn("value", F.lit(1.0)))
-
-    with repeated_join(weighted, ["id"]) as follow_links:
+    with link_blocks(links, block_links) as blocks, Scratch() as scratch:
 
         def pass_on(ranks: DataFrame) -> DataFrame:
-            received = follow_links(ranks).selectExpr("target", "value * share")
-            return ones.union(received).groupBy("id").agg(F.sum("value").alias("value"))
+            return blocks.pass_on(ranks, damping, UPDATES_PER_JOB)
 
-        unscaled = solve_fixed_point(ones, pass_on, tolerance, updates_per_job=4)
+        solved = solve_fixed_point(blocks.ones(), pass_on, tolerance, scratch)
+        unscaled = materialize(blocks.by_node(solved))
     return unscaled.select("id", (F.col("value") / unscaled.agg(F.avg("value")).scalar()).alias("rank"))
