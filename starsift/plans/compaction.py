review_files_compaction: read each shard once

Symptom: Compacting 9,694 small shards took 3,932 CPU seconds a GB.
Evidence: Two stages of 2,424 tasks and 17 JVM seconds each scanned all shards. The first only learnt how the scan spells their names. With too many shards to broadcast their list, a third scan looked for outsize ones.
Fix: Rows are joined to the file list on their relative path, which source_path now gets by cutting off the root instead of parsing the whole URI. Outsize shards are told from their listed sizes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 803 -> 540 s, shuffle 0.28 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.36 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 72 -> 69 MB; at 6 GB of input CPU 3402 -> 1674 s, shuffle 2.23 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.15 GB, longest task 56 -> 75 s, peak JVM execution memory of a task 304 -> 168 MB; with hot keys, at 1 GB of input CPU 510 -> 553 s, shuffle 0.28 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.36 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 72 -> 69 MB.

@@ -20,6 +20,9 @@ TARGET_FILE_BYTES = 64 * 1024 * 1024
 # Neighbouring rows of a shard move together, which keeps their order and with it their compression.
 BLOCK_ROWS = 4096
 
+# Shards are weighed against each other in steps of this size.
+_WEIGHT_BYTES = 4096
+
 
 def compact_files(
     spark: SparkSession,
@@ -40,18 +43,15 @@ def compact_files(
     months = files.groupBy("landing_month").agg(
         F.count("*").alias("files_in"), F.ceil(F.sum("size_bytes") / target_bytes).alias("_slots")
     )
-    # Rows are joined on the scan's own name for their file, which is decoded only once per file.
-    uri = F.col("_metadata.file_path").alias("_uri")
-    scanned = shards.select(uri).distinct().withColumn("_path", source_path(spark, root, "_uri"))
-    targets = materialize(balanced_join(files, months, ["landing_month"]).join(scanned, "_path"))
+    targets = materialize(balanced_join(files, months, ["landing_month"])).select("_path", "landing_month", "_slots")
 
     block = F.floor(F.col("_metadata.row_index") / BLOCK_ROWS)
-    located = shards.select("*", uri, block.alias("_block"))
+    located = shards.select("*", source_path(spark, root).alias("_path"), block.alias("_block"))
     slot = F.pmod(F.xxhash64("_path", "_block"), F.col("_slots"))
     gathered = (
-        balanced_join(located, targets.select("_uri", "_path", "landing_month", "_slots"), ["_uri"], "left")
+        balanced_join(located, targets, ["_path"], "left", keys_like=_paths_by_size(files))
         .transform(spread_by, "landing_month", slot)
-        .drop("_uri", "_path", "_block", "_slots")
+        .drop("_path", "_block", "_slots")
     )
     return _account(months, write_parquet(gathered, output_dir, partition_by=["landing_month"]))
 
@@ -64,6 +64,11 @@ def _with_landing_month(files: DataFrame, landed: DataFrame | None) -> DataFrame
     return files.select(F.col("path").alias("_path"), "size_bytes", month_of(landed_at).alias("landing_month"))
 
 
+def _paths_by_size(files: DataFrame) -> DataFrame:
+    """Each ``_path``, repeated in proportion to its file's size. This shows outsize shards without opening any."""
+    return files.select("_path", F.explode(F.sequence(F.lit(0), "size_bytes", F.lit(_WEIGHT_BYTES))))
+
+
 def _account(months: DataFrame, written: DataFrame) -> DataFrame:
     counted = written.groupBy("landing_month").agg(
         F.count("*").alias("row_count"),

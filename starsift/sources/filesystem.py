@@ -33,6 +33,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def escaped_uri(spark: SparkSession, qualified_path: str) -> str:
+    """Spell a qualified path as scans report it, with the characters that a URI cannot hold escaped."""
+    return hadoop_location(spark, qualified_path)[1].toUri().toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """List a handful of paths by pattern, in order. Data files are listed by ``list_files`` instead."""
     filesystem, location = hadoop_location(spark, pattern)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from starsift.operators.sizing import spread_by
 from starsift.session import default_settings, parallel_tasks
 from starsift.sources.filesystem import (
+    escaped_uri,
     file_size,
     literal_pattern,
     matching_paths,
@@ -58,11 +59,16 @@ def read_parquet(
 
 def source_path(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
     """For a table just read from files under ``root``: each row's file, relative to ``root``."""
-    # The scan reports a URI, in which a plus sign stands for itself and not for a space.
-    decoded = F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(decoded, _SCHEME_AND_HOST, "")
+    root, reported = qualified(spark, root), F.col(uri)
+    path = F.regexp_replace(_unescaped(reported), _SCHEME_AND_HOST, "")
     original = F.when(path.contains(_COPY_PREFIX), F.regexp_replace(path, _COPY_PATH, "$1")).otherwise(path)
-    return F.substr(original, F.lit(len(path_within(qualified(spark, root))) + 2))
+    parsed = F.substr(original, F.lit(len(path_within(root)) + 2))
+
+    # Parsing costs more than reading the row. For a file that is scanned in place, it is enough to cut off the root.
+    prefix = F.lit(escaped_uri(spark, root).rstrip("/") + "/")
+    below = F.replace(reported, prefix)
+    is_in_place = (F.concat(prefix, below) == reported) & ~below.contains(_COPY_PREFIX)
+    return F.when(is_in_place, _unescaped(below)).otherwise(parsed)
 
 
 def write_parquet(rows: DataFrame, folder: str, mode: str = "error", partition_by: Sequence[str] = ()) -> DataFrame:
@@ -92,6 +98,11 @@ def stored_columns(scan: DataFrame) -> list[str]:
         return [stored.getFieldName(at) for at in range(stored.getFieldCount())]
 
 
+def _unescaped(uri: Column) -> Column:
+    """Decode a URI or a part of one, in which a plus sign stands for itself and not for a space."""
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+
+
 def _scannable(spark: SparkSession, pattern: str) -> tuple[str, list[str]]:
     """Return the first matched file and patterns for all, having made sure that there is one and none is empty.
 

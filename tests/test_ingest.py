@@ -12,7 +12,9 @@ import pytest
 from starsift.functions.reviews import REVIEW_FIELDS
 from starsift.plans.compaction import compact_files, review_files_compaction
 from starsift.plans.ingest import ReviewIngest, StorageError, refusal, review_files_ingest, review_files_quarantine
+from starsift.session import default_settings
 from tests.compare import assert_same_rows
+from tests.plans import counting_rows
 from tests.stops import Stop, stopping_in
 from tests.tables import (
     INT,
@@ -147,3 +149,30 @@ def test_compaction_splits_a_large_month_and_keeps_every_row_and_column(spark, t
     assert written.columns == [*SHARD_COLUMNS, "extra", "landing_month"]
     assert_same_rows(written.select("customer_id", "extra"), [(1, "x"), *((n, None) for n in range(40_000))])
     assert {name: (tmp_path / "landing" / name).read_bytes() for name in os.listdir(root)} == files
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_compaction_reads_each_shard_once(spark, tmp_path, broadcast_limit):
+    root = write_files(tmp_path / "landing", {f"{number}.parquet": shard([review()] * 1000) for number in range(3)})
+    settings = {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with default_settings(spark, settings), counting_rows(spark) as counted:
+        compact_files(spark, root, "*", f"{tmp_path}/out")
+    assert 3000 <= counted["read"] < 3100
+
+
+@pytest.mark.parametrize(("folder", "broadcast_limit"), [("landing", "10m"), ("é landing+1%", "-1")])
+def test_compaction_files_odd_rows_of_oddly_named_shards_under_their_month(spark, tmp_path, folder, broadcast_limit):
+    names = ["x", "x y", "x%20y", "x+y", "é[1]#?", "_x", ".x", "copy-of-_x"]
+    columns = {"name": TEXT, "total_votes": INT}
+    months = {f"d 1/{name}.parquet": date(2024, number, 1) for number, name in enumerate(names, 1)}
+    files = {path: shard([{"name": path}, {"name": path}, {}], columns) for path in months}
+    root = write_files(tmp_path / folder, files | {"d 1/x%2520y.parquet": shard([], columns)})
+    for path, month in (months | {"d 1/x%2520y.parquet": date(2024, 12, 1)}).items():
+        os.utime(f"{root}/{path}", (0, datetime(2024, month.month, 15, tzinfo=UTC).timestamp()))
+
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        account = compact_files(spark, root, "*/*.parquet", f"{tmp_path}/out")
+    without_rows = (date(2024, 12, 1), 1, 0, None, 0)
+    assert_same_rows(account, [without_rows, *((month, 1, 3, None, 1) for month in months.values())])
+    expected = [(name, None, month) for path, month in months.items() for name in (path, path, None)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
