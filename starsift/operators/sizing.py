review_files_compaction: let small shards share a scan task

Symptom: With a single scan, compacting 9,694 small shards still took 2,766 CPU seconds a GB.
Evidence: Spark counts 4 MB for opening a file, so the scan ran 2,424 tasks of four shards, each with its own set-up and shuffle files, for 21 JVM seconds.
Fix: While the shards are rewritten, opening one counts as 128 KB, unless the user has set that cost or there are no more files than cores. The limit on a task's bytes is unchanged, so tasks still grow in number with the input.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 803 -> 540 s, shuffle 0.28 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.36 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 72 -> 69 MB; at 6 GB of input CPU 3402 -> 1674 s, shuffle 2.23 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.15 GB, longest task 56 -> 75 s, peak JVM execution memory of a task 304 -> 168 MB; with hot keys, at 1 GB of input CPU 510 -> 553 s, shuffle 0.28 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.36 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 72 -> 69 MB.

@@ -1,8 +1,13 @@
 """Fitting plans and numbers of tasks to the size of the work. No choice made here affects a result."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame
 
-from starsift.session import parallel_tasks
+from starsift.session import default_settings, parallel_tasks
+
+# Opening a file takes about as much CPU as scanning this much. Spark reckons 4 MB, and so gives a task few files.
+_FILE_OPEN_COST = {"spark.sql.files.openCostInBytes": "128k"}
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -22,6 +27,17 @@ def spread_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(parallel_tasks(rows.sparkSession), *keys)
 
 
+def packing_small_files(scan: DataFrame) -> AbstractContextManager[None]:
+    """For the length of the block, let small files share a scan task, unless the user has set their cost.
+
+    A task still reads at most ``spark.sql.files.maxPartitionBytes``, and the files are still spread over all cores.
+    """
+    spark = scan.sparkSession
+    # The cost is also the least size of a split, so a handful of files would only be cut finer.
+    has_many = len(scan._jdf.inputFiles()) > spark.sparkContext.defaultParallelism
+    return default_settings(spark, _FILE_OPEN_COST if has_many else {})
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the table's size: near the truth for stored tables, far above it for joins."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.scalars import or_zero
 from starsift.functions.times import month_of
-from starsift.operators.sizing import spread_by
+from starsift.operators.sizing import packing_small_files, spread_by
 from starsift.operators.skew import balanced_join
 from starsift.plans.scans import EXPORT_PATTERN
 from starsift.sources.archive import unpack_files
@@ -53,7 +53,9 @@ def compact_files(
         .transform(spread_by, "landing_month", slot)
         .drop("_path", "_block", "_slots")
     )
-    return _account(months, write_parquet(gathered, output_dir, partition_by=["landing_month"]))
+    with packing_small_files(shards):
+        written = write_parquet(gathered, output_dir, partition_by=["landing_month"])
+    return _account(months, written)
 
 
 def _with_landing_month(files: DataFrame, landed: DataFrame | None) -> DataFrame:

@@ -30,7 +30,10 @@ def largest_task_share(rows: DataFrame) -> float:
 
 @contextlib.contextmanager
 def counting_rows(spark: SparkSession) -> Iterator[Counter]:
-    """Yield a counter that, after the block, holds the rows that its jobs ``read``, ``shuffled`` and ``stored``."""
+    """Yield a counter that, after the block, holds the rows that its jobs ``read``, ``shuffled`` and ``stored``.
+
+    It also holds ``scan_tasks``, the tasks of the stages that read rows.
+    """
     context, counted, group = spark.sparkContext, Counter(), uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -43,3 +46,4 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
     for number in filter(context.statusTracker().getStageInfo, {number for job in jobs for number in job.stageIds}):
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
         counted.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), stored=stage.outputRecords())
+        counted.update(scan_tasks=stage.numTasks() if stage.inputRecords() else 0)

@@ -160,6 +160,15 @@ def test_compaction_reads_each_shard_once(spark, tmp_path, broadcast_limit):
     assert 3000 <= counted["read"] < 3100
 
 
+def test_compaction_reads_many_small_shards_in_each_task(spark, tmp_path):
+    shards = 20 * spark.sparkContext.defaultParallelism
+    root = write_files(tmp_path / "landing", {f"{number}.parquet": shard([review()]) for number in range(shards)})
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}), counting_rows(spark) as counted:
+        account = compact_files(spark, root, "*", f"{tmp_path}/out")
+    assert counted["scan_tasks"] < shards / 2
+    assert_same_rows(account.drop("landing_month"), [(shards, shards, 2 * shards, 1)])
+
+
 @pytest.mark.parametrize(("folder", "broadcast_limit"), [("landing", "10m"), ("é landing+1%", "-1")])
 def test_compaction_files_odd_rows_of_oddly_named_shards_under_their_month(spark, tmp_path, folder, broadcast_limit):
     names = ["x", "x y", "x%20y", "x+y", "é[1]#?", "_x", ".x", "copy-of-_x"]
