@@ -6,9 +6,10 @@ import pytest
 from starsift.functions.reviews import REVIEW_FIELDS
 from starsift.plans import summary
 from starsift.plans.cleaning import deduplicate_reviews, quarantine_reviews
+from starsift.session import default_settings
 from starsift.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.plans import physical_plan
+from tests.plans import counting_rows, physical_plan
 from tests.tables import archived_shards, frame, read_rows, review, shard, write_files, write_tables
 
 # Made-up reviews, some corrupted on purpose.
@@ -48,6 +49,28 @@ def test_job_writes_the_summary_of_all_matched_files(spark, tmp_path):
     assert_same_rows(zip(*written.to_pydict().values()), SUMMARY)
 
 
+@pytest.mark.parametrize("chosen_cost", [None, "4m"])
+def test_small_files_share_tasks_unless_the_user_has_set_their_cost(spark, tmp_path, chosen_cost):
+    cores, cost = spark.sparkContext.defaultParallelism, "spark.sql.files.openCostInBytes"
+    shards = [shard([row]) for row in REVIEWS] + [shard([])] * (10 * cores)
+    root = write_files(tmp_path, {f"{number}.parquet": content for number, content in enumerate(shards)})
+    settings = {"spark.sql.files.maxPartitionBytes": "4m"} | ({cost: chosen_cost} if chosen_cost else {})
+    with default_settings(spark, settings), counting_rows(spark) as counted:
+        written = summary.run_summary(spark, f"{root}/*.parquet", f"{root}/out")
+        assert spark.conf.get(cost, None) == chosen_cost
+    assert_same_rows(written, SUMMARY)
+    tasks = len(shards) if chosen_cost else cores
+    assert tasks <= counted["scan_tasks"] <= 2 * tasks
+
+
+def test_one_small_file_is_not_cut_up_for_all_cores(spark, tmp_path):
+    reviews = [review(customer_id=number) for number in range(100_000)]
+    root = write_files(tmp_path, {"1.parquet": shard(reviews)})
+    with counting_rows(spark) as counted:
+        summary.run_summary(spark, f"{root}/1.parquet", f"{root}/out")
+    assert counted["scan_tasks"] == 1
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_summary_does_not_depend_on_row_order_or_partitions(spark, partitions):
     assert_same_rows(summary.summarise_products(frame(spark, REVIEWS[::-1]).repartition(partitions)), SUMMARY)
