product_summary_from_files: read tiny shards whole

Symptom: With its shards packed into 77 tasks, the summary still took 2,757 CPU seconds a GB.
Evidence: The scan took 23 JVM seconds. Stack samples show Parquet's row group filter being serialised and parsed anew for each file, and over 9,694 shards it spared 242 of 152,374 rows.
Fix: If the files average under 32 KB, run_summary filters their rows right after reading instead of searching them for row groups to skip. Larger files keep that search, and the user's own setting wins.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 594 -> 376 s, shuffle 0.22 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 35 -> 36 MB; at 6 GB of input CPU 2220 -> 1292 s, shuffle 1.34 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 44 -> 44 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 619 -> 423 s, shuffle 0.22 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 35 -> 36 MB.

@@ -9,6 +9,9 @@ from starsift.session import default_settings, parallel_tasks
 # Opening a file takes about as much CPU as scanning this much. Spark reckons 4 MB, and so gives a task few files.
 _FILE_OPEN_COST = {"spark.sql.files.openCostInBytes": "128k"}
 
+# Setting up Parquet's own filter for a file takes more CPU than scanning this much.
+_TINY_FILE_BYTES = 32 * 1024
+
 
 def is_small(rows: DataFrame) -> bool:
     """Tell whether the table is within the session's limit for broadcasting."""
@@ -38,6 +41,15 @@ def packing_small_files(scan: DataFrame) -> AbstractContextManager[None]:
     return default_settings(spark, _FILE_OPEN_COST if has_many else {})
 
 
+def reading_tiny_files_whole(scan: DataFrame) -> AbstractContextManager[None]:
+    """For the length of the block, do not search tiny files for row groups to skip, unless the user asks for it.
+
+    This goes by the mean size, so it applies only if the search would cost more than reading everything.
+    """
+    are_tiny = estimated_bytes(scan) < len(scan._jdf.inputFiles()) * _TINY_FILE_BYTES
+    return default_settings(scan.sparkSession, {"spark.sql.parquet.filterPushdown": "false"} if are_tiny else {})
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the table's size: near the truth for stored tables, far above it for joins."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -8,7 +8,7 @@ from starsift.functions.reviews import COMMON_SCHEMA
 from starsift.operators.fields import conform
 from starsift.operators.key_value import flatten_key_value, group_by_fields, has_key_and_value
 from starsift.operators.reviews import clean_reviews, summary_measures
-from starsift.operators.sizing import packing_small_files
+from starsift.operators.sizing import packing_small_files, reading_tiny_files_whole
 from starsift.plans.scans import exported_shards
 from starsift.sources.parquet import read_parquet, write_parquet
 from starsift.sources.tables import read_table, table_pattern
@@ -32,7 +32,7 @@ def summarise_products(reviews: DataFrame) -> DataFrame:
 def run_summary(spark: SparkSession, input_pattern: str, output_dir: str, mode: str = "error") -> DataFrame:
     """Summarise the reviews in the Parquet files of a pattern, write the summary and return it."""
     reviews = read_parquet(spark, input_pattern)
-    with packing_small_files(reviews):
+    with packing_small_files(reviews), reading_tiny_files_whole(reviews):
         return write_parquet(summarise_products(reviews), output_dir, mode)
 
 

@@ -71,6 +71,17 @@ def test_one_small_file_is_not_cut_up_for_all_cores(spark, tmp_path):
     assert counted["scan_tasks"] == 1
 
 
+@pytest.mark.parametrize(("unvoted", "unvoted_read"), [(10, 10), (100_000, 0)])
+def test_row_groups_are_skipped_unless_the_files_are_tiny(spark, tmp_path, unvoted, unvoted_read):
+    skippable = shard([review(customer_id=number, total_votes=0) for number in range(unvoted)])
+    root = write_files(tmp_path, {"1.parquet": shard(REVIEWS), "2.parquet": skippable})
+    with counting_rows(spark) as counted:
+        written = summary.run_summary(spark, f"{root}/*.parquet", f"{root}/out")
+    # The listing starts from one row, which stands for the folder.
+    assert counted["read"] == 1 + len(REVIEWS) + unvoted_read
+    assert_same_rows(written, SUMMARY)
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_summary_does_not_depend_on_row_order_or_partitions(spark, partitions):
     assert_same_rows(summary.summarise_products(frame(spark, REVIEWS[::-1]).repartition(partitions)), SUMMARY)
