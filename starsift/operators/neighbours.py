also_reviewed_products: stop recomputing and rereading steps

Symptom: For 1,000,000 reviews the query read 4,502,161 rows in 7 scans and 19 stages.
Evidence: Product pairs were stored and read three times, twice only to look for hot products. Given one very active customer, product sizes were also counted twice, and all chance pairs were stored and summed up three times.
Fix: Product sizes are counted once and stored. Pairs are searched only if one product's pairs could overload a task. With very active customers, pairs are counted in one shuffle, and those that cannot reach the minimum are dropped before these customers are added.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 835 -> 666 s, shuffle 4.80 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 0.62 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 738 -> 436 MB; at 6 GB of input CPU 3424 -> 1996 s, shuffle 28.67 -> 12.69 GB, spill 0.00 -> 0.00 GB, read 18.54 -> 4.16 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 772 -> 478 MB; with hot keys, at 1 GB of input CPU 974 -> 759 s, shuffle 4.21 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 2.94 -> 1.59 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 738 -> 570 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.overlaps import BLOCK_ITEMS, best_partners
 from starsift.operators.ranking import top_per_group
-from starsift.operators.sizing import spread_by
+from starsift.operators.sizing import estimated_bytes, is_small, shuffle_task_bytes, spread_by
 from starsift.operators.skew import balanced_join
 from starsift.sources.workspace import materialize, materialize_measured
 
@@ -31,68 +31,96 @@ def nearest_items(
     ``min_shared`` users in common; ties go to more shared users, then to the lesser ``other``.
     ``max_light_items`` and ``block_items`` change how the work is done and never the result.
     """
-    sizes = links.groupBy("item").agg(F.count("*").alias("size"))
+    sizes = materialize(links.groupBy("item").agg(F.count("*").alias("size")))
     activity = links.groupBy("user").agg(F.count("*").alias("activity"))
     heavy_users, measured = materialize_measured(
         activity.where(F.col("activity") > max_light_items), users=F.count("*")
     )
     if measured["users"] == 0:
-        pairs = _light_pairs(links)
+        pairs = _count_shared(_light_pairs(links))
     else:
-        heavy = balanced_join(links, heavy_users, ["user"])
-        heavy = materialize(balanced_join(heavy, sizes, ["item"], keys_like=links))
+        heavy = materialize(balanced_join(links, heavy_users, ["user"]).select("user", "item"))
+        items = materialize(_heavy_items(heavy, sizes))
         light = _light_pairs(balanced_join(links, heavy_users, ["user"], "anti"))
-        candidates = materialize(_add_up(light, _nominated_pairs(heavy, count, min_shared, block_items)))
-        pairs = _add_up(candidates, _shared_heavy_users(candidates, heavy))
+        candidates = _count_shared(light.union(_nominated_pairs(heavy, items, count, min_shared, block_items)))
+        viable = materialize(_viable_pairs(candidates, items, sizes, min_shared))
+        pairs = _add_up(viable, _shared_heavy_users(viable, heavy))
     return _best_pairs(pairs.where(F.col("shared") >= min_shared), sizes, count)
 
 
 def _light_pairs(links: DataFrame) -> DataFrame:
-    """The pairs ``a`` < ``b`` with their ``shared`` users, for users whose items are known to be few."""
+    """One row per pair ``a`` < ``b`` and user in common, for users whose items are known to be few."""
     baskets = spread_by(links, "user").groupBy("user").agg(F.sort_array(F.collect_list("item")).alias("items"))
     firsts = baskets.select("items", F.posexplode("items").alias("position", "a"))
     pairs = firsts.select("a", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("b"))
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+    return pairs.selectExpr("a", "b", "true is_shared")
 
 
-def _nominated_pairs(heavy: DataFrame, count: int, min_shared: int, block_items: int) -> DataFrame:
+def _count_shared(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.count_if("is_shared").alias("shared"))
+
+
+def _heavy_items(heavy: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each ``item`` of heavy users with its ``size``, the number of those ``heavy_users`` and their set, ``users``."""
+    # Two hashes, 128 bits together, stand for the set of users.
+    users = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "user")) for half in range(2))).alias("users")
+    return heavy.groupBy("item").agg(users, F.count("*").alias("heavy_users")).join(sizes, "item")
+
+
+def _nominated_pairs(heavy: DataFrame, items: DataFrame, count: int, min_shared: int, block_items: int) -> DataFrame:
     """Each item's ``count`` best pairs by heavy users alone. Light users only raise a pair, so no other can win.
 
     Items with the same heavy users share as many with any partner, so only the smallest few of them compete.
     """
-    # Two hashes, 128 bits together, stand for the set of users.
-    users = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "user")) for half in range(2))).alias("users")
-    counted = heavy.groupBy("item", "size").agg(users, F.count("*").alias("heavy_users"))
-    items = materialize(counted.where(F.col("heavy_users") >= min_shared))
+    items = materialize(items.where(F.col("heavy_users") >= min_shared))
     smallest = materialize(top_per_group(items, ["users"], [F.asc("size"), F.asc("item")], count + 1))
     sides = (side.select("item", "size") for side in (items, smallest))
-    best = best_partners(heavy.select("user", "item"), *sides, count, min_shared, block_items)
-    return best.selectExpr("least(item, other) a", "greatest(item, other) b", "0L shared")
+    best = best_partners(heavy, *sides, count, min_shared, block_items)
+    return best.selectExpr("least(item, other) a", "greatest(item, other) b", "false is_shared")
+
+
+def _viable_pairs(pairs: DataFrame, heavy_items: DataFrame, all_items: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that may reach ``min_shared`` with their heavy users, turned so that ``a`` has fewer of those."""
+    heavy_sizes = materialize(heavy_items.select("item", "heavy_users"))
+    return (
+        _with_sizes(pairs, heavy_sizes, all_items, "left")
+        .fillna(0, ["size_a", "size_b"])
+        .where(F.col("shared") + F.least("size_a", "size_b") >= min_shared)
+        .selectExpr("if(size_a <= size_b, a, b) AS a", "if(size_a <= size_b, b, a) AS b", "shared")
+    )
 
 
 def _shared_heavy_users(pairs: DataFrame, heavy: DataFrame) -> DataFrame:
-    """One row per pair and heavy user in common, found from the item that has fewer of them."""
-    sized = _with_sizes(pairs, heavy.groupBy("item").count())
-    oriented = sized.selectExpr("if(size_a <= size_b, a, b) AS item", "if(size_a <= size_b, b, a) AS other")
-    users = balanced_join(materialize(oriented), heavy.select("item", "user"), ["item"])
-    common = users.join(heavy.selectExpr("user", "item AS other"), ["user", "other"], "semi")
-    return common.selectExpr("least(item, other) a", "greatest(item, other) b", "1L shared")
+    """One row per stored pair and heavy user in common, found among the users of ``a``."""
+    users = balanced_join(pairs.select("a", "b"), heavy.selectExpr("user", "item AS a"), ["a"])
+    common = users.join(heavy.selectExpr("user", "item AS b"), ["user", "b"], "semi")
+    return common.selectExpr("a", "b", "1L shared")
 
 
 def _add_up(pairs: DataFrame, more: DataFrame) -> DataFrame:
     return pairs.union(more).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
-def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Add ``size_a`` and ``size_b`` to stored pairs, from a table of items and their sizes."""
-    sized = pairs
+def _with_sizes(pairs: DataFrame, sizes: DataFrame, all_items: DataFrame, how: str = "inner") -> DataFrame:
+    """Add ``size_a`` and ``size_b`` to distinct pairs of ``all_items``, from a stored table of items and sizes.
+
+    The pairs are stored and searched for hot items only if one could overload a task. None can if the sizes
+    are broadcast, or if a task has room for one item's pairs with all others.
+    """
+    if is_small(sizes) or 2 * estimated_bytes(all_items) <= shuffle_task_bytes(pairs.sparkSession):
+        searched = pairs.limit(0)
+    else:
+        searched = pairs = materialize(pairs)
     for end in ("a", "b"):
-        sized = balanced_join(sized, sizes.toDF(end, f"size_{end}"), [end], keys_like=pairs)
-    return sized
+        pairs = balanced_join(pairs, sizes.toDF(end, f"size_{end}"), [end], how, keys_like=searched)
+    return pairs
 
 
 def _best_pairs(pairs: DataFrame, sizes: DataFrame, count: int) -> DataFrame:
-    scored = _with_sizes(materialize(pairs), sizes).selectExpr(
+    if is_small(sizes):
+        # With no shuffle for the joins, one task would hold the counts of all its pairs while it sorts the best.
+        pairs = materialize(pairs)
+    scored = _with_sizes(pairs, sizes, all_items=sizes).selectExpr(
         "stack(2, a, b, b, a) AS (item, other)", "shared", "shared / (size_a + size_b - shared) AS similarity"
     )
     best = top_per_group(scored, ["item"], [F.desc("similarity"), F.desc("shared"), F.asc("other")], count)
